@@ -103,18 +103,25 @@ def _laid_out(rows: DataFrame, tasks: int) -> DataFrame:
     return materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
 
 
-class Model(Protocol):
-    """A fitted model."""
+class Scorer(Protocol):
+    """Anything that predicts from ``features``."""
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column ``name``: the chance of class 1, or the predicted number."""
 
+
+class Model(Scorer, Protocol):
+    """A fitted model."""
+
     def importances(self) -> np.ndarray:
         """How much the model relies on each feature, in any unit."""
 
 
 class Learner(Protocol):
-    """A kind of model with its settings, as a frozen dataclass."""
+    """A kind of model with its settings, as a frozen dataclass.
+
+    One with a setting ``rounds`` is a booster, and its model offers ``after(rounds)``.
+    """
 
     def fit(self, examples: Examples) -> Model:
         """Fit on all of ``examples``."""
@@ -125,12 +132,12 @@ def fit_all(examples: Examples, learners: Mapping[str, Learner]) -> dict[str, Mo
     return concurrently(examples.spark, {name: partial(learner.fit, examples) for name, learner in learners.items()})
 
 
-def with_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def with_scores(rows: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """Add one score column per model, named like it."""
     return reduce(lambda scored, name: models[name].score(scored, name), models, rows)
 
 
-def score_table(examples: Examples, models: Mapping[str, Model]) -> DataFrame:
+def score_table(examples: Examples, models: Mapping[str, Scorer]) -> DataFrame:
     """One row per example and ``model`` with its ``score``, from a single pass."""
     kept = columns_except(examples.rows, "features")
     return with_scores(examples.rows, models).unpivot(cols(kept), cols(models), "model", "score")
