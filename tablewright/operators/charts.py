@@ -12,10 +12,10 @@ from tablewright.functions.columns import ColumnOrName, all_known, col, cols, fa
 from tablewright.functions.distributions import normal_pdf
 from tablewright.functions.numbers import is_finite, positive, ratio
 from tablewright.operators import quantiles
-from tablewright.operators.joins import join_groups, join_on
+from tablewright.operators.joins import join_groups, join_on, with_group_values
 from tablewright.operators.ordering import explode_range
 from tablewright.operators.quantiles import Distribution
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, measured
 
 # Beyond this many bandwidths a Gaussian kernel is below 1e-15 of its peak.
 KERNEL_REACH = 8.5
@@ -47,11 +47,11 @@ def _axis(bins: Column) -> dict[str, Column]:
 
 
 def _fill_bins(frequencies: DataFrame, axes: DataFrame, by: Sequence[str]) -> DataFrame:
-    axes = materialize(axes.where(F.col("low").isNotNull()))
+    axes = measured(axes.where(F.col("low").isNotNull()))
     low, high, bins = F.col("low"), F.col("high"), F.col("bins")
     binned = join_groups(frequencies, axes, by).withColumn("bin", equal_bin(F.col("value"), low, high, bins))
     counts = binned.groupBy(*cols(by), "bin").agg(F.sum("rows").alias("n"))
-    return join_on(explode_range(axes, F.lit(0), bins - 1, "bin"), counts, [*by, "bin"], "left").select(
+    return join_on(explode_range(axes.rows, F.lit(0), bins - 1, "bin"), counts, [*by, "bin"], "left").select(
         *cols(by),
         "bin",
         (low + F.col("bin") * (high - low) / bins).alias("bin_low"),
@@ -88,8 +88,8 @@ def densities_by_hue(rows: DataFrame, columns: Sequence[str], hue: str, width: f
     """Non-empty bins of a given width, aligned across the levels of ``hue``, each level with area one."""
     values = stack_columns(rows, columns, keep=[hue]).where(all_known([hue, "value"]))
     by = ["column_name", hue]
-    levels = values.groupBy(cols(by)).agg(F.min("value").alias("low"), F.count("*").alias("size"))
-    levels = levels.withColumn("low", F.min("low").over(Window.partitionBy("column_name")))
+    levels = measured(values.groupBy(cols(by)).agg(F.min("value").alias("_least"), F.count("*").alias("size")))
+    levels = levels.standing_for(with_group_values(levels, ["column_name"], {"low": F.min("_least")}).drop("_least"))
     index = F.floor((F.col("value") - F.col("low")) / width).alias("bin")
     counts = join_groups(values, levels, by, size="size").groupBy(*cols(by), "low", "size", index).count()
     return counts.select(
@@ -111,9 +111,9 @@ def kernel_densities(rows: DataFrame, value: str, by: Sequence[str] = (), points
     values = rows.select(*cols(by), col(value).cast("double").alias("value")).where(is_finite(x))
     scott = F.stddev(x) * F.pow(F.count(x), -0.2)
     shape = {"size": F.count(x), "low": F.min(x), "high": F.max(x), "bandwidth": scott}
-    groups = materialize(values.groupBy(cols(by)).agg(*named(shape)).where(high > low))
+    groups = measured(values.groupBy(cols(by)).agg(*named(shape)).where(high > low))
 
-    keys = cols(groups.columns)
+    keys = cols(groups.rows.columns)
     cell = F.floor((x - low) / bandwidth * CELLS_PER_BANDWIDTH)
     located = join_groups(values, groups, by, "inner", size="size")
     cells = located.groupBy(*keys, cell).agg(F.avg(x).alias("value"), F.count("*").alias("weight"))
@@ -121,8 +121,8 @@ def kernel_densities(rows: DataFrame, value: str, by: Sequence[str] = (), points
     first = F.greatest(F.ceil((x - KERNEL_REACH * bandwidth - low) / step), F.lit(0)).cast("int")
     last = F.least(F.floor((x + KERNEL_REACH * bandwidth - low) / step), F.lit(points - 1)).cast("int")
     reached = cells.select(*keys, x, "weight", F.explode(F.when(first <= last, F.sequence(first, last))))
-    whole_grid = groups.select(*keys, low, F.lit(0), F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    terms = reached.union(whole_grid).toDF(*groups.columns, "value", "weight", "point")
+    whole_grid = groups.rows.select(*keys, low, F.lit(0), F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    terms = reached.union(whole_grid).toDF(*groups.rows.columns, "value", "weight", "point")
 
     at = grid_point(F.col("point"), points, low, high)
     kernel = F.col("weight") * normal_pdf((at - x) / bandwidth) / (F.col("size") * bandwidth)

@@ -12,7 +12,7 @@ from tablewright.functions.columns import ColumnOrName, all_known, col, cols, fa
 from tablewright.functions.numbers import ratio
 from tablewright.operators.joins import join_groups, with_group_values
 from tablewright.operators.ordering import with_rank
-from tablewright.runtime import materialize
+from tablewright.runtime import measured
 
 MARGIN_LABEL = "All"
 
@@ -30,7 +30,7 @@ def union_labelled(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
 
 def with_share(counts: DataFrame, count: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
     """Add each row's share of its group's summed ``count``. ``counts`` is computed only once."""
-    totalled = with_group_values(materialize(counts), by, {"_total": F.sum(col(count))})
+    totalled = with_group_values(measured(counts), by, {"_total": F.sum(col(count))})
     return totalled.withColumn(name, ratio(count, "_total")).drop("_total")
 
 
@@ -62,16 +62,16 @@ def crosstab(rows: DataFrame, predictor: str, outcome: str, by: Sequence[str] =
     # A null level collects the column totals.
     with_totals = cells.withColumn("level", F.explode(F.array(level, F.lit(None))))
     cells = with_totals.groupBy(*cols(by), level, "outcome").agg(F.sum("n").alias("n"))
-    lines = materialize(
+    lines = measured(
         cells.groupBy(*cols(by), level).agg(
             F.map_from_entries(F.collect_list(F.struct("outcome", "n"))).alias("counts"),
             F.sum("n").alias("row_total"),
             F.min(F.struct("n", "outcome"))["outcome"].alias("rarest"),
         )
     )
-    footer = lines.where(summed_levels).drop("level")
+    footer = lines.rows.where(summed_levels).drop("level")
     footer = footer.withColumnsRenamed({"counts": "column_totals", "row_total": "grand_total"})
-    lines = join_groups(lines.drop("rarest"), footer, by)
+    lines = join_groups(lines.rows.drop("rarest"), lines.standing_for(footer), by, size="grand_total")
 
     def count_of(key: str) -> Column:
         return F.coalesce(F.try_element_at("counts", F.col(key)), F.lit(0))

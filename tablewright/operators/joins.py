@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, columns_except, named, numeric_columns, quoted
-from tablewright.runtime import materialize
+from tablewright.functions.columns import col, cols, named, quoted
+from tablewright.runtime import Measured, materialize, measured
 
 BROADCAST_BYTES = 32 * 2**20
 HEAVY_GROUPS = 20_000
 
 
 def join_groups(
-    rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left", size: str | None = None
+    rows: DataFrame, per_group: DataFrame | Measured, by: Sequence[str], how: str = "left", size: str | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table with at most one row per group. Null keys match each other.
 
@@ -28,11 +28,11 @@ def join_groups(
     ``per_group`` has at most one row and its values are put on every row.
     """
     if not by:
-        values = materialize(per_group).select(F.struct("*")).scalar()
+        stored = per_group.rows if isinstance(per_group, Measured) else materialize(per_group)
+        values = stored.select(F.struct("*")).scalar()
         return rows.withColumn("_group", values).select("*", "_group.*").drop("_group")
 
-    per_group = materialize(per_group)
-    total_bytes, widest_row = _size_in_bytes(per_group)
+    per_group, total_bytes, widest_row = measured(per_group)
     if total_bytes <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(per_group), by, how)
 
@@ -48,8 +48,16 @@ def join_groups(
     return heavy.unionByName(light)
 
 
-def with_group_values(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Add each group's aggregates to its rows. Unlike a window, this never gathers a group in one task."""
+def with_group_values(rows: DataFrame | Measured, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add each group's aggregates to its rows; every entry of ``aggregates`` is a single aggregate function.
+
+    A window would gather each group in one task, so it is used only for rows measured to fit one anyway.
+    """
+    if isinstance(rows, Measured):
+        if rows.fits_one_task:
+            group = Window.partitionBy(*cols(by))
+            return rows.rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        rows = rows.rows
     return join_groups(rows, rows.groupBy(cols(by)).agg(*named(aggregates)), by)
 
 
@@ -58,12 +66,3 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
     condition = " and ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
-
-
-def _size_in_bytes(table: DataFrame) -> tuple[int, int]:
-    """The size of a whole table and of its widest row, with an allowance for a hash table's overhead."""
-    variable = columns_except(table, *numeric_columns(table))
-    lengths = [f"coalesce(octet_length(cast({quoted(name)} as string)), 0)" for name in variable]
-    width = " + ".join([f"{8 * (len(table.columns) + 4)}L", *lengths])
-    total, widest = table.selectExpr(f"sum({width})", f"max({width})").first()
-    return total or 0, widest or 0

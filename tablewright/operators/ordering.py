@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols
 from tablewright.operators.joins import join_on
-from tablewright.runtime import materialize
+from tablewright.runtime import Measured, materialize, measured
 from tablewright.sources.tables import literal_table
 
 _SLICE = "_slice"
@@ -48,28 +48,32 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tu
 
 
 def with_running_totals(
-    rows: DataFrame, order: Sequence[ColumnOrName], weights: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame | Measured, order: Sequence[ColumnOrName], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<weight>_running``, the sum up to and including the row, and ``<weight>_total``, the group's sum.
 
-    ``order`` should be unique within a group, and the weights must not be null.
+    ``order`` should be unique within a group, and the weights must not be null. Rows that are measured to fit
+    one task make a single slice.
     """
-    order = cols(order)
-    sliced = _sorted_slices(rows, [*cols(by), *order])
-    piece = Window.partitionBy(_SLICE, *cols(by)).orderBy("_serial")
+    table = measured(rows)
+    if table.fits_one_task:
+        return table.rows.withColumns(_sums(weights, Window.partitionBy(*cols(by)).orderBy(*cols(order))))
+
+    sliced = _sorted_slices(table.rows, [*cols(by), *cols(order)])
+    sums = _sums(weights, Window.partitionBy(_SLICE, *cols(by)).orderBy("_serial"))
+    summed = join_on(sliced.withColumns(sums), F.broadcast(_carries(sliced, weights, by)), [_SLICE, *by], "left")
+    for index, weight in enumerate(weights):
+        running, total = f"{weight}_running", f"{weight}_total"
+        carried = col(running) + F.coalesce(F.col(f"_before{index}"), F.lit(0))
+        summed = summed.withColumns({running: carried, total: F.coalesce(f"_total{index}", col(total))})
+    return summed.select(cols([*table.rows.columns, *sums]))
+
+
+def _sums(weights: Sequence[str], piece: WindowSpec) -> dict[str, Column]:
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {f"{weight}_running": F.sum(col(weight)).over(so_far) for weight in weights}
-    sums |= {f"{weight}_total": F.sum(col(weight)).over(whole) for weight in weights}
-    summed = sliced.withColumns(sums)
-
-    if sliced.rdd.getNumPartitions() > 1:
-        summed = join_on(summed, F.broadcast(_carries(sliced, weights, by)), [_SLICE, *by], "left")
-        for index, weight in enumerate(weights):
-            running, total = f"{weight}_running", f"{weight}_total"
-            carried = col(running) + F.coalesce(F.col(f"_before{index}"), F.lit(0))
-            summed = summed.withColumns({running: carried, total: F.coalesce(f"_total{index}", col(total))})
-    return summed.select(cols([*rows.columns, *sums]))
+    running = {f"{weight}_running": F.sum(col(weight)).over(so_far) for weight in weights}
+    return running | {f"{weight}_total": F.sum(col(weight)).over(whole) for weight in weights}
 
 
 def _carries(sliced: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, col, cols, named, stack_columns
 from tablewright.functions.numbers import positive, ratio, total, varies
 from tablewright.operators.ordering import with_running_totals
+from tablewright.runtime import Measured, measured
 from tablewright.sources.tables import literal_table
 
 
@@ -55,10 +56,11 @@ class Distribution:
         return cls.of_frequencies(frequencies, keys)
 
     @classmethod
-    def of_frequencies(cls, frequencies: DataFrame, by: Sequence[str]) -> Distribution:
+    def of_frequencies(cls, frequencies: DataFrame | Measured, by: Sequence[str]) -> Distribution:
         """The distribution behind counts as :func:`value_frequencies` gives them."""
-        weights = ["if(value is null, 0, rows) as n", "coalesce(value * rows, 0) as mass"]
-        summed = with_running_totals(frequencies.selectExpr("*", *weights), ["value"], ["n", "mass"], by)
+        counts = measured(frequencies)
+        weighted = counts.rows.selectExpr("*", "if(value is null, 0, rows) as n", "coalesce(value * rows, 0) as mass")
+        summed = with_running_totals(counts.standing_for(weighted), ["value"], ["n", "mass"], by)
         centre = ratio("mass_total", "n_total").alias("centre")
         return cls(summed.select(*cols(by), "value", "rows", "n", "n_running", "n_total", centre), tuple(by))
 

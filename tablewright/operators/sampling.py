@@ -18,7 +18,7 @@ from tablewright.functions.draws import random_bits, random_fraction
 from tablewright.functions.numbers import positive, ratio
 from tablewright.operators.joins import join_groups, with_group_values
 from tablewright.operators.ordering import top_per_group
-from tablewright.runtime import materialize
+from tablewright.runtime import measured
 
 # A rule from the size of a class to a number of its rows.
 Quota = Callable[[Column], Column]
@@ -121,6 +121,7 @@ def undersample(rows: DataFrame, key: str, label: str, seed: str = "undersample"
 
 def with_balanced_weights(rows: DataFrame, label: str, counted: Column, name: str = "class_weight") -> DataFrame:
     """Add the weight that gives every class the same total over the rows where ``counted`` holds."""
-    classes = materialize(rows.groupBy(col(label)).agg(F.count_if(counted).alias("_rows")))
-    classes = with_group_values(classes, [], {"_even_share": F.avg("_rows")})
-    return join_groups(rows, classes.select(col(label), ratio("_even_share", "_rows").alias(name)), [label])
+    classes = measured(rows.groupBy(col(label)).agg(F.count_if(counted).alias("_rows")))
+    evened = with_group_values(classes, [], {"_even_share": F.avg("_rows")})
+    weights = evened.select(col(label), ratio("_even_share", "_rows").alias(name))
+    return join_groups(rows, classes.standing_for(weights), [label])

@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols, named
 from tablewright.functions.distributions import chi2_cdf, chi2_sf, f_sf, normal_cdf, normal_sf, t_sf, z_critical
 from tablewright.functions.numbers import positive, ratio, total, variance
-from tablewright.operators.joins import join_groups
+from tablewright.operators.joins import join_groups, with_group_values
 from tablewright.operators.quantiles import Distribution, quantile
+from tablewright.runtime import measured
 
 Alternative = Literal["two-sided", "greater", "less"]
 
@@ -196,17 +197,15 @@ def independence_test(rows: DataFrame, a: ColumnOrName, b: ColumnOrName, by: Seq
     """
     both = col(a).isNotNull() & col(b).isNotNull()
     pairs = rows.select(*cols(by), F.when(both, col(a)).alias("_a"), F.when(both, col(b)).alias("_b"))
-    cells = pairs.groupBy(*cols(by), "_a", "_b").agg(positive(F.count("_a")).alias("observed"))
-    margins = {
-        margin: F.sum("observed").over(Window.partitionBy(*cols(by), side)).cast("double")
-        for margin, side in (("row_total", "_a"), ("column_total", "_b"))
-    }
+    cells = measured(pairs.groupBy(*cols(by), "_a", "_b").agg(positive(F.count("_a")).alias("observed")))
     observed, row_total, column_total = F.col("observed"), F.col("row_total"), F.col("column_total")
+    for margin, side in (("row_total", "_a"), ("column_total", "_b")):
+        cells = cells.standing_for(with_group_values(cells, [*by, side], {margin: F.sum(observed.cast("double"))}))
     n = total(observed)
     # The cells of one level have shares that add up to one, so these sums count the levels.
     dof = (F.round(F.sum(observed / row_total)) - 1) * (F.round(F.sum(observed / column_total)) - 1)
     summary = _summarise(
-        cells.withColumns(margins),
+        cells.rows,
         by,
         n=n,
         estimate=F.lit(None).cast("double"),

@@ -8,16 +8,21 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tablewright.functions.columns import quoted
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
+# Up to this size, sorting a table in one task is quicker than any shuffle.
+ONE_TASK_BYTES = 4 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -66,6 +71,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Measured(NamedTuple):
+    """Stored rows with an upper estimate, in bytes, of their size and of the widest among them."""
+
+    rows: DataFrame
+    size: int
+    widest_row: int
+
+    @property
+    def fits_one_task(self) -> bool:
+        """Whether the table is within ``ONE_TASK_BYTES``."""
+        return self.size <= ONE_TASK_BYTES
+
+    def standing_for(self, derived: DataFrame) -> Measured:
+        """Pass the measurement on to rows derived from these, no more in number and about as wide."""
+        return self._replace(rows=derived)
+
+
+def measured(rows: DataFrame | Measured) -> Measured:
+    """:func:`materialize` the rows and measure them, so that a plan can rest on their size instead of a guess.
+
+    A table that fits one task is returned as one partition, on which Spark groups and sorts without shuffles.
+    """
+    if isinstance(rows, Measured):
+        return rows
+    stored = materialize(rows)
+    whole = stored.coalesce(1)
+    # Eight bytes per column, and an allowance for the row's entry in a hash table.
+    width = " + ".join([f"{8 * (len(stored.columns) + 4)}L", *filter(None, map(_variable_bytes, stored.schema))])
+    scanned = whole if stored.rdd.getNumPartitions() <= 1 else stored
+    sizes = scanned.selectExpr(f"coalesce(sum({width}), 0)", f"coalesce(max({width}), 0)").collect()[0]
+    table = Measured(stored, *sizes)
+    return table.standing_for(whole) if table.fits_one_task else table
+
+
+def _variable_bytes(field: T.StructField) -> str | None:
+    name, kind = quoted(field.name), field.dataType
+    if isinstance(kind, (T.NumericType, T.BooleanType)):
+        return None
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"coalesce(16 + 9 * array_size({name}), 0)"
+    return f"coalesce(octet_length(cast({name} as string)), 0)"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them several times."""

@@ -27,7 +27,7 @@ from tablewright.functions.text import (
     parse_number,
 )
 from tablewright.operators.joins import join_groups
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, measured
 from tablewright.sources.files import exists, qualified
 from tablewright.sources.tables import read_raw_table, table_path
 
@@ -142,8 +142,8 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     and headers repeated among the records are left out.
     """
     first_lines = lines.where(F.col("line_no") == 1).groupBy("feed", "line_text")
-    headers = materialize(first_lines.agg(F.min("file_name").alias("first_file")))
-    chosen = headers.groupBy("feed").agg(F.min_by("line_text", "first_file").alias("line_text"))
+    headers = measured(first_lines.agg(F.min("file_name").alias("first_file")))
+    chosen = headers.rows.groupBy("feed").agg(F.min_by("line_text", "first_file").alias("line_text"))
     records = join_groups(lines.where(F.col("line_no") > 1), headers, ["feed", "line_text"], "left_anti")
 
     def by_position(rows: DataFrame) -> DataFrame:

@@ -18,8 +18,12 @@ from tablewright.sources.tables import table_path
 
 BACKFILL_BATCHES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, and a batch uploads only its changes to it.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 _settings_lock = threading.Lock()
 
 
@@ -62,11 +66,13 @@ def backfill_landing(spark: SparkSession, data_dir: str, table: str, schema: str
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session names another store."""
+    """Queries started in this block keep their state in RocksDB, unless the session's own settings say otherwise."""
     with _settings_lock, ExitStack() as undo:
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
-            undo.callback(spark.conf.unset, _STATE_STORE)
+        for name, value in _STATE_SETTINGS.items():
+            setting = f"spark.sql.streaming.stateStore.{name}"
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
+                undo.callback(spark.conf.unset, setting)
         yield
 
 
