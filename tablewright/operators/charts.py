@@ -39,9 +39,8 @@ def _extent(value: Column) -> tuple[Column, Column]:
     return F.min(finite), F.max(finite)
 
 
-def _axis(bins: Column) -> dict[str, Column]:
-    """Aggregates that lay out a histogram; a constant column gets a range of width one around its value."""
-    low, high = _extent(F.col("value"))
+def _axis(low: Column, high: Column, bins: Column) -> dict[str, Column]:
+    """The layout of a histogram; a constant column gets a range of width one around its value."""
     padding = F.when(low == high, 0.5).otherwise(0.0)
     return {"low": low - padding, "high": high + padding, "bins": bins.cast("long")}
 
@@ -60,10 +59,18 @@ def _fill_bins(frequencies: DataFrame, axes: DataFrame, by: Sequence[str]) -> Da
     )
 
 
-def histogram(rows: DataFrame, value: ColumnOrName, bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """Counts in ``bins`` equal bins over each group's own range, empty bins included."""
+def histogram(
+    rows: DataFrame, value: ColumnOrName, bins: int, by: Sequence[str] = (), shared_range: bool = False
+) -> DataFrame:
+    """Counts in ``bins`` equal bins, empty ones included, over each group's own range or over that of all."""
     values = rows.select(*cols(by), col(value).cast("double").alias("value"), F.lit(1).alias("rows"))
-    return _fill_bins(values, values.groupBy(cols(by)).agg(*named(_axis(F.lit(bins)))), by)
+    low, high = _extent(F.col("value"))
+    ranges = values.groupBy(cols(by)).agg(low.alias("low"), high.alias("high")).where("low is not null")
+    if shared_range:
+        widest = with_group_values(measured(ranges), [], {"_low": F.min("low"), "_high": F.max("high")})
+        ranges = widest.withColumns({"low": F.col("_low"), "high": F.col("_high")})
+    axes = ranges.select(*cols(by), *named(_axis(F.col("low"), F.col("high"), F.lit(bins))))
+    return _fill_bins(values, axes, by)
 
 
 def auto_histogram(distribution: Distribution) -> DataFrame:
@@ -74,7 +81,7 @@ def auto_histogram(distribution: Distribution) -> DataFrame:
     sturges = F.length(F.bin(n - 1)) + 1
     width = 2 * (quantiles.quantile(0.75) - quantiles.quantile(0.25)) * F.pow(n, -1 / 3)
     bins = F.when(high > low, F.greatest(sturges, F.ceil(ratio(high - low, positive(width))))).otherwise(1)
-    return _fill_bins(distribution.table, distribution.summarise(**_axis(bins)), distribution.by)
+    return _fill_bins(distribution.table, distribution.summarise(**_axis(low, high, bins)), distribution.by)
 
 
 def binned_means(rows: DataFrame, x: str, y: str, bins: int) -> DataFrame:

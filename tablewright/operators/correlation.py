@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, col, cols, stack_columns
+from tablewright.functions.columns import ColumnOrName, col, cols, fan_out, stack_columns
 from tablewright.functions.numbers import ROUNDING_NOISE, clip, is_true, ratio, varies
 from tablewright.operators.blocks import as_matrix, reduce_blocks
 from tablewright.sources.tables import literal_table
@@ -54,6 +55,17 @@ def target_correlations(rows: DataFrame, features: Sequence[str], target: str, s
     return table.withColumn("strong", is_true(F.abs("r") >= strong))
 
 
+def group_correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, ``n`` and ``r`` for every pair of ``columns``, ``column_a`` being listed before ``column_b``."""
+    numbers = {name: col(name).cast("double") for name in columns}
+    pairs = fan_out(
+        {"column_a": F.lit(a), "column_b": F.lit(b), "_a": numbers[a], "_b": numbers[b]}
+        for a, b in combinations(columns, 2)
+    )
+    keys = [*by, "column_a", "column_b"]
+    return line_fits(rows.select(*cols(by), pairs), "_a", "_b", keys).select(*cols(keys), "n", "r")
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ordered pairs of ``columns`` with ``n`` and ``r``, marking the lower triangle and the largest r.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, numeric_columns, stack_columns, text_columns
 from tablewright.functions.numbers import count_true, pairwise_sum
 from tablewright.functions.text import lookup
+from tablewright.operators.joins import join_groups
+from tablewright.operators.ordering import with_rank
 from tablewright.sources.tables import literal_table
 
 CONSTANT = "const"
@@ -36,14 +38,19 @@ def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[s
     return {name: [level for owner, level in found if owner == name] for name in columns}
 
 
-def category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each level by its position, from 0, among the column's sorted levels."""
-    return rows.withColumns(
-        {
-            name: F.array_position(F.lit(levels).cast("array<string>"), col(name).cast("string")) - 1
-            for name, levels in category_levels(rows, columns).items()
-        }
-    )
+def with_category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_code``: the level's position, from 0, among the column's sorted levels; null for null.
+
+    The code books stay distributed, so a column may have any number of levels.
+    """
+    coded = rows
+    for name in columns:
+        code = f"{name}_code"
+        levels = rows.groupBy(col(name)).agg(F.count("*").alias("_rows"))
+        ranked = with_rank(levels, [col(name).asc_nulls_last()], code)
+        book = ranked.withColumn(code, F.when(col(name).isNotNull(), col(code) - 1))
+        coded = join_groups(coded, book, [name], size="_rows").drop("_rows")
+    return coded
 
 
 @dataclass(frozen=True)

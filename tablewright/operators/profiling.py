@@ -13,6 +13,7 @@ from tablewright.functions.columns import (
     col,
     cols,
     columns_except,
+    numeric_columns,
     quoted,
     stack_columns,
     text_columns,
@@ -21,6 +22,7 @@ from tablewright.functions.numbers import ratio, total
 from tablewright.functions.text import NUMBER_PATTERN, matches
 from tablewright.operators.grouping import with_share
 from tablewright.operators.ordering import with_running_totals
+from tablewright.operators.quantiles import Distribution
 
 # 2**14 hashes per sketch: exact up to that many values, and a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -106,6 +108,16 @@ def _kind(data_type: T.DataType) -> str:
     return "text" if isinstance(data_type, T.StringType) else "other"
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """:func:`column_profile` together with the mean, deviation, extremes and exact quartiles of the numbers."""
+    numbers = numeric_columns(rows)
+    if not numbers:
+        return column_profile(rows)
+    described = Distribution.of_columns(rows, numbers).describe().drop("n_rows", "n")
+    # One row per column.
+    return column_profile(rows).join(F.broadcast(described), "column_name", "left")
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every level of each column with its count, shares and frequency rank.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, cols
 from tablewright.functions.draws import random_bits, random_fraction
 from tablewright.functions.numbers import positive, ratio
+from tablewright.functions.text import lookup
 from tablewright.operators.joins import join_groups, with_group_values
 from tablewright.operators.ordering import top_per_group
 from tablewright.runtime import measured
@@ -112,6 +113,13 @@ def sample_per_class(rows: DataFrame, key: str, label: str, count: int, seed: st
     return top_per_group(drawn, [label], ["_draw", key], count, "_place").drop("_draw", "_place")
 
 
+def sample_fractions(
+    rows: DataFrame, key: str, label: str, fractions: Mapping[object, float], seed: str = "fractions"
+) -> DataFrame:
+    """Each row with the chance that ``fractions`` gives its class; none of a class that is not listed."""
+    return rows.where(random_fraction(seed, key) < lookup(label, fractions))
+
+
 def undersample(rows: DataFrame, key: str, label: str, seed: str = "undersample") -> DataFrame:
     """Add ``kept``, true for as many random rows of each class as the smallest class has."""
     smallest = rows.groupBy(col(label)).count().agg(F.min("count")).first()[0] or 0

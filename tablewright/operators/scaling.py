@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, stack_columns
+from tablewright.functions.columns import col, cols, stack_columns
 from tablewright.functions.numbers import ratio, variance
+from tablewright.operators.joins import join_groups
 
 
 def rescale(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -35,3 +36,14 @@ def rescale(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Dat
         ratio(value - F.col("_mean"), "_sd").alias("zscore"),
         F.log(value).alias("log_value"),
     )
+
+
+def with_standard_scores(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``<column>_z``: how many sample deviations the value lies above its group's mean."""
+    scales = [F.struct(F.avg(col(name)).alias("mean"), F.sqrt(variance(name)).alias("sd")) for name in columns]
+    scaled = join_groups(rows, rows.groupBy(cols(by)).agg(F.array(*scales).alias("_scales")), by)
+    scores = {
+        f"{name}_z": ratio(col(name) - F.col("_scales")[at]["mean"], F.col("_scales")[at]["sd"])
+        for at, name in enumerate(columns)
+    }
+    return scaled.withColumns(scores).drop("_scales")

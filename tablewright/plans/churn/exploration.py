@@ -10,6 +10,7 @@ from tablewright.functions.text import FRACTION_PATTERN, INT_PATTERN
 from tablewright.operators import correlation
 from tablewright.operators.charts import histogram
 from tablewright.operators.profiling import numeric_summary
+from tablewright.operators.sampling import sample_fractions
 from tablewright.runtime import cached
 from tablewright.sources.csv_files import Layout, parse_records, read_feed_lines
 from tablewright.sources.outputs import JobOutput
@@ -89,3 +90,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of usage measures and churn, marking the lower triangle and the largest entry."""
     accounts = read_table(spark, data_dir, TABLE).where("origin = 'train'")
     return correlation.correlation_matrix(accounts, [*MEASURES, "churn"])
+
+
+def class_fraction_sample(spark: SparkSession, data_dir: str, stayed: float = 0.2, left: float = 0.8) -> DataFrame:
+    """Sample the training accounts repeatably, taking a larger share of the few who left than of those who stayed."""
+    accounts = read_table(spark, data_dir, TABLE).where("origin = 'train'")
+    return sample_fractions(accounts, KEY, "churn", {0: stayed, 1: left}).select(KEY, *FEATURES, "churn")

@@ -10,6 +10,7 @@ from tablewright.functions.distributions import (
     normal_cdf,
     normal_pdf,
     normal_sf,
+    t_pdf,
     uniform_cdf,
     uniform_quantile,
     z_critical,
@@ -17,10 +18,11 @@ from tablewright.functions.distributions import (
 from tablewright.functions.numbers import positive, ratio
 from tablewright.operators import quantiles
 from tablewright.operators.charts import grid_point
-from tablewright.operators.estimation import z_interval
+from tablewright.operators.estimation import t_intervals, z_interval
 from tablewright.operators.grouping import union_labelled
 from tablewright.operators.normality import normality_summary
 from tablewright.operators.quantiles import Distribution
+from tablewright.operators.scaling import with_standard_scores
 from tablewright.operators.significance import critical_z, proportion_test, reportable, variance_test, z_test
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_table
@@ -39,6 +41,8 @@ KNOWN_SD = 10.0
 PASS_MARK = 70
 CLAIMED_PASS_SHARE = 0.9
 DENSITY_POINTS = 100
+# How many standard errors the curve around a mean reaches to either side.
+CURVE_REACH = 4.0
 
 
 def exam_score_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +57,30 @@ def exam_score_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("subject", "n", "mean", *interval, "z", "critical_z", "p_value", "reject")
 
 
+def strongest_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each candidate's results on one scale, as standard scores, and name the subject that stands out most."""
+    scores = with_standard_scores(read_table(spark, data_dir, TABLE), list(CLAIMS))
+    standard = {name: F.col(f"{name}_z") for name in CLAIMS}
+    best = F.greatest(*standard.values())
+    strongest = F.coalesce(*[F.when(z == best, name) for name, z in standard.items()])
+    return scores.select("student_id", *standard.values(), strongest.alias("strongest"))
+
+
+def t_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the uncertainty of each centre's mean entrance score as Student's density, beside the normal one."""
+    centres = t_intervals(read_table(spark, data_dir, TABLE), "entrance_score", [CENTRE]).where("std_error > 0")
+    points = centres.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(DENSITY_POINTS - 1))))
+    t, dof = grid_point(F.col("point"), DENSITY_POINTS, F.lit(-CURVE_REACH), F.lit(CURVE_REACH)), F.col("n") - 1
+    curve = {
+        "dof": dof,
+        "t": t,
+        "score": F.col("mean") + t * F.col("std_error"),
+        "t_density": t_pdf(t, dof),
+        "normal_density": normal_pdf(t),
+    }
+    return points.select(CENTRE, "point", *named(curve))
+
+
 def one_proportion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test in every centre whether fewer than 90% of candidates pass mathematics."""
     scores = complete_rows(read_table(spark, data_dir, TABLE), ["mathematics"])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_known
+from tablewright.functions.columns import all_known, stack_columns
+from tablewright.operators.grouping import crosstab
 from tablewright.operators.outliers import clip_to_fences, quartile_fences
 from tablewright.operators.sampling import split_by_last_digit
 from tablewright.plans.studies import report_thresholds, run_logit_study
@@ -13,6 +14,7 @@ from tablewright.runtime import materialize
 from tablewright.sources.csv_files import Layout, parse_records, read_feed_lines
 from tablewright.sources.outputs import JobOutput
 
+FEED = "census"
 KEY = "line_id"
 # The files write the salary class with a leading blank.
 LOW_INCOME = " <=50K"
@@ -29,10 +31,19 @@ NUMBERS = ["age", "fnlwgt", "working_hours_per_week"]
 UNUSED = ["capital_gain", "capital_loss", "education_no_of_years"]
 
 
+def census_income_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate the salary class against every other text field of the raw files, for stacked bar charts."""
+    people = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
+    traits = [name for name, data_type in LAYOUT.types.items() if data_type == "string" and name != "salary"]
+    tables = crosstab(stack_columns(people, traits, ["salary"], "string"), "value", "salary", by=["column_name"])
+    bars = tables.where("margin = 'none'")
+    return bars.selectExpr("column_name as trait", "level", "outcome as salary", "n", "row_share", "bar_position")
+
+
 def income_logit_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify low incomes from the raw files: cap outliers, fit a logistic model and keep the significant terms."""
     status = F.when((F.col("status") == "ok") & ~all_known(LAYOUT.types), "incomplete").otherwise(F.col("status"))
-    parsed = parse_records(read_feed_lines(spark, data_dir, "census"), LAYOUT)
+    parsed = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
     records = materialize(parsed.select(KEY, status.alias("status"), *LAYOUT.types).drop(*UNUSED))
     derived = {"label": (F.col("salary") == LOW_INCOME).cast("int"), "split": split_by_last_digit(KEY, 3)}
     people = records.where("status = 'ok'").withColumns(derived).drop("status", "salary")

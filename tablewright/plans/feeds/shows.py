@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import complete_rows
+from tablewright.functions.columns import complete_rows, stack_columns
 from tablewright.models.linear import LeastSquares
 from tablewright.operators.encoding import Design, Term
 from tablewright.operators.imputation import fill_with_medians
+from tablewright.operators.outliers import box_statistics
+from tablewright.operators.quantiles import Distribution
 from tablewright.operators.sampling import split_by_last_digit
 from tablewright.plans.studies import IS_TRAIN, report_linear_study
 from tablewright.runtime import materialize
 from tablewright.sources.csv_files import Layout, parse_records, read_feed_lines
 from tablewright.sources.outputs import JobOutput
 
+FEED = "shows"
 KEY = "line_id"
 TARGET = "rating"
 SIMILAR_SHOWS = ["genre", "mediaType"]
@@ -27,6 +30,14 @@ LAYOUT = Layout(
 )
 
 
+def show_rating_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box plot of ratings for every media type, genre, studio and content warning in the raw files."""
+    shows = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
+    traits = stack_columns(shows, ["mediaType", "genre", "studio_primary", "contentWarn"], [TARGET], "string")
+    rated = complete_rows(traits.toDF(TARGET, "trait", "level"))
+    return box_statistics(Distribution.of(rated, TARGET, by=["trait", "level"]))
+
+
 def _inflation_with_votes(shows: DataFrame, design: Design) -> DataFrame:
     """The inflation factors that justify leaving the votes out of the model."""
     voted = complete_rows(fill_with_medians(shows, ["votes"], [SIMILAR_SHOWS]).rows).where(IS_TRAIN)
@@ -37,7 +48,7 @@ def _inflation_with_votes(shows: DataFrame, design: Design) -> DataFrame:
 def show_rating_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Model ratings from the raw files: parse, fill gaps by group medians, fit, and keep the significant terms."""
     fields = [name for name in LAYOUT.types if name not in ("title", "description")]
-    parsed = parse_records(read_feed_lines(spark, data_dir, "shows"), LAYOUT)
+    parsed = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
     records = materialize(parsed.select(KEY, "status", *fields))
     derived = {"years_running": F.col("finishYr") - F.col("startYr"), "split": split_by_last_digit(KEY, 3)}
     with JobOutput(spark, "show_rating_study", out_dir) as out:

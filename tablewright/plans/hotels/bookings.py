@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import complete_rows
 from tablewright.functions.numbers import is_true
 from tablewright.functions.text import recode
 from tablewright.operators.charts import auto_histogram, densities_by_hue
 from tablewright.operators.duplicates import first_entries, repeat_counts, repeated_entries
+from tablewright.operators.estimation import t_intervals
 from tablewright.operators.grouping import breakdown_levels
 from tablewright.operators.outliers import box_statistics, quartile_fences
 from tablewright.operators.quantiles import Distribution
@@ -80,6 +82,13 @@ def hotel_cancellation_report(spark: SparkSession, data_dir: str, out_dir: str |
         return out.store("cancellations", report)
 
 
+def room_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the line chart of the mean room price by arrival month, a line per segment, with 95% bands."""
+    raw, by = read_table(spark, data_dir, TABLE), ["market_segment_type", "arrival_month"]
+    bookings = complete_rows(repair_bookings(raw, upper_price_whisker(raw)), [*by, PRICE])
+    return t_intervals(bookings, PRICE, by).selectExpr(*by, "n", "mean as mean_price", "ci_low", "ci_high")
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the bookings that repeat an earlier one in every column but the id."""
     bookings = read_table(spark, data_dir, TABLE)

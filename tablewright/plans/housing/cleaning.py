@@ -10,6 +10,7 @@ from tablewright.functions.dates import parse_day_first_date
 from tablewright.functions.text import UNSIGNED_PATTERN, parse_number
 from tablewright.operators import profiling
 from tablewright.operators.duplicates import first_entries, repeat_counts
+from tablewright.operators.encoding import with_category_codes
 from tablewright.operators.imputation import TREATMENT_SCHEMA, apply_treatments, plan_treatments, with_group_mean
 from tablewright.operators.scaling import rescale
 from tablewright.sources.outputs import JobOutput
@@ -79,3 +80,9 @@ def fill_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale price and distance by range, by column length, to standard scores and to logarithms."""
     return rescale(read_table(spark, data_dir, TABLE), ["price", "distance"], keep=[KEY]).drop("value")
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the suburbs and the sellers in sorted order, however many there are, and give each sale its codes."""
+    coded = with_category_codes(read_table(spark, data_dir, TABLE), ["suburb", "seller"])
+    return coded.select(KEY, "suburb_code", "seller_code")

@@ -10,11 +10,12 @@ from tablewright.functions.numbers import total
 from tablewright.functions.text import contains_text
 from tablewright.models.linear import LeastSquares, with_residuals
 from tablewright.operators import charts
-from tablewright.operators.encoding import Design
+from tablewright.operators.encoding import CONSTANT, Design
 from tablewright.operators.estimation import sample_means
+from tablewright.operators.grouping import levels_by_first_appearance
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.quantiles import Distribution
-from tablewright.operators.selection import differs_from, first_rows, last_rows
+from tablewright.operators.selection import differs_from, first_rows, in_frequent_groups, last_rows
 from tablewright.plans.housing.cleaning import KEY, TABLE
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_raw_table, read_table
@@ -57,6 +58,18 @@ def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return Distribution.of(complete_rows(read_table(spark, data_dir, TABLE), by), "price", by).describe()
 
 
+def busy_suburb_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the sales of suburbs with at least 50, which are enough to compare sellers or prices in."""
+    sales = complete_rows(read_table(spark, data_dir, TABLE), ["suburb"]).select(KEY, "suburb", "seller", "price")
+    return in_frequent_groups(sales, ["suburb"], BUSY_SUBURB_SALES, name="suburb_sales")
+
+
+def sellers_by_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the sellers as they first appear in the entry order, for the axis of a chart or an ordered category."""
+    sellers = levels_by_first_appearance(read_table(spark, data_dir, TABLE), "seller", KEY)
+    return sellers.withColumnsRenamed({"n": "sales", "first_seen": "first_sale_id"})
+
+
 def suburb_top_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each suburb with at least 50 sales, find the seller who sold the most bedrooms."""
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["suburb"])
@@ -77,6 +90,12 @@ def top_levels_by_hue(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.withColumnRenamed("level_total", "seller_total")
 
 
+def price_histogram_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each region's price histogram on the same 40 bins, so that the panels of a chart can be compared."""
+    sales = complete_rows(read_table(spark, data_dir, TABLE), ["region_name"])
+    return charts.histogram(sales, "price", bins=40, by=["region_name"], shared_range=True)
+
+
 def kde_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth price density per property type, for density and violin plots."""
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["property_type"])
@@ -89,11 +108,23 @@ def sampling_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.withColumnRenamed("keys", "sale_ids")
 
 
+def _price_model(sales: DataFrame) -> tuple[DataFrame, Design]:
+    """The sales with a price and all its predictors, and the design of those predictors."""
+    numbers, categories = ["rooms", "bathroom", "distance"], ["property_type", "region_name"]
+    known = complete_rows(sales, ["price", *numbers, *categories])
+    return known, Design.learn(known, numbers, categories, constant=True)
+
+
+def log_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regress the logarithm of the skewed price, so that each term's effect reads as a percentage."""
+    sales, design = _price_model(read_table(spark, data_dir, TABLE).where("price > 0"))
+    terms = LeastSquares.scan(sales, design, F.log("price")).fit().coefficient_table(spark)
+    return terms.withColumn("change_percent", F.when(F.col("term") != CONSTANT, 100 * F.expm1("coefficient")))
+
+
 def ols_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear price model and give each sale's fitted value and residual, with the residual charts."""
-    numbers, categories = ["rooms", "bathroom", "distance"], ["property_type", "region_name"]
-    sales = complete_rows(read_table(spark, data_dir, TABLE), ["price", *numbers, *categories])
-    design = Design.learn(sales, numbers, categories, constant=True)
+    sales, design = _price_model(read_table(spark, data_dir, TABLE))
     fitted = with_residuals(sales, design, LeastSquares.scan(sales, design, "price").fit(), "price")
     with JobOutput(spark, "ols_residuals", out_dir) as out:
         residuals = out.store("residuals", fitted.select(KEY, "actual", "fitted", "residual"))

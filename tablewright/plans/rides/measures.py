@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import complete_rows
+from tablewright.functions.columns import complete_rows, stack_columns
 from tablewright.operators.charts import pair_grid
+from tablewright.operators.correlation import line_fits
 from tablewright.operators.outliers import box_statistics, outlier_report, quartile_fences
 from tablewright.operators.profiling import approximate_distinct_counts
 from tablewright.operators.quantiles import Distribution
-from tablewright.plans.rides.demand import TABLE
+from tablewright.plans.rides.demand import TABLE, UNKNOWN_BOROUGH
 from tablewright.sources.tables import read_table
 
-MEASURES = ["pickups", "spd", "vsb", "temp_f", "dewp", "slp", "pcp01", "pcp06", "pcp24", "sd"]
+WEATHER = ["spd", "vsb", "temp_f", "dewp", "slp", "pcp01", "pcp06", "pcp24", "sd"]
+MEASURES = ["pickups", *WEATHER]
 NOTABLE_OUTLIER_SHARE = 0.11
 
 
@@ -40,6 +42,13 @@ def pair_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_grid(read_table(spark, data_dir, TABLE), ["pickups", "spd", "temp_f", "dewp"], bins=20)
 
 
+def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relate pickups to each weather measure within every borough, whose sizes would drown the effect otherwise."""
+    reports = read_table(spark, data_dir, TABLE).fillna(UNKNOWN_BOROUGH)
+    weather, by = stack_columns(reports, WEATHER, keep=["borough", "pickups"]), ["borough", "column_name"]
+    return line_fits(weather, "value", "pickups", by).select(*by, "n", "slope", "r")
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of different values in every column, to about 1%, in one pass."""
     return approximate_distinct_counts(read_table(spark, data_dir, TABLE))

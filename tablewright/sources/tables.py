@@ -1,9 +1,10 @@
-"""Parquet tables in a data folder, and small tables built from Python values."""
+"""Parquet tables in a data folder, and small tables to and from Python."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,3 +33,11 @@ def literal_table(spark: SparkSession, records: Iterable[Sequence], schema: str)
     struct = T.StructType.fromDDL(schema)
     rows = [dict(zip(struct.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
+
+
+def collect_small(rows: DataFrame, max_rows: int = 100_000) -> pd.DataFrame:
+    """Fetch a reduced table, say for plotting. A larger one is refused rather than cut short."""
+    fetched = rows.limit(max_rows + 1).toPandas()
+    if len(fetched) > max_rows:
+        raise ValueError(f"the table has more than {max_rows} rows; aggregate or sample it first")
+    return fetched
