@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a SQL literal, with everything escaped that could mean something to the parser."""
+    return "'" + re.sub("[^A-Za-z0-9 ]", lambda found: f"\\U{ord(found[0]):08X}", text) + "'"
+
+
 def col(column: ColumnOrName) -> Column:
     """The column with exactly this name, or the expression itself."""
     return F.col(quoted(column)) if isinstance(column, str) else column
@@ -54,9 +60,7 @@ def _columns_of_type(rows: DataFrame, kinds: tuple[type, ...], exclude: Sequence
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null, so that null is the only kind of missing value the operators meet."""
     floats = _columns_of_type(rows, (T.DoubleType, T.FloatType), ())
-    return rows.withColumns(
-        {name: F.expr(f"if(isnan({quoted(name)}), null, {quoted(name)})") for name in floats}
-    )
+    return rows.withColumns({name: F.expr(f"if(isnan({quoted(name)}), null, {quoted(name)})") for name in floats})
 
 
 def all_known(columns: Iterable[str]) -> Column:

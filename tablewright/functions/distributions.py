@@ -15,9 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import clip, ratio
-
-Number = Column | float
+from tablewright.functions.numbers import Number, clip, ratio
 
 # From this many degrees of freedom on, the series for Student's quantile is good to ten digits.
 _T_SERIES_DOF = 200

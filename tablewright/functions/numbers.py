@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col
 
+Number = Column | float
+
 # Values closer together than this share of their size differ only by floating-point rounding.
 ROUNDING_NOISE = 1e-13
 
@@ -63,7 +65,7 @@ def variance(value: ColumnOrName) -> Column:
     return F.var_samp(col(value)) * varies(value).cast("double")
 
 
-def clip(value: ColumnOrName, low: Column | float | None, high: Column | float | None) -> Column:
+def clip(value: ColumnOrName, low: Number | None, high: Number | None) -> Column:
     """The value limited to ``[low, high]``. Null stays null, and a null bound does not limit."""
     value = col(value)
     return F.when(value < F.lit(low), low).when(value > F.lit(high), high).otherwise(value)

@@ -21,7 +21,7 @@ UNSIGNED_PATTERN = rf"\d+{FRACTION_PATTERN}?"
 NUMBER_PATTERN = rf"-?{UNSIGNED_PATTERN}"
 
 # Possessive quantifiers keep matching linear, and off the JVM's stack, for fields of any length.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -44,18 +44,24 @@ def parse_number(text: ColumnOrName, pattern: str = NUMBER_PATTERN, data_type: s
     return F.when(matches(text, pattern), col(text)).try_cast(data_type)
 
 
-def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of one comma-separated record, or null if its quoting is broken.
+def is_csv_record(line: ColumnOrName, contents: Sequence[str | None]) -> Column:
+    """Whether the line has one properly quoted field per entry of ``contents``: a pattern, or None for any text.
 
     Spark's own CSV parser repairs bad quoting silently, which would hide lines that belong in quarantine.
     """
+    fields = [_CSV_FIELD if content is None else f'(?:{content}|"(?:{content})")' for content in contents]
+    return matches(line, ",".join(fields))
+
+
+def csv_fields(line: ColumnOrName) -> Column:
+    """The fields of one comma-separated record of any width, or null if its quoting is broken."""
     line = col(line)
 
     def unquote(field: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_CSV_FIELD},"), 1)
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
     well_quoted = matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(raw_fields, unquote))
 

@@ -9,11 +9,14 @@ from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols, columns_except
+from tablewright.operators.encoding import Design
 from tablewright.operators.sampling import stratified_folds
 from tablewright.runtime import concurrently, materialize
 from tablewright.sources.tables import literal_table
@@ -41,7 +44,7 @@ class Examples:
     """
 
     rows: DataFrame
-    feature_names: tuple[str, ...]
+    design: Design
     regression: bool
     tasks: int
 
@@ -50,24 +53,32 @@ class Examples:
         cls,
         rows: DataFrame,
         key: str,
-        features: Column,
-        feature_names: Sequence[str],
+        design: Design,
         label: ColumnOrName,
         keep: Sequence[str] = (),
         regression: bool = False,
+        features: Column | None = None,
     ) -> Examples:
-        """Store the array ``features`` with a label that is 0 or 1, or any number for ``regression``."""
+        """Store the design's terms with a label that is 0 or 1, or any number for ``regression``.
+
+        Pass ``features`` if the rows already hold the terms as an array.
+        """
         tasks = task_count(rows.count())
         # Declaring the vector's size and the classes saves MLlib a pass over the rows in every fit.
-        size = {"ml_attr": {"num_attrs": len(feature_names)}}
+        size = {"ml_attr": {"num_attrs": len(design.terms)}}
         classes = {} if regression else {"ml_attr": {"type": "nominal", "num_vals": 2}}
         table = rows.select(
             col(key).alias("key"),
-            array_to_vector(features).alias("features", metadata=size),
+            array_to_vector(design.array() if features is None else features).alias("features", metadata=size),
             col(label).cast("double").alias("label", metadata=classes),
             *cols(keep),
         )
-        return cls(_laid_out(table, tasks), tuple(feature_names), regression, tasks)
+        return cls(_laid_out(table, tasks), design, regression, tasks)
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The name of each element of ``features``."""
+        return self.design.names
 
     @property
     def spark(self) -> SparkSession:
@@ -116,6 +127,9 @@ class Model(Scorer, Protocol):
     def importances(self) -> np.ndarray:
         """How much the model relies on each feature, in any unit."""
 
+    def stages(self, inputs: Sequence[str]) -> list[Transformer]:
+        """Standard MLlib stages that add ``prediction`` to rows with one column of ``inputs`` per feature."""
+
 
 class Learner(Protocol):
     """A kind of model with its settings, as a frozen dataclass.
@@ -132,6 +146,11 @@ def fit_all(examples: Examples, learners: Mapping[str, Learner]) -> dict[str, Mo
     return concurrently(examples.spark, {name: partial(learner.fit, examples) for name, learner in learners.items()})
 
 
+def with_feature_sql(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add column ``name``, written in SQL over the feature array ``_x``."""
+    return rows.withColumn("_x", vector_to_array(F.col("features"))).withColumn(name, F.expr(sql)).drop("_x")
+
+
 def with_scores(rows: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """Add one score column per model, named like it."""
     return reduce(lambda scored, name: models[name].score(scored, name), models, rows)
@@ -143,6 +162,20 @@ def score_table(examples: Examples, models: Mapping[str, Scorer]) -> DataFrame:
     return with_scores(examples.rows, models).unpivot(cols(kept), cols(models), "model", "score")
 
 
+def as_pipeline(design: Design, model: Model) -> PipelineModel:
+    """The model with its feature preparation, as a pipeline that loads and runs without this library."""
+    inputs = {f"_term{at}": term.sql for at, term in enumerate(design.terms)}
+    terms = ", ".join(f"{sql} as {name}" for name, sql in inputs.items())
+    return PipelineModel([SQLTransformer(statement=f"select *, {terms} from __THIS__"), *model.stages(list(inputs))])
+
+
+def sql_stages(inputs: Sequence[str], score: str, regression: bool) -> list[Transformer]:
+    """:meth:`Model.stages` for a ``score`` written in SQL over the feature array ``_x``."""
+    prediction = score if regression else f"double({score} > 0.5)"
+    vectors = f"select *, array({', '.join(inputs)}) as _x from __THIS__"
+    return [SQLTransformer(statement=f"select * except (_x), {prediction} as prediction from ({vectors})")]
+
+
 def importance_table(examples: Examples, importances: np.ndarray) -> DataFrame:
     """The features ranked by their share of the importance, ties by name; equal shares if none was used."""
     weights = importances if importances.sum() > 0 else np.ones(len(importances))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, col, cols
 from tablewright.functions.distributions import f_sf, t_critical, t_sf
 from tablewright.functions.numbers import positive, ratio
-from tablewright.operators.blocks import as_matrix, reduce_blocks
+from tablewright.operators.blocks import TallMatrix
 from tablewright.operators.encoding import CONSTANT, Design
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.significance import ALPHA, reportable, with_decision
@@ -28,6 +28,8 @@ from tablewright.runtime import concurrently
 from tablewright.sources.tables import literal_table
 
 Part = TypeVar("Part")
+# A number of rows and their triangular factor.
+Reduced = tuple[int, np.ndarray]
 
 # A column is dependent if less than this share of its length lies outside the span of the earlier ones.
 RANK_TOLERANCE = 1e-10
@@ -42,6 +44,14 @@ def triangle(*blocks: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack([*blocks, np.zeros((width, width))]), mode="r")
 
 
+def _reduced(block: np.ndarray) -> Reduced:
+    return len(block), triangle(block)
+
+
+def _merged(left: Reduced, right: Reduced) -> Reduced:
+    return left[0] + right[0], triangle(left[1], right[1])
+
+
 class Solution(NamedTuple):
     """A least-squares solution over the independent ``columns``; ``inverse_gram`` is the inverse of X'X."""
 
@@ -147,7 +157,13 @@ class LeastSquares:
     @classmethod
     def scan(cls, rows: DataFrame, design: Design, target: ColumnOrName) -> LeastSquares:
         """Read the rows, which must be complete, once. The design must include the constant."""
-        return cls.scan_parts(rows, design, target, {"all": F.lit(True)})["all"]
+        return cls.of_matrix(TallMatrix.of(rows, [*design.columns().values(), target]), design.names)
+
+    @classmethod
+    def of_matrix(cls, matrix: TallMatrix, terms: Sequence[str]) -> LeastSquares:
+        """:meth:`scan` for a matrix whose first columns are the terms and the target."""
+        width = len(terms) + 1
+        return cls(tuple(terms), *matrix.reduce(lambda block: _reduced(block[:, :width]), _merged))
 
     @classmethod
     def scan_parts(
@@ -155,16 +171,10 @@ class LeastSquares:
     ) -> dict[Part, LeastSquares]:
         """:meth:`scan` for several, possibly overlapping, subsets of the rows in the same pass."""
         width = len(design.terms) + 1
-
-        def summarise(block: np.ndarray) -> list[tuple[int, np.ndarray]]:
-            members = (block[flags == 1, :width] for flags in block[:, width:].T)
-            return [(len(member), triangle(member)) for member in members]
-
-        def merge(left: list, right: list) -> list[tuple[int, np.ndarray]]:
-            return [(n + more, triangle(factor, other)) for (n, factor), (more, other) in zip(left, right)]
-
-        matrix = as_matrix(rows, [*design.columns().values(), target, *parts.values()])
-        summaries = reduce_blocks(matrix, summarise, merge)
+        summaries = TallMatrix.of(rows, [*design.columns().values(), target, *parts.values()]).reduce(
+            lambda block: [_reduced(block[flags == 1, :width]) for flags in block[:, width:].T],
+            lambda left, right: list(map(_merged, left, right)),
+        )
         return {part: cls(tuple(design.names), *summary) for part, summary in zip(parts, summaries)}
 
     def _solve(self, terms: Sequence[str], target: int = -1) -> Solution:
@@ -176,7 +186,8 @@ class LeastSquares:
         solution = self._solve(terms)
         names = [self.terms[column] for column in solution.columns]
         dof = self.n - len(names)
-        errors = [math.sqrt(scale * solution.sse / dof) if dof > 0 else None for scale in np.diag(solution.inverse_gram)]
+        scales = np.diag(solution.inverse_gram)
+        errors = [math.sqrt(scale * solution.sse / dof) if dof > 0 else None for scale in scales]
         return LinearFit(
             coefficients=dict(zip(names, solution.coefficients.tolist())),
             std_errors=dict(zip(names, errors)),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import TypeVar
 
 import numpy as np
@@ -12,18 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewright.functions.columns import ColumnOrName, col
+from tablewright.runtime import cached
 
 Summary = TypeVar("Summary")
+Batches = Iterator[pa.RecordBatch]
 
 # More partial summaries than this are merged by the executors before any are fetched.
 FAN_IN = 64
 
 
-def as_matrix(rows: DataFrame, columns: Iterable[ColumnOrName]) -> DataFrame:
-    """Just these columns, as doubles, in the form :func:`reduce_blocks` reads."""
-    return rows.select([col(column).cast("double").alias(f"x{at}") for at, column in enumerate(columns)])
-
-
 def vector_block(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -31,24 +30,59 @@ def vector_block(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def reduce_blocks(
-    matrix: DataFrame, summarise: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary]
-) -> Summary:
-    """Summarise a table of doubles in one pass, in which nulls arrive as NaN.
+def _blocks_of_columns(batches: Batches, width: int) -> Iterator[np.ndarray]:
+    return (batch.to_tensor(null_to_nan=True, row_major=False).to_numpy() for batch in batches)
+
+
+def _blocks_of_bytes(batches: Batches, width: int) -> Iterator[np.ndarray]:
+    return (np.frombuffer(block.as_buffer()).reshape(width, -1).T for batch in batches for block in batch["block"])
+
+
+@dataclass(frozen=True)
+class TallMatrix:
+    """A table of ``width`` doubles per row that tasks read in blocks. Nulls arrive as NaN."""
+
+    rows: DataFrame
+    width: int
+    read_blocks: Callable[[Batches, int], Iterator[np.ndarray]] = _blocks_of_columns
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Iterable[ColumnOrName]) -> TallMatrix:
+        """The matrix with these columns or expressions."""
+        doubles = [col(column).cast("double").alias(f"x{at}") for at, column in enumerate(columns)]
+        return cls(rows.select(doubles), len(doubles))
+
+    @contextmanager
+    def held(self) -> Iterator[TallMatrix]:
+        """The same matrix, cached as ready-made blocks, so that repeated passes convert no rows."""
+        read_blocks, width = self.read_blocks, self.width
+
+        def pack(batches: Batches) -> Batches:
+            return (pa.record_batch({"block": [block.tobytes("F")]}) for block in read_blocks(batches, width))
+
+        with cached(self.rows.mapInArrow(pack, "block binary")) as blocks:
+            yield TallMatrix(blocks, width, _blocks_of_bytes)
+
+    @cached_property
+    def _tasks(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
+    def reduce(
+        self, summarise: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary]
+    ) -> Summary:
+        """Summarise the matrix in one pass.
 
-    A summary consists of plain containers and arrays, its size must not depend on the number of rows, and
-    ``summarise`` must accept a block without rows.
-    """
-    width = len(matrix.columns)
+        A summary consists of plain containers and arrays, its size must not depend on the number of rows, and
+        ``summarise`` must accept a block without rows.
+        """
+        read_blocks, width = self.read_blocks, self.width
+        nothing = summarise(np.empty((0, width)))
 
-    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tensors = (batch.to_tensor(null_to_nan=True, row_major=False) for batch in batches)
-        summaries = (summarise(tensor.to_numpy()) for tensor in tensors)
-        summary = reduce(merge, summaries, summarise(np.empty((0, width))))
-        yield pa.record_batch({"summary": [pickle.dumps(summary)]})
+        def summarise_partition(batches: Batches) -> Batches:
+            summary = reduce(merge, map(summarise, read_blocks(batches, width)), nothing)
+            yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
-    partials = matrix.mapInArrow(summarise_partition, "summary binary")
-    if partials.rdd.getNumPartitions() > FAN_IN:
-        return partials.rdd.map(lambda row: pickle.loads(row.summary)).treeReduce(merge, depth=3)
-    summaries = (pickle.loads(row.summary) for row in partials.collect())
-    return reduce(merge, summaries, summarise(np.empty((0, width))))
+        partials = self.rows.mapInArrow(summarise_partition, "summary binary")
+        if self._tasks > FAN_IN:
+            return partials.rdd.map(lambda row: pickle.loads(row.summary)).treeAggregate(nothing, merge, merge, depth=3)
+        return reduce(merge, (pickle.loads(row.summary) for row in partials.collect()), nothing)

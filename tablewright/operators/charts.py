@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, all_known, col, cols, fan_out, named, stack_columns
+from tablewright.functions.columns import ColumnOrName, all_known, col, cols, fan_out, named, quoted, stack_columns
 from tablewright.functions.distributions import normal_pdf
 from tablewright.functions.numbers import is_finite, positive, ratio
 from tablewright.operators import quantiles
@@ -16,6 +16,7 @@ from tablewright.operators.joins import join_groups, join_on, with_group_values
 from tablewright.operators.ordering import explode_range
 from tablewright.operators.quantiles import Distribution
 from tablewright.runtime import materialize, measured
+from tablewright.sources.tables import literal_table
 
 # Beyond this many bandwidths a Gaussian kernel is below 1e-15 of its peak.
 KERNEL_REACH = 8.5
@@ -140,9 +141,9 @@ def top_levels_by_hue(rows: DataFrame, column: str, hue: str, count: int) -> Dat
     """The bars of a count plot: the ``count`` most frequent levels split by ``hue``, as percent of all rows."""
     cells = materialize(rows.groupBy(col(column), col(hue)).agg(F.count("*").alias("n")))
     totals = cells.where(col(column).isNotNull()).groupBy(col(column)).agg(F.sum("n").alias("level_total"))
-    order = [F.desc("level_total"), col(column)]
-    # At most ``count`` rows from here on.
-    top = totals.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    leaders = totals.orderBy(F.desc("level_total"), col(column)).take(count)
+    schema = f"{quoted(column)} {dict(rows.dtypes)[column]}, level_total bigint, place int"
+    top = literal_table(rows.sparkSession, [(*leader, place) for place, leader in enumerate(leaders, 1)], schema)
     percent = ratio(100 * F.col("n"), cells.agg(F.sum("n")).scalar())
     bars = join_on(cells.where(col(hue).isNotNull()), F.broadcast(top), [column], "inner")
     return bars.select(col(column), col(hue), "place", "level_total", "n", percent.alias("percent"))

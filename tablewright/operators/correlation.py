@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols, fan_out, stack_columns
 from tablewright.functions.numbers import ROUNDING_NOISE, clip, is_true, ratio, varies
-from tablewright.operators.blocks import as_matrix, reduce_blocks
+from tablewright.operators.blocks import TallMatrix
 from tablewright.sources.tables import literal_table
 
 # Cell (a, b) of each matrix is taken over the rows where columns a and b are both known: their number, the
@@ -72,7 +72,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The work per row grows with the square of the columns, so it is done as matrix products on blocks of rows
     instead of one SQL aggregate per pair. ``r`` is null where a column is constant over the pair's rows.
     """
-    n, _, squares, products = reduce_blocks(as_matrix(rows, columns), _pair_moments, _merge_pair_moments)
+    n, _, squares, products = TallMatrix.of(rows, columns).reduce(_pair_moments, _merge_pair_moments)
     defined = (squares > 0) & (squares.T > 0)
     r = np.clip((products + products.T) / 2 / np.sqrt(np.where(defined, squares * squares.T, 1.0)), -1, 1)
     candidates = defined & ~np.eye(len(columns), dtype=bool)

@@ -1,10 +1,14 @@
 """Rows that repeat another in every column but the key. Null equals null.
 
-Everything here is an aggregation, so a row entered a billion times is reduced before it is shuffled.
+A row entered a billion times is reduced in the tasks that read it, before anything is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +39,15 @@ def repeated_entries(rows: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
     twins = firsts.where(F.col("copies") > 1).withColumnRenamed(key, first_key)
     matched = join_groups(rows, twins, columns_except(rows, key), "inner", size="copies")
     return matched.where(col(key) != col(first_key))
+
+
+def drop_streamed_copies(stream: DataFrame, key: str) -> DataFrame:
+    """A stream's first row for each value of the non-null ``key``, however far apart its copies arrive.
+
+    Spark shuffles a stream before it drops anything, so every task first drops the copies within its own blocks.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, numeric_columns, stack_columns, text_columns
+from tablewright.functions.columns import col, numeric_columns, quoted, sql_text, stack_columns, text_columns
 from tablewright.functions.numbers import count_true, pairwise_sum
 from tablewright.functions.text import lookup
 from tablewright.operators.joins import join_groups
@@ -67,12 +67,13 @@ class Term:
             return CONSTANT
         return self.column if self.level is None else f"{self.column}_{self.level}"
 
-    def value(self) -> Column:
-        """The term as a double. A null or unseen level gives 0 in every indicator."""
+    @property
+    def sql(self) -> str:
+        """The term as a SQL double. A null or unseen level gives 0 in every indicator."""
         if self.column is None:
-            return F.lit(1.0)
-        source = col(self.column)
-        return (source if self.level is None else source.cast("string").eqNullSafe(self.level)).cast("double")
+            return "1D"
+        source = quoted(self.column)
+        return f"double({source})" if self.level is None else f"double(string({source}) <=> {sql_text(self.level)})"
 
 
 @dataclass(frozen=True)
@@ -118,15 +119,15 @@ class Design:
 
     def columns(self) -> dict[str, Column]:
         """Each term's value by its name."""
-        return {term.name: term.value() for term in self.terms}
+        return {term.name: F.expr(term.sql) for term in self.terms}
 
     def array(self) -> Column:
         """All terms in one array."""
-        return F.array(*self.columns().values()).cast("array<double>")
+        return F.expr(f"array({', '.join(term.sql for term in self.terms)})").cast("array<double>")
 
     def weighted_sum(self, weights: Mapping[str, float]) -> Column:
         """The sum of the named terms times their weights."""
-        return pairwise_sum([term.value() * weights[term.name] for term in self.terms if term.name in weights])
+        return pairwise_sum([F.expr(term.sql) * weights[term.name] for term in self.terms if term.name in weights])
 
     def name_table(self, spark: SparkSession) -> DataFrame:
         """The name at each position of :meth:`array`, from 0."""

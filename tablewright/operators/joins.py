@@ -54,7 +54,7 @@ def with_group_values(rows: DataFrame | Measured, by: Sequence[str], aggregates:
     A window would gather each group in one task, so it is used only for rows measured to fit one anyway.
     """
     if isinstance(rows, Measured):
-        if rows.fits_one_task:
+        if by and rows.fits_one_task:
             group = Window.partitionBy(*cols(by))
             return rows.rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
         rows = rows.rows

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols
-from tablewright.functions.distributions import normal_cdf, normal_quantile, normal_sf
+from tablewright.functions.distributions import normal_cdf, normal_quantile, normal_sf, z_critical
 from tablewright.functions.numbers import clip, ratio, varies
 from tablewright.operators import quantiles
 from tablewright.operators.joins import join_groups
+from tablewright.operators.order_statistics import column_statistics
 from tablewright.operators.ordering import explode_range
 from tablewright.operators.quantiles import Distribution
 from tablewright.operators.significance import with_decision
+from tablewright.sources.tables import literal_table
 
 # Polynomial coefficients of Royston's algorithm AS R94 (Applied Statistics 44, 1995), lowest power first.
 _LAST_WEIGHT = (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
@@ -63,22 +66,19 @@ def normality_summary(distribution: Distribution) -> DataFrame:
     return _with_jarque_bera(shapes)
 
 
-def probability_plot(distribution: Distribution, points: int = 200) -> DataFrame:
+def probability_plot(rows: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Exact order statistics at evenly spaced ranks, against normal quantiles at Filliben's positions."""
-    n, rank, steps = F.col("n_total"), F.col("value_rank"), points - 1
-
-    def first_point_from(count: str) -> Column:
-        """The first point whose 0-based rank, floor(point * (n - 1) / steps), is at least ``count``."""
-        exact = F.expr(f"(({count}) * {steps} + n_total - 2) div nullif(n_total - 1, 0)")
-        return F.least(F.coalesce(exact, F.expr(count) * points), F.lit(points)).cast("int")
-
-    first, stop = first_point_from("n_running - n"), first_point_from("n_running")
-    chosen = distribution.table.withColumn("point", F.explode(F.when(first < stop, F.sequence(first, stop - 1))))
-    ranked = chosen.withColumn("value_rank", F.expr(f"1 + point * (n_total - 1) div {steps}"))
-    top = F.pow(0.5, ratio(F.lit(1), n))
-    position = F.when(rank == n, top).when(rank == 1, 1 - top).otherwise((rank - 0.3175) / (n + 0.365))
-    sample, theoretical = F.col("value").alias("sample_value"), normal_quantile(position).alias("theoretical")
-    return ranked.select(*cols(distribution.by), "point", rank, sample, theoretical)
+    shares = [Fraction(point, points - 1) for point in range(points)]
+    n, _, _, at_rank = column_statistics(rows, [column], shares)[column]
+
+    def position(rank: int) -> float:
+        top = 0.5 ** (1 / n)
+        return {1: 1 - top, n: top}.get(rank, (rank - 0.3175) / (n + 0.365))
+
+    ranks = [1 + math.floor(share * (n - 1)) for share in shares if n]
+    entries = [(point, rank, at_rank[rank - 1], z_critical(position(rank))) for point, rank in enumerate(ranks)]
+    schema = "point int, value_rank bigint, sample_value double, theoretical double"
+    return literal_table(rows.sparkSession, entries, schema)
 
 
 def _polynomial(coefficients: Sequence[float], x: Column) -> Column:

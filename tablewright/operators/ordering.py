@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, col, cols
+from tablewright.functions.columns import ColumnOrName, col, cols, quoted
 from tablewright.operators.joins import join_on
 from tablewright.runtime import Measured, materialize, measured
 from tablewright.sources.tables import literal_table
@@ -22,22 +22,15 @@ _SLICE = "_slice"
 RANGE_CHUNK = 65_536
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Rows with their slice and a serial number that is consecutive within it.
-
-    The slice bounds come from a sample, so the result is stored: every later read sees the same slices.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks))
-
-
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:
     """Add gapless positions from 0 as column ``name``; also return the row count, which comes for free.
 
     ``order`` should end in a unique key, both for a repeatable result and to spread ties over slices.
     """
-    sliced = _sorted_slices(rows, cols(order))
+    ranged = rows.repartitionByRange(*cols(order)).sortWithinPartitions(*cols(order))
+    marks = {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # The slice bounds come from a sample, so the rows are stored: every later read sees the same slices.
+    sliced = materialize(ranged.withColumns(marks))
     # One row per shuffle partition, whatever the size of the table.
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min("_serial"), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in slices), initial=0))
@@ -52,21 +45,28 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<weight>_running``, the sum up to and including the row, and ``<weight>_total``, the group's sum.
 
-    ``order`` should be unique within a group, and the weights must not be null. Rows that are measured to fit
-    one task make a single slice.
+    ``order`` should be unique within a group, and the weights must not be null. Groups that are measured to
+    fit one task between them need no slices.
     """
     table = measured(rows)
-    if table.fits_one_task:
+    if by and table.fits_one_task:
         return table.rows.withColumns(_sums(weights, Window.partitionBy(*cols(by)).orderBy(*cols(order))))
 
-    sliced = _sorted_slices(table.rows, [*cols(by), *cols(order)])
-    sums = _sums(weights, Window.partitionBy(_SLICE, *cols(by)).orderBy("_serial"))
-    summed = join_on(sliced.withColumns(sums), F.broadcast(_carries(sliced, weights, by)), [_SLICE, *by], "left")
-    for index, weight in enumerate(weights):
+    slices = table.task_count
+    ranged = table.rows.repartitionByRange(slices, *cols(by), *cols(order)).withColumn(_SLICE, F.spark_partition_id())
+    sums = _sums(weights, Window.partitionBy(_SLICE, *cols(by)).orderBy(*cols(order)))
+    # Left to itself the window would hash the slices, giving some tasks several and others none.
+    sliced = materialize(ranged.repartitionById(slices, _SLICE).withColumns(sums))
+    pieces = sliced.groupBy(_SLICE, *cols(by)).agg(*[F.sum(col(weight)).alias(weight) for weight in weights])
+    carries = _group_carries(pieces, weights, by) if by else _table_carries(pieces, weights)
+
+    carried = {}
+    for weight in weights:
         running, total = f"{weight}_running", f"{weight}_total"
-        carried = col(running) + F.coalesce(F.col(f"_before{index}"), F.lit(0))
-        summed = summed.withColumns({running: carried, total: F.coalesce(f"_total{index}", col(total))})
-    return summed.select(cols([*table.rows.columns, *sums]))
+        carried[running] = col(running) + F.coalesce(col(f"_before_{weight}"), F.lit(0))
+        carried[total] = F.coalesce(col(f"_all_{weight}"), col(total))
+    joined = join_on(sliced, F.broadcast(carries), [_SLICE, *by], "left")
+    return joined.select(*cols(table.rows.columns), *[carried[name].alias(name) for name in sums])
 
 
 def _sums(weights: Sequence[str], piece: WindowSpec) -> dict[str, Column]:
@@ -76,21 +76,29 @@ def _sums(weights: Sequence[str], piece: WindowSpec) -> dict[str, Column]:
     return running | {f"{weight}_total": F.sum(col(weight)).over(whole) for weight in weights}
 
 
-def _carries(sliced: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """What earlier slices hold of each group that spans several.
+def _group_carries(pieces: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What earlier slices, and all slices, hold of each group that spans several.
 
     Only a slice's first and last group can continue in another, so there are at most two rows per slice.
     """
-    sums = [F.sum(col(weight)).alias(f"_sum{index}") for index, weight in enumerate(weights)]
     group = Window.partitionBy(*cols(by)).orderBy(_SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = [F.count("*").over(whole).alias("_slices")]
-    for index in range(len(weights)):
-        carries.append(F.sum(f"_sum{index}").over(earlier).alias(f"_before{index}"))
-        carries.append(F.sum(f"_sum{index}").over(whole).alias(f"_total{index}"))
-    pieces = sliced.groupBy(_SLICE, *cols(by)).agg(*sums)
-    return pieces.select(_SLICE, *cols(by), *carries).where(F.col("_slices") > 1)
+    before = [F.sum(col(weight)).over(earlier).alias(f"_before_{weight}") for weight in weights]
+    totals = [F.sum(col(weight)).over(whole).alias(f"_all_{weight}") for weight in weights]
+    carries = pieces.select(_SLICE, *cols(by), *before, *totals, F.count("*").over(whole).alias("_slices"))
+    return carries.where(F.col("_slices") > 1)
+
+
+def _table_carries(pieces: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """:func:`_group_carries` without groups, where there is just one row per slice to add up."""
+    slices, types = sorted(pieces.collect()), dict(pieces.dtypes)
+    columns = {f"{_SLICE} int": [piece[_SLICE] for piece in slices]}
+    for weight in weights:
+        *before, total = accumulate((piece[weight] for piece in slices), initial=0)
+        columns[f"{quoted(f'_before_{weight}')} {types[weight]}"] = before
+        columns[f"{quoted(f'_all_{weight}')} {types[weight]}"] = [total] * len(slices)
+    return literal_table(pieces.sparkSession, zip(*columns.values()), ", ".join(columns))
 
 
 def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:

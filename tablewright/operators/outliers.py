@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols, fan_out, named
-from tablewright.functions.numbers import clip, ratio_or_zero
+from tablewright.functions.numbers import Number, clip, ratio_or_zero
 from tablewright.operators import quantiles
 from tablewright.operators.joins import join_groups
+from tablewright.operators.order_statistics import Q1, Q3, column_statistics
 from tablewright.operators.quantiles import Distribution
 
 WHISKER_REACH = 1.5
@@ -22,22 +23,24 @@ FENCE_TOLERANCE = 1e-9
 class Fences(NamedTuple):
     """A column's exact quartiles and the limits 1.5 interquartile ranges beyond; None without values."""
 
-    q1: float | None
-    q3: float | None
-    lower_fence: float | None
-    upper_fence: float | None
+    q1: float | None = None
+    q3: float | None = None
+    lower_fence: float | None = None
+    upper_fence: float | None = None
 
 
-def _boxes(distribution: Distribution) -> DataFrame:
-    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-    fences = {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
-    return distribution.summarise(**quantiles.quartiles()).withColumns(fences)
+def _fence_positions(q1: Number, q3: Number) -> dict[str, Number]:
+    reach = WHISKER_REACH * (q3 - q1)
+    return {"lower_fence": q1 - reach, "upper_fence": q3 + reach}
 
 
 def quartile_fences(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
-    """The fences of each column, from one scan."""
-    boxes = _boxes(Distribution.of_columns(rows, columns)).select("column_name", *Fences._fields)
-    return {name: Fences(*limits) for name, *limits in boxes.collect()}
+    """The fences of each column."""
+    fences = {}
+    for name, found in column_statistics(rows, columns, [Q1, Q3]).items():
+        q1, q3 = found.quantile(Q1), found.quantile(Q3)
+        fences[name] = Fences(q1, q3, **_fence_positions(q1, q3)) if found.n else Fences()
+    return fences
 
 
 def outlier_report(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
@@ -68,6 +71,7 @@ def clip_to_fences(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
 
 def box_statistics(distribution: Distribution) -> DataFrame:
     """Per group: count, mean, quartiles, the outermost values inside the fences, and the outlier count."""
+    boxes = distribution.summarise(**quantiles.quartiles()).withColumns(_fence_positions(F.col("q1"), F.col("q3")))
     value = F.col("value")
     inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
     statistics = {
@@ -78,5 +82,5 @@ def box_statistics(distribution: Distribution) -> DataFrame:
         "whisker_high": F.max(F.greatest(F.when(inside, value), F.col("q3"))),
         "n_outliers": quantiles.count(~inside),
     }
-    fenced = join_groups(distribution.table, _boxes(distribution), distribution.by)
+    fenced = join_groups(distribution.table, boxes, distribution.by)
     return fenced.groupBy(cols(distribution.by)).agg(*named(statistics))

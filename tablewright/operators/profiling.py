@@ -21,8 +21,8 @@ from tablewright.functions.columns import (
 from tablewright.functions.numbers import ratio, total
 from tablewright.functions.text import NUMBER_PATTERN, matches
 from tablewright.operators.grouping import with_share
+from tablewright.operators.order_statistics import describe_numbers
 from tablewright.operators.ordering import with_running_totals
-from tablewright.operators.quantiles import Distribution
 
 # 2**14 hashes per sketch: exact up to that many values, and a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -113,9 +113,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     numbers = numeric_columns(rows)
     if not numbers:
         return column_profile(rows)
-    described = Distribution.of_columns(rows, numbers).describe().drop("n_rows", "n")
     # One row per column.
-    return column_profile(rows).join(F.broadcast(described), "column_name", "left")
+    return column_profile(rows).join(F.broadcast(describe_numbers(rows, numbers).drop("n")), "column_name", "left")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

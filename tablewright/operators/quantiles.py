@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here equal values are counted
 first, the counts are accumulated in slices of the sort order, and a quantile becomes an ordinary ``min``
-aggregate over those running counts.
+aggregate over those running counts. A few quantiles of whole columns need no sort at all; for those see
+:mod:`.order_statistics`.
 """
 
 from __future__ import annotations
@@ -120,11 +121,6 @@ def quartiles() -> dict[str, Column]:
     return {"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)}
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median, as a plain number."""
-    return dict(Distribution.of_columns(rows, columns).summarise(median=quantile(0.5)).collect())
-
-
 def approximate_percentiles(
     rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = (), rank_error: float = 1e-4
 ) -> DataFrame:

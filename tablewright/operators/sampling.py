@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols
 from tablewright.functions.draws import random_bits, random_fraction
-from tablewright.functions.numbers import positive, ratio
+from tablewright.functions.numbers import count_true, positive, ratio
 from tablewright.functions.text import lookup
 from tablewright.operators.joins import join_groups, with_group_values
-from tablewright.operators.ordering import top_per_group
+from tablewright.operators.ordering import top_per_group, with_rank
 from tablewright.runtime import measured
 
 # A rule from the size of a class to a number of its rows.
 Quota = Callable[[Column], Column]
 
-BUCKET_BITS = 16
+BUCKET_BITS = 12
 
 
 def share_of(share: Fraction) -> Quota:
@@ -38,30 +38,33 @@ def deal(
     """Shuffle each class like a deck of cards and cut it at ``cuts(class size)`` into parts 0, 1, 2, ...
 
     Instead of ranking all rows, this finds only the hash at each cut. Hashes are uniform, so counts per
-    leading bits locate a cut in one of 65,536 even buckets, and only those buckets are sorted.
+    leading bits locate a cut in one of 4,096 even buckets, and only those buckets are ranked.
     """
     drawn = rows.withColumn("_draw", random_bits(seed, key))
     draws = drawn.select(*cols(by), "_draw", F.shiftright("_draw", 64 - BUCKET_BITS).alias("_bucket"))
+    bucket, positions = [*by, "_bucket"], cuts(F.col("_size"))
 
     in_class = Window.partitionBy(*cols(by)).orderBy("_bucket")
     before = F.sum("count").over(in_class) - F.col("count")
     size = F.sum("count").over(in_class.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    buckets = draws.groupBy(*cols(by), "_bucket").count().withColumns({"_before": before, "_size": size})
-    offsets = F.array(*[cut - F.col("_before") for cut in cuts(F.col("_size"))])
-    inside = F.filter(offsets, lambda offset: (offset >= 0) & (offset < F.col("count")))
-    cut_buckets = buckets.select(*cols(by), "_bucket", inside.alias("_offsets")).where("size(_offsets) > 0")
-
-    offset = F.row_number().over(Window.partitionBy(*cols(by), "_bucket").orderBy("_draw")) - 1
+    cut_buckets = (
+        draws.groupBy(cols(bucket))
+        .count()
+        .withColumns({"_before": before, "_size": size})
+        .withColumn("_cut", F.explode(F.array(*[position + 1 - F.col("_before") for position in positions])))
+        .where(F.col("_cut").between(1, F.col("count")))
+        .groupBy(cols(bucket))
+        .agg(F.collect_list("_cut").alias("_cuts"))
+    )
     thresholds = (
-        join_groups(draws, cut_buckets, [*by, "_bucket"], "inner")
-        .withColumn("_offset", offset)
-        .select("*", F.explode("_offsets").alias("_cut"))
-        .where(F.col("_cut") == F.col("_offset"))
+        with_rank(join_groups(draws, cut_buckets, bucket, "inner"), ["_draw"], "_place", bucket)
+        .withColumn("_cut", F.explode("_cuts"))
+        .where(F.col("_cut") == F.col("_place"))
         .groupBy(cols(by))
         .agg(F.collect_list("_draw").alias("_thresholds"))
     )
-    passed = F.filter(F.coalesce("_thresholds", F.array()), lambda threshold: threshold <= F.col("_draw"))
-    return join_groups(drawn, thresholds, by).withColumn(name, F.size(passed)).drop("_draw", "_thresholds")
+    part = count_true(*[F.get("_thresholds", at) <= F.col("_draw") for at in range(len(positions))])
+    return join_groups(drawn, thresholds, by).withColumn(name, part).drop("_draw", "_thresholds")
 
 
 def _even_cuts(start: Column, stop: Column, parts: int) -> list[Column]:

@@ -16,8 +16,8 @@ from tablewright.models.stacking import fit_stack
 from tablewright.operators.correlation import correlation_matrix, target_correlations
 from tablewright.operators.encoding import Design
 from tablewright.operators.evaluation import CELLS, class_report, with_class_metrics
+from tablewright.operators.order_statistics import describe_numbers
 from tablewright.operators.profiling import column_profile
-from tablewright.operators.quantiles import Distribution
 from tablewright.operators.sampling import random_split, share_of, stratified_split
 from tablewright.plans.churn.exploration import (
     FEATURES,
@@ -47,7 +47,7 @@ def training_accounts(accounts: DataFrame, features: Sequence[str]) -> DataFrame
 
 def account_examples(accounts: DataFrame, key: str, features: Sequence[str], keep: Sequence[str] = ()) -> Examples:
     """Complete accounts as examples of churn."""
-    return Examples.of(accounts, key, Design.learn(accounts, features).array(), features, "churn", keep)
+    return Examples.of(accounts, key, Design.learn(accounts, features), "churn", keep)
 
 
 def _modelling_records(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _modelling_records(lines: DataFrame) -> DataFrame:
 
 def _report_exploration(out: JobOutput, accounts: DataFrame) -> None:
     fields = accounts.select(list(LAYOUT.types))
-    out.report("number_summary", lambda: Distribution.of_columns(fields, numeric_columns(fields)).describe())
+    out.report("number_summary", lambda: describe_numbers(fields, numeric_columns(fields)))
     out.report("text_summary", lambda: column_profile(fields.select(text_columns(fields))))
     out.report("charts", lambda: churn_charts(fields))
     out.report("correlations", lambda: correlation_matrix(fields, [*MEASURES, "churn"]))

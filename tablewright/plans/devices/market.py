@@ -93,4 +93,4 @@ def group_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 200 points of the normal probability plot of used prices, at exact ranks."""
-    return probability_plot(Distribution.of(read_table(spark, data_dir, TABLE), PRICE))
+    return probability_plot(read_table(spark, data_dir, TABLE), PRICE)

@@ -77,21 +77,25 @@ def _demand_breakdowns() -> Column:
     )
 
 
-def ride_demand_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report pickups by month, day, hour, weekday, borough and holiday.
+def _hourly_totals(delivered: DataFrame) -> DataFrame:
+    """Per borough and hour: the delivered ``rows``, the distinct reports, those with a count, and their pickups.
 
-    Reports are first summed per borough and hour, so that parsing and the eight breakdowns work on a table
-    that follows the calendar rather than the number of fleets.
+    Parsing and breakdowns then work on a table that follows the calendar rather than the number of fleets.
     """
     hour_keys = ["pickup_dt", "borough", "hday"]
-    reports = read_table(spark, data_dir, TABLE).groupBy("report_id", "pickups", *hour_keys).count()
+    reports = delivered.groupBy("report_id", "pickups", *hour_keys).count()
     hours = reports.groupBy(hour_keys).agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("distinct_reports"),
         F.count("pickups").alias("reports"),
         F.sum("pickups").alias("pickups"),
     )
-    hours = materialize(with_pickup_time(hours).fillna(UNKNOWN_BOROUGH))
+    return materialize(with_pickup_time(hours).fillna(UNKNOWN_BOROUGH))
+
+
+def ride_demand_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report pickups by month, day, hour, weekday, borough and holiday."""
+    hours = _hourly_totals(read_table(spark, data_dir, TABLE))
     levels = hours.where(IS_USABLE).select("reports", "pickups", _demand_breakdowns()).where("level is not null")
     demand = levels.groupBy("breakdown", "borough", "level", "calendar_order").agg(
         F.sum("reports").alias("reports"),
@@ -110,8 +114,7 @@ def ride_demand_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def pickups_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot pickups into a row per borough and hour and a column per weekday; a day without reports is null."""
-    reports = read_table(spark, data_dir, TABLE).select("report_id", "pickup_dt", "borough", "pickups").distinct()
-    usable = with_pickup_time(reports).where(IS_USABLE).fillna(UNKNOWN_BOROUGH)
+    usable = _hourly_totals(read_table(spark, data_dir, TABLE)).where(IS_USABLE)
     dated = usable.withColumns({"start_hour": F.hour("pickup_time"), "weekday": weekday_number("pickup_time")})
     days = [
         F.sum(F.when(F.col("weekday") == number, F.col("pickups"))).alias(name.lower())

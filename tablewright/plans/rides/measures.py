@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import complete_rows, stack_columns
 from tablewright.operators.charts import pair_grid
 from tablewright.operators.correlation import line_fits
+from tablewright.operators.order_statistics import describe_numbers
 from tablewright.operators.outliers import box_statistics, outlier_report, quartile_fences
 from tablewright.operators.profiling import approximate_distinct_counts
 from tablewright.operators.quantiles import Distribution
@@ -21,7 +22,7 @@ NOTABLE_OUTLIER_SHARE = 0.11
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of every measure."""
-    return Distribution.of_columns(read_table(spark, data_dir, TABLE), MEASURES).describe().drop("n_rows")
+    return describe_numbers(read_table(spark, data_dir, TABLE), MEASURES)
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:

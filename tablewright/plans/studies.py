@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, fan_out
 from tablewright.models.ensembles import EQUAL_WEIGHTS
-from tablewright.models.examples import ClassWeights, Examples, Model, importance_table, score_table, task_count
-from tablewright.models.linear import LeastSquares, LinearFit, goldfeld_quandt, with_residuals
+from tablewright.models.examples import ClassWeights, Examples, Model, importance_table, score_table
+from tablewright.models.linear import LinearFit, goldfeld_quandt, with_residuals
 from tablewright.models.logistic import LogisticData, LogitFit, elimination_table, sigmoid
 from tablewright.models.trees import UNPRUNED_DEPTH, CountedTree, TreeSettings
 from tablewright.models.tuning import FoldTrees, best_step, best_trial, trial_table
@@ -49,7 +49,7 @@ def split_examples(
     """Examples from complete rows with a ``split``. By default every other column is a feature, as seen in train."""
     if design is None:
         design = Design.of_all_columns(rows.where(IS_TRAIN), exclude=[key, label, "split"])
-    return Examples.of(rows, key, design.array(), design.names, label, ["split"], regression)
+    return Examples.of(rows, key, design, label, ["split"], regression)
 
 
 def report_linear_study(
@@ -67,9 +67,8 @@ def report_linear_study(
     columns = [key, "split", "actual", "fitted", "residual"]
     residuals = out.store("residuals", with_residuals(rows, design, final, target).select(columns)).where(IS_TRAIN)
     out.report("residual_jarque_bera", jarque_bera(residuals, "residual"))
-    distribution = Distribution.of(residuals, "residual")
-    out.report("residual_shapiro_wilk", partial(shapiro_wilk, distribution))
-    out.report("residual_probability_plot", partial(probability_plot, distribution))
+    out.report("residual_shapiro_wilk", lambda: shapiro_wilk(Distribution.of(residuals, "residual")))
+    out.report("residual_probability_plot", lambda: probability_plot(residuals, "residual"))
     return out.store("coefficients", final.coefficient_table(out.spark)).select("term", "coefficient", "std_error")
 
 
@@ -88,9 +87,8 @@ def run_logit_study(out: JobOutput, rows: DataFrame, key: str, left_out: Sequenc
     train = rows.where(IS_TRAIN)
     out.report("class_shares", lambda: level_shares(rows, "label", ["split"]))
     design = Design.of_all_columns(train, [key, "label", "split"], constant=True).without(*left_out)
-    out.report("variance_inflation", lambda: LeastSquares.scan(train, design, "label").inflation_table(out.spark))
-
-    with LogisticData.hold(train.repartition(task_count(train.count()), key), design.columns(), "label") as data:
+    with LogisticData.hold(train, design.columns(), "label") as data:
+        out.report("variance_inflation", partial(data.least_squares.inflation_table, out.spark))
         path = data.eliminate()
     out.report("fits", elimination_table(out.spark, path))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -23,6 +24,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 # Up to this size, sorting a table in one task is quicker than any shuffle.
 ONE_TASK_BYTES = 4 * 2**20
+# The least and the most that a task is given when a table is spread.
+SMALL_TASK_BYTES = 64 * 2**10
+FULL_TASK_BYTES = 256 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -83,6 +87,12 @@ class Measured(NamedTuple):
         """Whether the table is within ``ONE_TASK_BYTES``."""
         return self.size <= ONE_TASK_BYTES
 
+    @property
+    def task_count(self) -> int:
+        """A task per core, as far as that keeps each between ``SMALL_TASK_BYTES`` and ``FULL_TASK_BYTES``."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, math.ceil(self.size / SMALL_TASK_BYTES)), math.ceil(self.size / FULL_TASK_BYTES), 1)
+
     def standing_for(self, derived: DataFrame) -> Measured:
         """Pass the measurement on to rows derived from these, no more in number and about as wide."""
         return self._replace(rows=derived)

@@ -6,15 +6,15 @@ Line 1 of each file is its header, and no record spans lines.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import col, named, nan_to_null
-from tablewright.functions.numbers import count_true
+from tablewright.functions.columns import named, nan_to_null, quoted
 from tablewright.functions.text import (
     BIGINT_PATTERN,
     FRACTION_PATTERN,
@@ -22,9 +22,9 @@ from tablewright.functions.text import (
     MISSING_MARKERS,
     NUMBER_PATTERN,
     csv_fields,
+    is_csv_record,
     markers_to_null,
     matches,
-    parse_number,
 )
 from tablewright.operators.joins import join_groups
 from tablewright.runtime import materialize, measured
@@ -32,6 +32,8 @@ from tablewright.sources.files import exists, qualified
 from tablewright.sources.tables import read_raw_table, table_path
 
 LINES_TABLE = "csv_lines"
+# A quote inside a quoted field is doubled.
+CSV_OPTIONS = {"escape": '"'}
 NUMBER_PATTERNS = {"int": INT_PATTERN, "bigint": BIGINT_PATTERN, "double": NUMBER_PATTERN}
 
 
@@ -48,6 +50,19 @@ class Layout:
         """The SQL type of each field, in order."""
         return {entry.name: entry.dataType.simpleString() for entry in T.StructType.fromDDL(self.schema)}
 
+    @property
+    def patterns(self) -> list[str | None]:
+        """What each field may hold: a number of its type or a missing marker, or anything (None) if it is text."""
+        markers = [re.escape(marker) for marker in self.missing_markers]
+        return [
+            None if data_type == "string" else "|".join([self.number_patterns[data_type], *markers])
+            for data_type in self.types.values()
+        ]
+
+
+def _as_text(names: Iterable[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, missing_markers: Sequence[str] = ()
@@ -57,13 +72,13 @@ def read_csv(
     Without ``schema`` the types are inferred in an extra pass. With one, fields go by position, and
     ``missing_markers`` as well as values that do not fit their type become null.
     """
-    reader = spark.read.options(header=True, escape='"')
+    reader = spark.read.options(header=True, **CSV_OPTIONS)
     if schema is None:
         if missing_markers:
             raise ValueError("missing_markers need a declared schema, as they would be inferred as text")
         return nan_to_null(reader.csv(path, inferSchema=True))
     declared = T.StructType.fromDDL(schema)
-    text = reader.csv(path, T.StructType([T.StructField(name, T.StringType()) for name in declared.names]))
+    text = reader.csv(path, _as_text(declared.names))
     typed = {f.name: markers_to_null(f.name, missing_markers).try_cast(f.dataType) for f in declared}
     return nan_to_null(text.select(named(typed)))
 
@@ -105,9 +120,9 @@ def read_file_lines(spark: SparkSession, data_dir: str, feed: str | None = None)
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # A generator is a barrier to the optimizer, which would otherwise split the line again per field.
-    return lines.select("*", F.explode(F.array(csv_fields("line_text"))).alias("_fields"))
+def _computed_once(value: Column) -> Column:
+    """The value behind a generator, which keeps the optimizer from repeating it in every filter on its parts."""
+    return F.explode(F.array(value))
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -118,21 +133,19 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     position, so the spelling of the headers does not matter.
     """
     types = layout.types
-    values, unreadable = {}, []
-    for position, (name, data_type) in enumerate(types.items()):
-        values[name] = text = markers_to_null(F.get("_fields", position), layout.missing_markers)
-        if data_type != "string":
-            values[name] = parse_number(text, layout.number_patterns[data_type], data_type)
-            unreadable.append(text.isNotNull() & col(name).isNull())
     status = (
-        F.when(~F.size("_fields").eqNullSafe(len(types)), "bad_shape")
-        .when(count_true(*unreadable) > 0, "bad_value")
-        .otherwise("ok")
+        F.when(is_csv_record("line_text", layout.patterns), "ok")
+        .when(is_csv_record("line_text", [None] * len(types)), "bad_value")
+        .otherwise("bad_shape")
     )
-    records = _with_fields(lines.where(F.col("line_no") > 1))
-    typed = records.select("*", F.inline(F.array(F.struct(*named(values))))).withColumn("status", status)
-    accepted = F.col("status") == "ok"
-    return typed.select(*lines.columns, "status", *[F.when(accepted, col(name)).alias(name) for name in types])
+    checked = lines.where(F.col("line_no") > 1).withColumn("status", _computed_once(status))
+    texts = F.from_csv(F.when(F.col("status") == "ok", F.col("line_text")), _as_text(types), CSV_OPTIONS)
+    records = checked.withColumn("_texts", _computed_once(texts))
+    values = {
+        name: markers_to_null(F.col("_texts")[name], layout.missing_markers).try_cast(data_type)
+        for name, data_type in types.items()
+    }
+    return records.select(*lines.columns, "status", *named(values))
 
 
 def infer_layouts(lines: DataFrame) -> DataFrame:
@@ -147,8 +160,8 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     records = join_groups(lines.where(F.col("line_no") > 1), headers, ["feed", "line_text"], "left_anti")
 
     def by_position(rows: DataFrame) -> DataFrame:
-        entries = F.posexplode("_fields").alias("index", "text")
-        return _with_fields(rows).select("feed", F.size("_fields").alias("width"), entries)
+        split = rows.select("feed", _computed_once(csv_fields("line_text")).alias("fields"))
+        return split.select("feed", F.size("fields").alias("width"), F.posexplode("fields").alias("index", "text"))
 
     kind = (
         F.when(F.col("text").isin(*MISSING_MARKERS), "n_null")

@@ -60,13 +60,16 @@ class VersionedFolder:
         found = filter(None, map(_VERSION_NAME.fullmatch, entry_names(self._spark, self._root)))
         return sorted(Version(int(name[1]), name[2], f"{self._root}/{name[0]}") for name in found)
 
+    def _is_published(self, version: Version) -> bool:
+        return exists(self._spark, f"{version.path}/{_MARKER}")
+
     def published(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return [version for version in self._attempts() if exists(self._spark, f"{version.path}/{_MARKER}")]
+        return list(filter(self._is_published, self._attempts()))
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return max(self.published(), default=None)
+        return next(filter(self._is_published, reversed(self._attempts())), None)
 
     def begin(self, label: str) -> Version:
         """Reserve the path of the next version."""

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.columns import cols
@@ -58,10 +59,19 @@ class JobOutput:
 
         self._reports.append(submit(self.spark, self._pool, write))
 
+    def save_model(self, name: str, model: PipelineModel) -> None:
+        """Keep a fitted pipeline beside the tables."""
+        model.save(f"{self._version.path}/{name}")
 
-def read_output(spark: SparkSession, out_dir: str, job: str, table: str) -> DataFrame:
-    """A table written by the latest finished run of ``job``."""
+
+def output_path(spark: SparkSession, out_dir: str, job: str, name: str) -> str:
+    """Where the latest finished run of ``job`` put a table or a model."""
     version = VersionedFolder(spark, f"{out_dir}/{job}").latest()
     if version is None:
         raise FileNotFoundError(f"{job} has no finished run under {out_dir}")
-    return spark.read.parquet(f"{version.path}/{table}")
+    return f"{version.path}/{name}"
+
+
+def read_output(spark: SparkSession, out_dir: str, job: str, table: str) -> DataFrame:
+    """A table written by the latest finished run of ``job``."""
+    return spark.read.parquet(output_path(spark, out_dir, job, table))

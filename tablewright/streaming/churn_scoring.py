@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_known
 from tablewright.models.ensembles import GradientBoosting
+from tablewright.models.examples import as_pipeline
 from tablewright.operators.evaluation import above
 from tablewright.plans.churn.classifiers import account_examples, training_accounts
 from tablewright.plans.churn.exploration import FEATURES, KEY, LAYOUT, TABLE
@@ -27,9 +27,8 @@ def saved_model(accounts: DataFrame, model_dir: str) -> PipelineModel:
     if version is None:
         examples = account_examples(training_accounts(accounts, FEATURES), KEY, FEATURES)
         boosted = GradientBoosting(rounds=50, depth=5).fit(examples)
-        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
         version = models.begin("model")
-        PipelineModel([assembler, boosted.model]).save(version.path)
+        as_pipeline(examples.design, boosted).save(version.path)
         models.publish(version)
     return PipelineModel.load(version.path)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.duplicates import drop_streamed_copies
 from tablewright.plans.rides.demand import IS_USABLE, TABLE, UNKNOWN_BOROUGH, with_pickup_time
 from tablewright.streaming.keyed_table import KeyedTable
 from tablewright.streaming.landing import Landing, backfill_landing, run_until_caught_up, state_folder
@@ -26,8 +27,7 @@ def update_hourly_demand(spark: SparkSession, landing: Landing, state_dir: str)
     demand = KeyedTable(spark, f"{state_dir}/demand", DEMAND_SCHEMA, HOUR)
     reports = with_pickup_time(landing.stream(spark, REPORT_SCHEMA))
     hours = (
-        reports.where(IS_USABLE)
-        .dropDuplicates(["report_id"])
+        drop_streamed_copies(reports.where(IS_USABLE).drop("pickup_dt"), "report_id")
         .fillna(UNKNOWN_BOROUGH)
         .withColumns({"pickup_date": F.to_date("pickup_time"), "start_hour": F.hour("pickup_time")})
         .groupBy(HOUR)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tablewright.sources.tables import literal_table
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,8 +25,25 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def load(data_dir: str, table: str) -> pd.DataFrame:
-    """A table as a pandas frame."""
-    return pd.read_parquet(f"{data_dir}/{table}.parquet")
+    """A table as a pandas frame, indexed and sorted by its first column."""
+    frame = pd.read_parquet(f"{data_dir}/{table}.parquet")
+    return frame.set_index(frame.columns[0]).sort_index()
+
+
+def to_spark(spark: SparkSession, frame: pd.DataFrame, partitions: int = 3) -> DataFrame:
+    """A pandas frame spread over a few partitions, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False)).repartition(partitions)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_type: str) -> list:
+    """The expression's result for each of ``values``, which it sees as column ``x``."""
+    rows = literal_table(spark, zip(values), f"x {data_type}")
+    return [row[0] for row in rows.select(expression).collect()]
+
+
+def records(rows: DataFrame) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, rows.collect()))
 
 
 def by_key(rows: DataFrame, *keys: str) -> pd.DataFrame:
