@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 from collections.abc import Sequence
 
@@ -13,12 +14,21 @@ from tablewright.runtime import build_session
 from tablewright.sources.outputs import JobOutput
 
 
-def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str) -> DataFrame:
+def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str, **settings: object) -> DataFrame:
     """Run a job so that its output lies under ``<out_dir>/<job>``; a job with a single table stores ``result``."""
     if "out_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, out_dir=out_dir)
+        return job(spark, data_dir, out_dir=out_dir, **settings)
     with JobOutput(spark, job.__name__, out_dir) as out:
-        return out.store("result", job(spark, data_dir))
+        return out.store("result", job(spark, data_dir, **settings))
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is a Python literal or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("jobs", nargs="+", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables or CSV feeds")
     run.add_argument("--out", required=True, help="folder for the output tables")
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
     run.add_argument("--master", help="Spark master; by default that of the environment")
     run.add_argument("--show", type=int, default=20, help="number of result rows to print")
     options = parser.parse_args(arguments)
@@ -39,9 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
+    settings = dict(options.set)
+    for name in options.jobs:
+        if unknown := settings.keys() - inspect.signature(jobs[name]).parameters:
+            parser.error(f"{name} has no option {', '.join(sorted(unknown))}")
     spark = build_session(options.master)
     for name in options.jobs:
-        run_job(spark, jobs[name], options.data, options.out).show(options.show)
+        run_job(spark, jobs[name], options.data, options.out, **settings).show(options.show)
 
 
 if __name__ == "__main__":

@@ -32,6 +32,7 @@ from tablewright.sources.files import exists, qualified
 from tablewright.sources.tables import read_raw_table, table_path
 
 LINES_TABLE = "csv_lines"
+CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 # A quote inside a quoted field is doubled.
 CSV_OPTIONS = {"escape": '"'}
 NUMBER_PATTERNS = {"int": INT_PATTERN, "bigint": BIGINT_PATTERN, "double": NUMBER_PATTERN}
@@ -92,12 +93,12 @@ def read_feed_lines(spark: SparkSession, data_dir: str, feed: str | None = None)
 
 
 def read_file_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
-    """The files ``<data_dir>/<feed>/**/*.csv`` as a table of lines, with names relative to ``data_dir``.
+    """The CSV files anywhere below ``<data_dir>/<feed>`` as a table of lines, named relative to ``data_dir``.
 
     Large files stay split over many tasks: lines are counted per block and shifted by the blocks before, so
     the text is never shuffled. ``line_id`` is a hash of the file name and the line number.
     """
-    text = spark.read.text(f"{data_dir}/{feed or ''}", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    text = spark.read.text(f"{data_dir}/{feed or ''}", recursiveFileLookup=True, pathGlobFilter=CSV_FILES)
     folders = qualified(spark, data_dir).split("/")
     path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
     relative = F.slice(path, 1 + sum(map(bool, folders)), F.size(path))

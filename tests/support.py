@@ -81,3 +81,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_records(actual), _sorted_records(expected)):
         assert _close(list(got.values()), list(wanted.values())), f"{got} != {wanted}"
+
+
+def assert_same_terms(actual: DataFrame, expected: pd.DataFrame) -> None:
+    """Require a model's terms, and the values that ``expected`` lists for each, to six digits."""
+    found = by_key(actual, "term")[list(expected)]
+    pd.testing.assert_frame_equal(found, expected.sort_index(), check_names=False, rtol=1e-6, atol=0)
