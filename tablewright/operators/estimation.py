@@ -15,9 +15,10 @@ from tablewright.functions.columns import ColumnOrName, col, cols, named
 from tablewright.functions.distributions import t_quantile, z_critical
 from tablewright.functions.draws import random_bits, random_index
 from tablewright.functions.numbers import clip, ratio, variance
-from tablewright.operators.joins import join_groups, join_on
+from tablewright.operators.joins import join_on
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.quantiles import value_frequencies
+from tablewright.operators.sampling import start_of_shuffle
 from tablewright.runtime import materialize
 
 
@@ -105,18 +106,21 @@ def sample_means(
 ) -> DataFrame:
     """``replicates`` samples of each size, drawn with replacement: their ``keys`` and their ``sample_mean``.
 
-    Draws pick gapless positions rather than key values, so gaps between keys favour no row.
+    The table is never sorted. Each draw picks a position in an imagined shuffle of the rows, which settles
+    which draws repeat each other; the different positions are then filled with as many random rows.
     """
     population = rows.where(col(value).isNotNull()).select(col(key).alias("_id"), col(value).alias("_value"))
-    numbered, count = number_rows(population, ["_id"], "position")
+    size = population.count()
     draws = (
         rows.sparkSession.range(1, replicates + 1)
         .select(F.explode(F.lit(list(sizes))).alias("sample_size"), F.col("id").cast("int").alias("replicate"))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), "sample_size")))
     )
-    position = random_index(max(count, 1), seed, *draws.columns).alias("position")
-    wanted = draws.groupBy(position).agg(F.collect_list(F.struct(*draws.columns)).alias("draws"))
-    drawn = join_groups(numbered, wanted, ["position"], "inner").select("_id", "_value", F.inline("draws"))
+    position = random_index(max(size, 1), seed, *draws.columns).alias("position")
+    positions = draws.groupBy(position).agg(F.collect_list(F.struct(*draws.columns)).alias("draws"))
+    wanted, different = number_rows(positions, ["position"], "slot")
+    shuffled = start_of_shuffle(population, "_id", different, size, seed, "slot")
+    drawn = shuffled.join(wanted, "slot").select("_id", "_value", F.inline("draws"))
     samples = drawn.groupBy("sample_size", "replicate").agg(
         F.sort_array(F.collect_list(F.struct("draw", "_id", "_value"))).alias("sample")
     )

@@ -39,6 +39,15 @@ def level_shares(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
     return with_share(rows.groupBy(cols([*by, column])).agg(F.count("*").alias("n")), "n", by)
 
 
+def condition_shares(rows: DataFrame, conditions: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``condition``: the ``n`` rows that meet it and their ``percent`` of the group. Null meets none."""
+    tallies = fan_out(
+        {"condition": F.lit(name), "n": F.count_if(holds), "percent": ratio(100 * F.count_if(holds), F.count("*"))}
+        for name, holds in conditions.items()
+    )
+    return rows.groupBy(cols(by)).agg(tallies)
+
+
 def levels_by_first_appearance(rows: DataFrame, column: str, order: str) -> DataFrame:
     """Each known level with its count ``n`` and its ``place`` from 1 in order of first appearance."""
     levels = rows.where(col(column).isNotNull()).groupBy(col(column))

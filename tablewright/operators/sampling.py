@@ -6,6 +6,7 @@ partitioning, and the table itself is never shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -18,13 +19,15 @@ from tablewright.functions.draws import random_bits, random_fraction
 from tablewright.functions.numbers import count_true, positive, ratio
 from tablewright.functions.text import lookup
 from tablewright.operators.joins import join_groups, with_group_values
-from tablewright.operators.ordering import top_per_group, with_rank
+from tablewright.operators.ordering import number_rows, top_per_group, with_rank
 from tablewright.runtime import measured
 
 # A rule from the size of a class to a number of its rows.
 Quota = Callable[[Column], Column]
 
 BUCKET_BITS = 12
+# By how many standard deviations a sample drawn by chance aims above the size it needs.
+SAMPLE_SLACK = 5
 
 
 def share_of(share: Fraction) -> Quota:
@@ -116,6 +119,19 @@ def sample_per_class(rows: DataFrame, key: str, label: str, count: int, seed: st
     return top_per_group(drawn, [label], ["_draw", key], count, "_place").drop("_draw", "_place")
 
 
+def start_of_shuffle(rows: DataFrame, key: str, count: int, size: int, seed: str, name: str) -> DataFrame:
+    """The first ``count`` of ``size`` rows in random order, numbered from 0 as column ``name``.
+
+    Only rows with a low draw are sorted. Should too few have one, the bar is raised until there are enough.
+    """
+    drawn, expected = rows.withColumn("_draw", random_fraction(seed, key)), count + SAMPLE_SLACK * math.sqrt(count)
+    while True:
+        numbered, found = number_rows(drawn.where(F.col("_draw") * size < expected), ["_draw", key], name)
+        if found >= count or expected >= size:
+            return numbered.where(col(name) < count).drop("_draw")
+        expected *= 2
+
+
 def sample_fractions(
     rows: DataFrame, key: str, label: str, fractions: Mapping[object, float], seed: str = "fractions"
 ) -> DataFrame:

@@ -189,15 +189,19 @@ def variance_test(
     return with_decision(results, _tail(chi2_cdf(statistic, dof), chi2_sf(statistic, dof), alternative))
 
 
-def independence_test(rows: DataFrame, a: ColumnOrName, b: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+def independence_test(
+    rows: DataFrame, a: ColumnOrName, b: ColumnOrName, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Pearson's chi-square test of two categories, with Yates' correction for a 2 by 2 table.
 
     Adds ``min_expected``, the smallest expected count. Empty cells are never listed: they enter through the
-    identity ``sum((O - E)^2 / E) = n * (sum(O^2 / (row * column)) - 1)``.
+    identity ``sum((O - E)^2 / E) = n * (sum(O^2 / (row * column)) - 1)``. If ``rows`` are already aggregated,
+    ``weight`` names the column that says how many rows each stands for.
     """
     both = col(a).isNotNull() & col(b).isNotNull()
-    pairs = rows.select(*cols(by), F.when(both, col(a)).alias("_a"), F.when(both, col(b)).alias("_b"))
-    cells = measured(pairs.groupBy(*cols(by), "_a", "_b").agg(positive(F.count("_a")).alias("observed")))
+    entries = {"_a": col(a), "_b": col(b), "_rows": F.lit(1) if weight is None else col(weight)}
+    pairs = rows.select(*cols(by), *[F.when(both, entry).alias(name) for name, entry in entries.items()])
+    cells = measured(pairs.groupBy(*cols(by), "_a", "_b").agg(F.sum("_rows").alias("observed")))
     observed, row_total, column_total = F.col("observed"), F.col("row_total"), F.col("column_total")
     for margin, side in (("row_total", "_a"), ("column_total", "_b")):
         cells = cells.standing_for(with_group_values(cells, [*by, side], {margin: F.sum(observed.cast("double"))}))

@@ -14,6 +14,9 @@ AUDITED_TABLES = ("housing_sales", "hotel_bookings", "visa_cases", "used_devices
 
 
 def table_sanity_audit(spark: SparkSession, data_dir: str, names: Sequence[str] = AUDITED_TABLES) -> DataFrame:
-    """Give the shape, missing values and repeated entries of several tables, whose first column is their id."""
+    """Give the shape, missing values and repeated entries of several tables, whose first column is their id.
+
+    One row per table. A repeated entry equals another row in everything but the id, null equalling null.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in names}
     return union_labelled({name: sanity_audit(rows, rows.columns[0]) for name, rows in tables.items()}, "table_name")

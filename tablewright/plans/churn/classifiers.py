@@ -74,7 +74,12 @@ def _report_exploration(out: JobOutput, accounts: DataFrame) -> None:
 
 
 def churn_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole analysis from the CSV files: explore, sample, fit three classifiers and compare them."""
+    """Run the whole analysis from the CSV files: explore, sample, fit three classifiers and compare them.
+
+    One row of confusion counts and metrics per model, on validation and on the test files. Also writes the
+    parsed ``records`` with their ``intake``, summaries of numbers and text, ``charts``, ``correlations``,
+    ``churn_correlations``, the sample ``sizes``, ``predictions`` and ``forest_importances``.
+    """
     learners = {
         "tree": DecisionTree(depth=5),
         "forest": Forest(trees=100, depth=5),
@@ -101,7 +106,11 @@ def churn_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def churn_class_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare three classifiers on stratified validation and test accounts, with a full report per class."""
+    """Compare three classifiers on stratified validation and test accounts, with a full report per class.
+
+    Few customers leave, so accuracy alone would flatter any model. Each model and split gets a row for both
+    classes and for their plain and weighted averages. Also writes ``predictions`` and ``accuracy``.
+    """
     learners = {"tree": DecisionTree(depth=7), "forest": Forest(trees=100), "boosted": GradientBoosting(rounds=100)}
     fifth = share_of(Fraction(1, 5))
     held_out = {"test": fifth, "validation": lambda size: fifth(size - fifth(size))}
@@ -115,14 +124,21 @@ def churn_class_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the usage measures by their importance for churn in a random forest."""
+    """Rank the usage measures by their importance for churn in a random forest.
+
+    One row per measure, with its share of the impurity that 100 trees of depth five remove.
+    """
     examples = account_examples(training_accounts(read_table(spark, data_dir, TABLE), MEASURES), KEY, MEASURES)
     ranking = importance_table(examples, Forest(trees=100, depth=5).fit(examples).importances())
     return ranking.select("feature", F.lit(examples.rows.count()).cast("long").alias("n"), "importance", "place")
 
 
 def stacked_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the test accounts by a logistic model over the out-of-fold scores of three tree models."""
+    """Score the test accounts by a logistic model over the out-of-fold scores of three tree models.
+
+    One row per test account with complete features, labelled or not, with the three base scores and the
+    combined one. Writes ``scores`` and the ``combiner`` coefficients.
+    """
     learners = {
         "p_tree": DecisionTree(depth=5),
         "p_forest": Forest(trees=30, depth=5),

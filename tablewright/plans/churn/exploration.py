@@ -63,7 +63,11 @@ def churn_charts(accounts: DataFrame) -> DataFrame:
 
 
 def churn_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the train and test files into a typed table, whatever their headers, and quarantine unreadable lines."""
+    """Load the train and test files into a typed table, whatever their headers, and quarantine unreadable lines.
+
+    One row per line after the headers, with its ``status`` and, if that is ``ok``, its fields. Writes the typed
+    ``accounts`` by origin, the rejected lines as ``quarantine`` and the counts of both as ``intake``.
+    """
     fields = list(LAYOUT.types)
     parsed = parse_churn_lines(read_feed_lines(spark, data_dir, FEED))
     with cached(parsed) as records, JobOutput(spark, "churn_csv_ingest", out_dir) as out:
@@ -78,7 +82,11 @@ def churn_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def churn_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give the exploration charts of the training accounts: day minutes, plans and area codes by churn."""
+    """Give the exploration charts of the training accounts: day minutes, plans and area codes by churn.
+
+    One row per bar; each outcome's histogram spans its own range. Writes ``charts`` with a folder for each, a
+    ``summary`` of the numbers and the mean ``day_minutes`` by churn.
+    """
     accounts = read_table(spark, data_dir, TABLE).where("origin = 'train' and churn is not null")
     with JobOutput(spark, "churn_eda_report", out_dir) as out:
         out.report("summary", numeric_summary(accounts, numeric_columns(accounts, exclude=[KEY])))
@@ -87,12 +95,18 @@ def churn_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every pair of usage measures and churn, marking the lower triangle and the largest entry."""
+    """Correlate every pair of usage measures and churn, marking the lower triangle and the largest entry.
+
+    One row per ordered pair, over the training accounts in which both columns are known.
+    """
     accounts = read_table(spark, data_dir, TABLE).where("origin = 'train'")
     return correlation.correlation_matrix(accounts, [*MEASURES, "churn"])
 
 
 def class_fraction_sample(spark: SparkSession, data_dir: str, stayed: float = 0.2, left: float = 0.8) -> DataFrame:
-    """Sample the training accounts repeatably, taking a larger share of the few who left than of those who stayed."""
+    """Sample the training accounts repeatably, taking a larger share of the few who left than of those who stayed.
+
+    ``stayed`` and ``left`` are each account's chance of being taken, so the sizes are right on average.
+    """
     accounts = read_table(spark, data_dir, TABLE).where("origin = 'train'")
     return sample_fractions(accounts, KEY, "churn", {0: stayed, 1: left}).select(KEY, *FEATURES, "churn")

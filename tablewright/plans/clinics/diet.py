@@ -22,7 +22,11 @@ def _weighed_twice(patients: DataFrame) -> DataFrame:
 
 
 def diet_anova_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare the weight change between diets, after checking the normality and equal spread this assumes."""
+    """Compare the weight change between diets, after checking the normality and equal spread this assumes.
+
+    One row for each of the three tests: Jarque-Bera, Levene and the one-way F-test. Writes ``tests`` and
+    ``change_by_diet``.
+    """
     trial = complete_rows(_weighed_twice(read_table(spark, data_dir, TABLE)), ["diet"])
     with JobOutput(spark, "diet_anova_study", out_dir) as out:
         out.report("change_by_diet", lambda: Distribution.of(trial, "change", ["diet"]).describe().drop("n_rows"))
@@ -38,11 +42,17 @@ def diet_anova_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def paired_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test in every clinic whether patients weigh less after the diet."""
+    """Test in every clinic whether patients weigh less after the diet.
+
+    One row per clinic with a patient who was weighed twice. The test is one-sided, and null if the changes do not vary.
+    """
     tests = paired_t_test(_weighed_twice(read_table(spark, data_dir, TABLE)), AFTER, BEFORE, "less", by=[CLINIC])
     return tests.selectExpr(CLINIC, "n", "estimate as mean_difference", "statistic as t", "p_value", "reject")
 
 
 def shapiro_wilk_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check in every clinic whether the weight changes look normal, as tests on small samples assume."""
+    """Check in every clinic whether the weight changes look normal, as tests on small samples assume.
+
+    One row per clinic. ``w`` needs three patients and uses all of them; its p-value holds only up to 5,000.
+    """
     return shapiro_wilk(Distribution.of(_weighed_twice(read_table(spark, data_dir, TABLE)), "change", by=[CLINIC]))

@@ -38,7 +38,10 @@ def fill_specifications(devices: DataFrame) -> CascadeFill:
 
 
 def device_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare brands overall and among devices with large batteries, large screens or strong cameras."""
+    """Compare brands overall and among devices with large batteries, large screens or strong cameras.
+
+    One row per segment and brand. Devices without a brand get no row but count towards the percentages.
+    """
     segments = F.array_compact(F.array(*[F.when(F.expr(rule), name) for name, rule in SEGMENTS.items()]))
     devices = read_table(spark, data_dir, TABLE).withColumn("segment", F.explode(segments))
     described = Distribution.of_columns(devices, ["ram", "weight", PRICE], by=["segment", "brand_name"]).describe()
@@ -58,7 +61,10 @@ def device_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_median_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing specifications with the medians of ever wider groups, reporting the gaps each stage leaves."""
+    """Fill missing specifications with the medians of ever wider groups, reporting the gaps each stage leaves.
+
+    One row per device, with the number of values filled. Writes ``specifications`` and ``nulls_by_stage``.
+    """
     filled = fill_specifications(read_table(spark, data_dir, TABLE))
     with JobOutput(spark, "fill_median_cascade", out_dir) as out:
         out.report("nulls_by_stage", filled.nulls_by_stage)
@@ -71,6 +77,8 @@ def one_hot_design(
     """Build each device's model input: a constant, three numbers, and indicators for its categories.
 
     The lowest level of each category is the baseline and gets no indicator, unless ``drop_first`` is off.
+
+    Writes the ``design`` and the ``feature_names`` by position.
     """
     devices = read_table(spark, data_dir, TABLE)
     numbers = ["screen_size", "days_used", "normalized_new_price"]
@@ -81,16 +89,25 @@ def one_hot_design(
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the numeric features by their correlation with the used price, and flag the strong ones."""
+    """Rank the numeric features by their correlation with the used price, and flag the strong ones.
+
+    One row per feature, over the devices for which it and the price are known. Strong means 0.7 or more either way.
+    """
     return target_correlations(read_table(spark, data_dir, TABLE), NUMBERS, PRICE)
 
 
 def group_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight line of used price on new price for every brand and operating system."""
+    """Fit a straight line of used price on new price for every brand and operating system.
+
+    One row per group, with the range of new prices that the line covers. Without two different ones there is no line.
+    """
     by, new_price = ["brand_name", "os"], "normalized_new_price"
     return line_fits(complete_rows(read_table(spark, data_dir, TABLE), [*by, new_price, PRICE]), new_price, PRICE, by)
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 200 points of the normal probability plot of used prices, at exact ranks."""
+    """Give 200 points of the normal probability plot of used prices, at exact ranks.
+
+    The points lie on a straight line as far as the prices are normal.
+    """
     return probability_plot(read_table(spark, data_dir, TABLE), PRICE)

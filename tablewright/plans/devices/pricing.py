@@ -27,7 +27,11 @@ def _numeric_model(devices: DataFrame) -> tuple[DataFrame, Design]:
 
 
 def ols_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Regress the used price on all features and give the full coefficient table."""
+    """Regress the used price on all features and give the full coefficient table.
+
+    One row per term, fitted on all complete devices. Writes ``coefficients``, the overall ``fit`` and the
+    ``dependent_terms``, which have no values of their own.
+    """
     devices = complete_rows(read_table(spark, data_dir, TABLE))
     fit = LeastSquares.scan(devices, Design.learn(devices, NUMBERS, CATEGORIES, constant=True), PRICE).fit()
     with JobOutput(spark, "ols_summary", out_dir) as out:
@@ -37,7 +41,10 @@ def ols_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def ols_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a linear price model on seven devices in ten and measure its errors on both parts."""
+    """Fit a linear price model on seven devices in ten and measure its errors on both parts.
+
+    One row per split; devices whose id ends in 0, 1 or 2 are held out for test.
+    """
     devices, design = _numeric_model(read_table(spark, data_dir, TABLE))
     devices = devices.withColumn("split", split_by_last_digit(KEY, 3))
     fit = LeastSquares.scan(devices.where(IS_TRAIN), design, PRICE).fit()
@@ -46,7 +53,11 @@ def ols_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vif_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure each feature's collinearity, and what dropping it would do to the price model."""
+    """Measure each feature's collinearity, and what dropping it would do to the price model.
+
+    One row per numeric feature; its inflation factor is null if the others determine it. Writes
+    ``variance_inflation`` and the features at its ``extremes``.
+    """
     factors = LeastSquares.scan(*_numeric_model(read_table(spark, data_dir, TABLE)), PRICE).inflation_table(spark)
     size = F.struct(F.coalesce("vif", F.lit(float("inf"))).alias("vif"), "feature")
     with JobOutput(spark, "vif_table", out_dir) as out:
@@ -55,13 +66,21 @@ def vif_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def goldfeld_quandt_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the price model's errors grow along the entry order or with the days a device was used."""
+    """Test whether the price model's errors grow along the entry order or with the days a device was used.
+
+    One row per ordering, comparing the residual variances of its halves. Unequal ones make standard errors unreliable.
+    """
     devices, design = _numeric_model(read_table(spark, data_dir, TABLE))
     return goldfeld_quandt(devices, design, PRICE, {KEY: [KEY], "days_used": ["days_used", KEY]})
 
 
 def device_price_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the price model from raw rows: fill, encode, drop collinear and insignificant terms, and check it."""
+    """Build the price model from raw rows: fill, encode, drop collinear and insignificant terms, and check it.
+
+    One row per term that is left; devices whose id ends in 0, 1 or 2 are held out for test. Writes
+    ``nulls_by_stage``, ``inflation_before``, ``inflation_after``, ``dropped_terms`` and the tables of
+    :func:`report_linear_study`.
+    """
     filled = fill_specifications(read_table(spark, data_dir, TABLE))
     age = PRICE_YEAR - F.col("release_year").cast("long")
     derived = {"years_since_release": age, "split": split_by_last_digit(KEY, 3)}

@@ -46,7 +46,10 @@ CURVE_REACH = 4.0
 
 
 def exam_score_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each subject's mean with a 95% interval and test it against the claim, the deviation being known."""
+    """Estimate each subject's mean with a 95% interval and test it against the claim, the deviation being known.
+
+    One row per subject. Each test is one-sided, towards the side that ``CLAIMS`` names; missed exams are left out.
+    """
     scores, n = read_table(spark, data_dir, TABLE), F.col("n")
     tests = {
         name: z_test(scores, name, claim, KNOWN_SD, side).withColumn("critical_z", F.when(n > 0, critical_z(side)))
@@ -58,7 +61,10 @@ def exam_score_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strongest_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each candidate's results on one scale, as standard scores, and name the subject that stands out most."""
+    """Put each candidate's results on one scale, as standard scores, and name the subject that stands out most.
+
+    One row per candidate; a missed exam has no score and is never the strongest.
+    """
     scores = with_standard_scores(read_table(spark, data_dir, TABLE), list(CLAIMS))
     standard = {name: F.col(f"{name}_z") for name in CLAIMS}
     best = F.greatest(*standard.values())
@@ -67,7 +73,10 @@ def strongest_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def t_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the uncertainty of each centre's mean entrance score as Student's density, beside the normal one."""
+    """Show the uncertainty of each centre's mean entrance score as Student's density, beside the normal one.
+
+    One row per centre and point. The fewer candidates a centre has, the more the two curves differ.
+    """
     centres = t_intervals(read_table(spark, data_dir, TABLE), "entrance_score", [CENTRE]).where("std_error > 0")
     points = centres.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(DENSITY_POINTS - 1))))
     t, dof = grid_point(F.col("point"), DENSITY_POINTS, F.lit(-CURVE_REACH), F.lit(CURVE_REACH)), F.col("n") - 1
@@ -82,21 +91,30 @@ def t_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_proportion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test in every centre whether fewer than 90% of candidates pass mathematics."""
+    """Test in every centre whether fewer than 90% of candidates pass mathematics.
+
+    One row per centre. The variance comes from the centre's own share, so there is no test if all or none passed.
+    """
     scores = complete_rows(read_table(spark, data_dir, TABLE), ["mathematics"])
     tests = proportion_test(scores, F.col("mathematics") >= PASS_MARK, CLAIMED_PASS_SHARE, "less", by=[CENTRE])
     return tests.drop("dof").withColumnsRenamed({"successes": "passed", "estimate": "share", "statistic": "z"})
 
 
 def variance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test in every centre whether physics scores spread more than the known deviation."""
+    """Test in every centre whether physics scores spread more than the known deviation.
+
+    One row per centre, with a one-sided chi-square test that needs at least two scores.
+    """
     scores = complete_rows(read_table(spark, data_dir, TABLE), ["physics"])
     tests = variance_test(scores, "physics", KNOWN_SD, "greater", by=[CENTRE])
     return tests.drop("dof").withColumnRenamed("estimate", "sample_variance")
 
 
 def normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each score column for normality by its moments and by its distance from the fitted normal."""
+    """Check each score column for normality by its moments and by its distance from the fitted normal.
+
+    One row per column. On a large table the test rejects almost anything, and the distance says by how much.
+    """
     columns = [*CLAIMS, "entrance_score", "project_hours"]
     summary = normality_summary(Distribution.of_columns(read_table(spark, data_dir, TABLE), columns))
     moments = ["skewness", "excess_kurtosis", "statistic as jarque_bera"]
@@ -104,7 +122,11 @@ def normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normal_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit a normal distribution to each centre's entrance scores and set its tails against the observed ones."""
+    """Fit a normal distribution to each centre's entrance scores and set its tails against the observed ones.
+
+    One row per centre; the fitted values are null if its scores do not vary. Writes ``fits`` and the curves as
+    ``densities``.
+    """
     scores = complete_rows(read_table(spark, data_dir, TABLE), ["entrance_score"])
     value, mean, sd = F.col("value"), F.col("mean"), positive("sd")
 
@@ -136,7 +158,10 @@ def normal_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def uniform_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a uniform distribution to each centre's project hours and set it against the observed shares."""
+    """Fit a uniform distribution to each centre's project hours and set it against the observed shares.
+
+    One row per centre. The fit spans its lowest to its highest value, and gives no probabilities if those are equal.
+    """
     hours, low, high = F.col("project_hours"), F.col("low"), F.col("high")
     extent = {"n": F.count("*"), "low": F.min(hours), "high": F.max(hours)}
     observed = {"share_at_most_3": F.avg((hours <= 3).cast("int")), "share_above_2": F.avg((hours > 2).cast("int"))}

@@ -38,7 +38,11 @@ def _time_summary(visits: DataFrame) -> DataFrame:
 
 
 def landing_page_ab_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test in every experiment whether the new page holds and converts better, and whether language matters."""
+    """Test in every experiment whether the new page holds and converts better, and whether language matters.
+
+    Four rows per experiment, one per test; a test that lacks the rows or the variance keeps its row, without a
+    statistic. Also writes ``time_summary``, ``language_by_conversion``, ``nulls`` and ``repeated_entries``.
+    """
     visits, by = read_table(spark, data_dir, TABLE), [EXPERIMENT]
     new, old = F.col("landing_page") == "new", F.col("landing_page") == "old"
     treated, control = F.col("test_group") == "treatment", F.col("test_group") == "control"
@@ -59,7 +63,10 @@ def landing_page_ab_study(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def engagement_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test whether weekly app engagement exceeds six hours, and whether subscription depends on age group."""
+    """Test whether weekly app engagement exceeds six hours, and whether subscription depends on age group.
+
+    One row for each of the two tests, over all visits. Writes ``tests`` and the ``age_by_subscription`` table.
+    """
     visits = read_table(spark, data_dir, TABLE)
     with JobOutput(spark, "engagement_study", out_dir) as out:
         out.report("age_by_subscription", lambda: crosstab(visits, "age_group", "subscription_status"))
@@ -72,7 +79,10 @@ def engagement_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def binomial_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give, at each experiment's conversion rate, the chance of 0 to 10 conversions among ten further visitors."""
+    """Give, at each experiment's conversion rate, the chance of 0 to 10 conversions among ten further visitors.
+
+    Eleven rows per experiment, each with the chance of exactly and of at most that many.
+    """
     visits = complete_rows(read_table(spark, data_dir, TABLE), ["converted"])
     rates = visits.groupBy(EXPERIMENT).agg(F.avg(converted().cast("double")).alias("rate"))
     outcomes = rates.select(EXPERIMENT, F.explode(F.sequence(F.lit(0), F.lit(FURTHER_VISITORS))).alias("k"), "rate")

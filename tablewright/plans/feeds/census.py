@@ -32,7 +32,10 @@ UNUSED = ["capital_gain", "capital_loss", "education_no_of_years"]
 
 
 def census_income_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the salary class against every other text field of the raw files, for stacked bar charts."""
+    """Cross-tabulate the salary class against every other text field of the raw files, for stacked bar charts.
+
+    One row per field, level and salary class, empty cells included.
+    """
     people = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
     traits = [name for name, data_type in LAYOUT.types.items() if data_type == "string" and name != "salary"]
     tables = crosstab(stack_columns(people, traits, ["salary"], "string"), "value", "salary", by=["column_name"])
@@ -41,7 +44,12 @@ def census_income_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_logit_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify low incomes from the raw files: cap outliers, fit a logistic model and keep the significant terms."""
+    """Classify low incomes from the raw files: cap outliers, fit a logistic model and keep the significant terms.
+
+    One row per term that is left, with its odds ratio; lines whose id ends in 0, 1 or 2 are held out for test.
+    Writes the ``lines`` by status, ``coefficients``, and the tables of :func:`run_logit_study` and
+    :func:`report_thresholds`.
+    """
     status = F.when((F.col("status") == "ok") & ~all_known(LAYOUT.types), "incomplete").otherwise(F.col("status"))
     parsed = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
     records = materialize(parsed.select(KEY, status.alias("status"), *LAYOUT.types).drop(*UNUSED))

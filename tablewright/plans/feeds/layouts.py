@@ -8,5 +8,9 @@ from tablewright.sources.csv_files import infer_layouts, read_feed_lines
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each feed's column names and types from all its lines, counting what keeps a column from being numeric."""
+    """Infer each feed's column names and types from all its lines, counting what keeps a column from being numeric.
+
+    One row per feed and field. A single value of other text makes a column a string, so the counts show whether
+    cleaning or a new type is called for.
+    """
     return infer_layouts(read_feed_lines(spark, data_dir))

@@ -31,7 +31,10 @@ LAYOUT = Layout(
 
 
 def show_rating_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the box plot of ratings for every media type, genre, studio and content warning in the raw files."""
+    """Give the box plot of ratings for every media type, genre, studio and content warning in the raw files.
+
+    One row per trait and level, over the readable lines that have a rating.
+    """
     shows = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
     traits = stack_columns(shows, ["mediaType", "genre", "studio_primary", "contentWarn"], [TARGET], "string")
     rated = complete_rows(traits.toDF(TARGET, "trait", "level"))
@@ -46,7 +49,12 @@ def _inflation_with_votes(shows: DataFrame, design: Design) -> DataFrame:
 
 
 def show_rating_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Model ratings from the raw files: parse, fill gaps by group medians, fit, and keep the significant terms."""
+    """Model ratings from the raw files: parse, fill gaps by group medians, fit, and keep the significant terms.
+
+    One row per term that is left; lines whose id ends in 0, 1 or 2 are held out for test. Votes are left out,
+    as they only repeat the audience figures. Writes the ``lines`` by status, the inflation factors with and
+    without votes, and the tables of :func:`report_linear_study`.
+    """
     fields = [name for name in LAYOUT.types if name not in ("title", "description")]
     parsed = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
     records = materialize(parsed.select(KEY, "status", *fields))

@@ -11,7 +11,7 @@ from tablewright.functions.text import recode
 from tablewright.operators.charts import auto_histogram, densities_by_hue
 from tablewright.operators.duplicates import first_entries, repeat_counts, repeated_entries
 from tablewright.operators.estimation import t_intervals
-from tablewright.operators.grouping import breakdown_levels
+from tablewright.operators.grouping import breakdown_levels, condition_shares
 from tablewright.operators.outliers import box_statistics, quartile_fences
 from tablewright.operators.quantiles import Distribution
 from tablewright.runtime import cached
@@ -26,6 +26,15 @@ PRICE = "avg_price_per_room"
 IMPLAUSIBLE_PRICE = 500
 CHILD_COUNT_REPAIRS = {9: 3, 10: 3}
 
+# Kinds of booking, which may overlap, and what puts a booking in them.
+BOOKING_KINDS = {
+    "free_stay": f"{PRICE} = 0",
+    "with_children": "no_of_children > 0",
+    "returning_guest": "repeated_guest = 1",
+    "needs_parking": "required_car_parking_space = 1",
+    "canceled_early_booking": "lead_time > 150 and booking_status = 'Canceled'",
+}
+
 
 def upper_price_whisker(bookings: DataFrame) -> float | None:
     """The upper quartile fence of all known room prices."""
@@ -46,7 +55,11 @@ def repair_bookings(bookings: DataFrame, whisker: float | None) -> DataFrame:
 
 
 def hotel_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare bookings for analysis: cap extreme prices, repair child counts and encode the cancellation."""
+    """Prepare bookings for analysis: cap extreme prices, repair child counts and encode the cancellation.
+
+    One row per booking; repeats stay, as groups do book alike. Writes ``clean_bookings`` with all columns, the
+    ``price_cap``, ``repeated_entries`` and ``zero_prices`` by segment.
+    """
     bookings = read_table(spark, data_dir, TABLE)
     with JobOutput(spark, "hotel_clean_table", out_dir) as out:
         free_stays = bookings.where(F.col(PRICE) == 0).groupBy("market_segment_type")
@@ -60,7 +73,11 @@ def hotel_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def hotel_cancellation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show how cancellations and prices vary with segment, requests, loyalty, month, family size and stay."""
+    """Show how cancellations and prices vary with segment, requests, loyalty, month, family size and stay.
+
+    One row per predictor and level, over the repaired bookings with a status. Family size counts only parties
+    of two or more adults, and stay only those with both week and weekend nights. Writes ``cancellations``.
+    """
     raw = read_table(spark, data_dir, TABLE)
     bookings = repair_bookings(raw, upper_price_whisker(raw)).where("canceled is not null")
     adults, children = F.col("no_of_adults").cast("long"), F.col("no_of_children")
@@ -83,14 +100,30 @@ def hotel_cancellation_report(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def room_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the line chart of the mean room price by arrival month, a line per segment, with 95% bands."""
+    """Give the line chart of the mean room price by arrival month, a line per segment, with 95% bands.
+
+    One row per segment and month, after implausible prices have been capped.
+    """
     raw, by = read_table(spark, data_dir, TABLE), ["market_segment_type", "arrival_month"]
     bookings = complete_rows(repair_bookings(raw, upper_price_whisker(raw)), [*by, PRICE])
     return t_intervals(bookings, PRICE, by).selectExpr(*by, "n", "mean as mean_price", "ci_low", "ci_high")
 
 
+def booking_kind_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count free stays, families, returning guests and other kinds of booking in every market segment.
+
+    One row per segment and kind, with its percentage of all the segment's bookings.
+    """
+    bookings = complete_rows(read_table(spark, data_dir, TABLE), ["market_segment_type"])
+    kinds = {name: F.expr(rule) for name, rule in BOOKING_KINDS.items()}
+    return condition_shares(bookings, kinds, by=["market_segment_type"]).withColumnRenamed("condition", "kind")
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the bookings that repeat an earlier one in every column but the id."""
+    """List the bookings that repeat an earlier one in every column but the id.
+
+    One row per repeat, with the lowest id among its twins and their number. Writes ``repeats`` and ``row_counts``.
+    """
     bookings = read_table(spark, data_dir, TABLE)
     with cached(first_entries(bookings, KEY)) as firsts, JobOutput(spark, "duplicate_groups", out_dir) as out:
         repeats = repeated_entries(bookings, firsts, KEY)
@@ -99,7 +132,10 @@ def duplicate_groups(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def histogram_auto_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build histograms whose number of bins is chosen from the data, with each column's box plot beside them."""
+    """Build histograms whose number of bins is chosen from the data, with each column's box plot beside them.
+
+    One row per column and bin, empty bins included. Writes ``bins`` and ``boxes``.
+    """
     columns = ["lead_time", PRICE, "no_of_previous_cancellations", "no_of_previous_bookings_not_canceled"]
     distribution = Distribution.of_columns(read_table(spark, data_dir, TABLE), columns)
     with JobOutput(spark, "histogram_auto_bins", out_dir) as out:
@@ -108,5 +144,8 @@ def histogram_auto_bins(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def density_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare lead time and price between cancelled and kept bookings, as densities on bins of width 5."""
+    """Compare lead time and price between cancelled and kept bookings, as densities on bins of width 5.
+
+    One row per column, status and bin that holds bookings. Densities let classes of unequal size be compared.
+    """
     return densities_by_hue(read_table(spark, data_dir, TABLE), ["lead_time", PRICE], "booking_status", width=5.0)

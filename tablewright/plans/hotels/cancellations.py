@@ -27,7 +27,11 @@ def modelling_rows(bookings: DataFrame) -> DataFrame:
 
 
 def hotel_logit_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Explain cancellations by a logistic model of the significant terms, and compare decision thresholds."""
+    """Explain cancellations by a logistic model of the significant terms, and compare decision thresholds.
+
+    One row per term that is left, with its effect on the odds of cancelling. Writes ``coefficients`` and the
+    tables of :func:`run_logit_study` and :func:`report_thresholds`.
+    """
     with JobOutput(spark, "hotel_logit_study", out_dir) as out:
         study = run_logit_study(out, modelling_rows(read_table(spark, data_dir, TABLE)), KEY)
         report_thresholds(out, study.scored, {"default": 0.5, "chosen": CHOSEN_THRESHOLD, "roc": study.roc_threshold})
@@ -36,7 +40,11 @@ def hotel_logit_study(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def hotel_tree_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict cancellations with an unpruned, a pre-pruned and a post-pruned tree, the last two chosen by F1."""
+    """Predict cancellations with an unpruned, a pre-pruned and a post-pruned tree, the last two chosen by F1.
+
+    One row of metrics per tree and split. The pruned trees give both classes the same total weight. Writes
+    ``class_shares`` and the tables of :func:`run_tree_study`.
+    """
     examples = split_examples(modelling_rows(read_table(spark, data_dir, TABLE)), KEY, "label")
     with JobOutput(spark, "hotel_tree_study", out_dir) as out:
         out.report("class_shares", lambda: level_shares(examples.rows, "label", ["split"]))

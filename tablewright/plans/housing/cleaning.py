@@ -22,17 +22,27 @@ CATEGORIES = ["suburb", "property_type", "seller", "postcode", "region_name"]
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column: its kind, nulls, distinct values and most frequent text."""
+    """Profile every column: its kind, nulls, distinct values and most frequent text.
+
+    One row per column of the raw table, in which markers such as 'missing' are still values.
+    """
     return profiling.column_profile(read_table(spark, data_dir, TABLE))
 
 
 def value_counts_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every level of each category with its count, share and frequency rank."""
+    """List every level of each category with its count, share and frequency rank.
+
+    Levels are compared exactly, so spelling variants show up as levels of their own. Null is a level of rank 0.
+    """
     return profiling.value_counts(read_table(spark, data_dir, TABLE), CATEGORIES)
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show which columns go missing together in each region, and write the incomplete sales."""
+    """Show which columns go missing together in each region, and write the incomplete sales.
+
+    One row per region and set of missing columns; gaps that come together usually have one cause. Writes
+    ``patterns`` and ``incomplete_sales``.
+    """
     sales = read_table(spark, data_dir, TABLE)
     with JobOutput(spark, "missing_value_patterns", out_dir) as out:
         out.report("incomplete_sales", profiling.incomplete_rows(sales))
@@ -41,7 +51,11 @@ def missing_value_patterns(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def housing_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the building area and sale date, drop re-entered sales and derive the total number of rooms."""
+    """Type the building area and sale date, drop re-entered sales and derive the total number of rooms.
+
+    Unreadable areas and dates become null before repeats are looked for, and of each set of repeats the lowest
+    id stays. Writes ``clean_sales``, ``building_area_kinds``, ``nulls`` and ``repeated_entries``.
+    """
     sales = read_table(spark, data_dir, TABLE)
     area, date = parse_number("building_area", UNSIGNED_PATTERN), parse_day_first_date("sale_date")
     firsts = first_entries(sales.withColumns({"building_area": area, "sale_date": date}), KEY)
@@ -58,6 +72,8 @@ def drop_sparse_and_fill(spark: SparkSession, data_dir: str, out_dir: str | None
     """Drop columns that are over a quarter empty, fill the rest by mean or mode, and say what was done.
 
     The output is published only after the written table has been checked for gaps.
+
+    One row per column but the id. Writes ``treated_sales`` and ``treatments``.
     """
     sales = read_table(spark, data_dir, TABLE)
     treatments = plan_treatments(sales, columns_except(sales, KEY), max_missing_share=0.25)
@@ -71,18 +87,27 @@ def drop_sparse_and_fill(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def fill_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing bedroom counts with the mean of the same region and property type."""
+    """Fill missing bedroom counts with the mean of the same region and property type.
+
+    One row per sale, with its group's mean and whether it was filled. A sale without a region or type is in no group.
+    """
     sales = with_group_mean(read_table(spark, data_dir, TABLE), "bedroom", ["region_name", "property_type"])
     filled = (F.col("bedroom").isNull() & F.col("group_mean").isNotNull()).alias("filled")
     return sales.select(KEY, F.coalesce("bedroom", "group_mean").alias("bedroom"), "group_mean", filled)
 
 
 def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescale price and distance by range, by column length, to standard scores and to logarithms."""
+    """Rescale price and distance by range, by column length, to standard scores and to logarithms.
+
+    One row per sale and known value.
+    """
     return rescale(read_table(spark, data_dir, TABLE), ["price", "distance"], keep=[KEY]).drop("value")
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the suburbs and the sellers in sorted order, however many there are, and give each sale its codes."""
+    """Number the suburbs and the sellers in sorted order, however many there are, and give each sale its codes.
+
+    Codes count from 0 without gaps, and a missing name has none.
+    """
     coded = with_category_codes(read_table(spark, data_dir, TABLE), ["suburb", "seller"])
     return coded.select(KEY, "suburb_code", "seller_code")

@@ -25,7 +25,10 @@ BUSY_SUBURB_SALES = 50
 
 
 def filtered_search(spark: SparkSession, data_dir: str, seller_piece: str = "él") -> DataFrame:
-    """Find sales of two to four rooms up to a million, other than units, by a piece of the seller's name."""
+    """Find sales of two to four rooms up to a million, other than units, by a piece of the seller's name.
+
+    Case is ignored but accents are not. A sale without a property type is not known to be a unit, so it is found.
+    """
     # The raw table lets the price range reach the Parquet scan; NaN sorts above every number and fails it.
     wanted = (
         contains_text("seller", seller_piece)
@@ -53,25 +56,37 @@ def sorted_positions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe sale prices, with exact quartiles, for every suburb and property type."""
+    """Describe sale prices, with exact quartiles, for every suburb and property type.
+
+    One row per group; one without any price stays, with nulls.
+    """
     by = ["suburb", "property_type"]
     return Distribution.of(complete_rows(read_table(spark, data_dir, TABLE), by), "price", by).describe()
 
 
 def busy_suburb_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the sales of suburbs with at least 50, which are enough to compare sellers or prices in."""
+    """Keep the sales of suburbs with at least 50, which are enough to compare sellers or prices in.
+
+    One row per kept sale, with its suburb's number of sales.
+    """
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["suburb"]).select(KEY, "suburb", "seller", "price")
     return in_frequent_groups(sales, ["suburb"], BUSY_SUBURB_SALES, name="suburb_sales")
 
 
 def sellers_by_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the sellers as they first appear in the entry order, for the axis of a chart or an ordered category."""
+    """Order the sellers as they first appear in the entry order, for the axis of a chart or an ordered category.
+
+    One row per seller, with its number of sales and its place from 1.
+    """
     sellers = levels_by_first_appearance(read_table(spark, data_dir, TABLE), "seller", KEY)
     return sellers.withColumnsRenamed({"n": "sales", "first_seen": "first_sale_id"})
 
 
 def suburb_top_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In each suburb with at least 50 sales, find the seller who sold the most bedrooms."""
+    """In each suburb with at least 50 sales, find the seller who sold the most bedrooms.
+
+    One row per suburb; ties go to the lowest name. Sales without a seller count only towards the 50.
+    """
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["suburb"])
     sellers = sales.groupBy("suburb", "seller").agg(
         total("bedroom").alias("bedrooms"), F.count("*").alias("seller_sales")
@@ -85,25 +100,37 @@ def suburb_top_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_levels_by_hue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count plot of the ten most frequent sellers, split by property type."""
+    """Give the count plot of the ten most frequent sellers, split by property type.
+
+    One row per seller and type, labelled with its percentage of all sales.
+    """
     bars = charts.top_levels_by_hue(read_table(spark, data_dir, TABLE), "seller", "property_type", count=10)
     return bars.withColumnRenamed("level_total", "seller_total")
 
 
 def price_histogram_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each region's price histogram on the same 40 bins, so that the panels of a chart can be compared."""
+    """Give each region's price histogram on the same 40 bins, so that the panels of a chart can be compared.
+
+    One row per region and bin, empty bins included.
+    """
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["region_name"])
     return charts.histogram(sales, "price", bins=40, by=["region_name"], shared_range=True)
 
 
 def kde_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a smooth price density per property type, for density and violin plots."""
+    """Estimate a smooth price density per property type, for density and violin plots.
+
+    200 rows per type, evenly spaced from its lowest to its highest price.
+    """
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["property_type"])
     return charts.kernel_densities(sales, "price", by=["property_type"])
 
 
 def sampling_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the mean distance to the centre varies between 500 samples each of 5, 15, 30 and 50 sales."""
+    """Show how the mean distance to the centre varies between 500 samples each of 5, 15, 30 and 50 sales.
+
+    One row per sample, with the sales drawn. However skewed the distances, larger samples' means look more normal.
+    """
     samples = sample_means(read_table(spark, data_dir, TABLE), KEY, "distance", sizes=[5, 15, 30, 50], replicates=500)
     return samples.withColumnRenamed("keys", "sale_ids")
 
@@ -116,14 +143,21 @@ def _price_model(sales: DataFrame) -> tuple[DataFrame, Design]:
 
 
 def log_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regress the logarithm of the skewed price, so that each term's effect reads as a percentage."""
+    """Regress the logarithm of the skewed price, so that each term's effect reads as a percentage.
+
+    One row per term, over the sales with a positive price and all predictors.
+    """
     sales, design = _price_model(read_table(spark, data_dir, TABLE).where("price > 0"))
     terms = LeastSquares.scan(sales, design, F.log("price")).fit().coefficient_table(spark)
     return terms.withColumn("change_percent", F.when(F.col("term") != CONSTANT, 100 * F.expm1("coefficient")))
 
 
 def ols_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit a linear price model and give each sale's fitted value and residual, with the residual charts."""
+    """Fit a linear price model and give each sale's fitted value and residual, with the residual charts.
+
+    A trend in the residuals means that the model lacks a term. Writes ``residuals``, ``residual_trend`` and
+    ``residual_histogram``.
+    """
     sales, design = _price_model(read_table(spark, data_dir, TABLE))
     fitted = with_residuals(sales, design, LeastSquares.scan(sales, design, "price").fit(), "price")
     with JobOutput(spark, "ols_residuals", out_dir) as out:

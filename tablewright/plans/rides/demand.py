@@ -33,6 +33,9 @@ def ride_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     A missing temperature becomes the mean of the same borough and month. Reports whose time cannot be read
     are set aside.
+
+    One row per report. Writes ``clean_reports`` with all weather columns, ``unreadable_times``,
+    ``nulls_before``, ``nulls_after``, ``missing_temperatures`` and the ``time_span``.
     """
     time = F.col("pickup_time")
     calendar = {
@@ -94,7 +97,12 @@ def _hourly_totals(delivered: DataFrame) -> DataFrame:
 
 
 def ride_demand_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report pickups by month, day, hour, weekday, borough and holiday."""
+    """Report pickups by month, day, hour, weekday, borough and holiday.
+
+    One row per breakdown, borough and level, with the level's place in the calendar for sorting. Days are given
+    again without February, whose shortness distorts the month's end. Writes ``demand`` with a folder per
+    breakdown, and the repeated and unusable rows as ``intake``.
+    """
     hours = _hourly_totals(read_table(spark, data_dir, TABLE))
     levels = hours.where(IS_USABLE).select("reports", "pickups", _demand_breakdowns()).where("level is not null")
     demand = levels.groupBy("breakdown", "borough", "level", "calendar_order").agg(
@@ -124,6 +132,9 @@ def pickups_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_t_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every fleet's mean pickups per report, with a 95% Student interval."""
+    """Estimate every fleet's mean pickups per report, with a 95% Student interval.
+
+    One row per fleet; a single report gives a mean but no interval.
+    """
     reports = complete_rows(read_table(spark, data_dir, TABLE).select("report_id", "fleet_id", "pickups"))
     return t_intervals(reports.distinct(), "pickups", by=["fleet_id"])

@@ -21,35 +21,53 @@ NOTABLE_OUTLIER_SHARE = 0.11
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count, mean, deviation, extremes and exact quartiles of every measure."""
+    """Give count, mean, deviation, extremes and exact quartiles of every measure.
+
+    One row per measure, over its own known values.
+    """
     return describe_numbers(read_table(spark, data_dir, TABLE), MEASURES)
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each measure's quartile fences and share of outliers, flagging those above 11%."""
+    """Give each measure's quartile fences and share of outliers, flagging those above 11%.
+
+    One row per measure. A value on a fence is inside, and the share is of all rows.
+    """
     reports = read_table(spark, data_dir, TABLE)
     outliers = outlier_report(reports, quartile_fences(reports, MEASURES))
     return outliers.withColumn("flagged", F.col("outlier_share") > NOTABLE_OUTLIER_SHARE)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the box plot of pickups for each borough, on holidays and on other days."""
+    """Give the box plot of pickups for each borough, on holidays and on other days.
+
+    One row per box. The whiskers end at the outermost values within 1.5 interquartile ranges of it.
+    """
     reports = complete_rows(read_table(spark, data_dir, TABLE), ["borough", "hday", "pickups"])
     return box_statistics(Distribution.of(reports, "pickups", by=["borough", "hday"]))
 
 
 def pair_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count reports on a 20 by 20 grid for each pair of four measures: a pair plot for any number of rows."""
+    """Count reports on a 20 by 20 grid for each pair of four measures: a pair plot for any number of rows.
+
+    One row per pair and cell that holds reports.
+    """
     return pair_grid(read_table(spark, data_dir, TABLE), ["pickups", "spd", "temp_f", "dewp"], bins=20)
 
 
 def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate pickups to each weather measure within every borough, whose sizes would drown the effect otherwise."""
+    """Relate pickups to each weather measure within every borough, whose sizes would drown the effect otherwise.
+
+    One row per borough and measure, with the slope of pickups on it and their correlation.
+    """
     reports = read_table(spark, data_dir, TABLE).fillna(UNKNOWN_BOROUGH)
     weather, by = stack_columns(reports, WEATHER, keep=["borough", "pickups"]), ["borough", "column_name"]
     return line_fits(weather, "value", "pickups", by).select(*by, "n", "slope", "r")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different values in every column, to about 1%, in one pass."""
+    """Estimate the number of different values in every column, to about 1%, in one pass.
+
+    One row per column. The estimate does not depend on the order or the repeats of the rows.
+    """
     return approximate_distinct_counts(read_table(spark, data_dir, TABLE))

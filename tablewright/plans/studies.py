@@ -55,7 +55,10 @@ def split_examples(
 def report_linear_study(
     out: JobOutput, rows: DataFrame, key: str, design: Design, target: str, first: LinearFit, final: LinearFit
 ) -> DataFrame:
-    """Write both models' errors per split and check the final one's residuals; return its coefficients."""
+    """Write both models' errors per split and check the final one's residuals; return its coefficients.
+
+    The tables are ``coefficients``, ``metrics``, ``residuals``, ``equal_variance`` and three checks of normality.
+    """
     predictions = fan_out(
         {"model": F.lit(name), "terms": F.lit(len(fit.terms)), "fitted": design.weighted_sum(fit.coefficients)}
         for name, fit in (("first", first), ("final", final))
@@ -82,7 +85,11 @@ class LogitStudy(NamedTuple):
 
 
 def run_logit_study(out: JobOutput, rows: DataFrame, key: str, left_out: Sequence[str] = ()) -> LogitStudy:
-    """Explain ``label`` by all other columns of complete rows with a ``split``, keeping the significant terms."""
+    """Explain ``label`` by all other columns of complete rows with a ``split``, keeping the significant terms.
+
+    Writes ``class_shares``, ``variance_inflation``, the ``fits`` on the way with whether they converged, each
+    row's ``probabilities``, and the ``curves`` and ``roc_areas`` of both splits.
+    """
     rows = materialize(rows)
     train = rows.where(IS_TRAIN)
     out.report("class_shares", lambda: level_shares(rows, "label", ["split"]))
@@ -101,7 +108,7 @@ def run_logit_study(out: JobOutput, rows: DataFrame, key: str, left_out: Sequenc
 
 
 def report_thresholds(out: JobOutput, scored: DataFrame, rules: Mapping[str, float | None]) -> DataFrame:
-    """Write each rule's confusion matrix per split; return its metrics."""
+    """Write each rule's ``confusion_matrices`` and ``threshold_metrics`` per split, and return the latter."""
     thresholds = fan_out({"rule": F.lit(rule), "threshold": F.lit(at).cast("double")} for rule, at in rules.items())
     by = ["rule", "split", "threshold"]
     counts = confusion_counts(scored.select("*", thresholds), "label", above("probability", F.col("threshold")), by)
@@ -138,6 +145,8 @@ def run_tree_study(
     """Compare an unpruned tree, the best of ``candidates`` and a cost-complexity pruned tree on train and test.
 
     Both choices are made by five-fold ``metric`` within train, and only those two trees use ``class_weights``.
+    Writes the ``comparison``, ``settings_tried``, the ``pruning_path``, each tree's importances and the pruned
+    trees' rules.
     """
     spark, unpruned = out.spark, TreeSettings(UNPRUNED_DEPTH)
     grow = partial(CountedTree.grow, examples, F.expr(IS_TRAIN))

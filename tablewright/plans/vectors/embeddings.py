@@ -20,7 +20,10 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def vector_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine each vector with the mean of all, and slice, join and overwrite parts of it."""
+    """Combine each vector with the mean of all, and slice, join and overwrite parts of it.
+
+    One row per vector of 64 finite elements.
+    """
     vectors = _usable_vectors(read_table(spark, data_dir, TABLE))
     vector, centre = F.col("vector"), F.col("centre")
     middle = arrays.positions(vector, 2, 6)
@@ -36,5 +39,9 @@ def vector_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiply the transpose of the tall matrix of all vectors by that matrix."""
+    """Multiply the transpose of the tall matrix of all vectors by that matrix.
+
+    One row per cell of the 64 by 64 result. Vectors of another length, or with a missing or infinite element,
+    are left out.
+    """
     return transposed_product(_usable_vectors(read_table(spark, data_dir, TABLE)), "vector", "vector")

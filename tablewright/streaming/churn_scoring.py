@@ -51,7 +51,10 @@ def update_scores(spark: SparkSession, landing: Landing, model: PipelineModel, s
 
 
 def stream_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save boosted trees on the training accounts, then score the test accounts as a stream."""
+    """Train and save boosted trees on the training accounts, then score the test accounts as a stream.
+
+    One row per test account. A rerun with the same ``out_dir`` loads the model and scores no account twice.
+    """
     state_dir = state_folder(spark, "stream_churn_scoring", out_dir)
     model = saved_model(read_table(spark, data_dir, TABLE), f"{state_dir}/model")
     return update_scores(spark, backfill_landing(spark, data_dir, TABLE, ACCOUNT_SCHEMA, state_dir), model, state_dir)

@@ -45,6 +45,9 @@ def update_monitor(spark: SparkSession, landing: Landing, state_dir: str) -> Dat
 
 
 def stream_ab_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream all stored visits into the monitor of cumulative conversion rates."""
+    """Stream all stored visits into the monitor of cumulative conversion rates.
+
+    One row per experiment and day with visits, holding the counts so far and their z statistic.
+    """
     state_dir = state_folder(spark, "stream_ab_monitor", out_dir)
     return update_monitor(spark, backfill_landing(spark, data_dir, TABLE, VISIT_SCHEMA, state_dir), state_dir)

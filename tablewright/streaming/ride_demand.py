@@ -48,6 +48,9 @@ def update_hourly_demand(spark: SparkSession, landing: Landing, state_dir: str)
 
 
 def stream_ride_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream all stored pickup reports into the table of hourly demand per borough."""
+    """Stream all stored pickup reports into the table of hourly demand per borough.
+
+    One row per borough and hour, with the reports that arrived more than two hours after it began.
+    """
     state_dir = state_folder(spark, "stream_ride_hourly", out_dir)
     return update_hourly_demand(spark, backfill_landing(spark, data_dir, TABLE, REPORT_SCHEMA, state_dir), state_dir)

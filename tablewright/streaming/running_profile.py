@@ -80,7 +80,11 @@ def _monthly_deliveries(reports: DataFrame, path: str) -> dict[str, DataFrame]:
 
 
 def incremental_profile_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the per-borough profile of the pickup reports by merging one month's delivery after another."""
+    """Build the per-borough profile of the pickup reports by merging one month's delivery after another.
+
+    One row per borough and measure, equal to a profile of the whole table. A rerun with the same ``out_dir``
+    skips the months that are merged.
+    """
     state_dir = state_folder(spark, "incremental_profile_merge", out_dir)
     profile = RunningProfile(spark, f"{state_dir}/profile", "borough", PROFILED)
     for name, delivery in _monthly_deliveries(read_table(spark, data_dir, TABLE), f"{state_dir}/deliveries").items():

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.functions.draws import random_fraction
 from tablewright.operators import sampling
 from tablewright.operators.neighbours import with_nearest_neighbours
 from tablewright.operators.oversampling import synthesize_minority
@@ -45,6 +46,13 @@ def test_samples_per_class_take_all_of_a_small_class(rows, frame):
     assert sample.group.value_counts().to_dict() == frame.group.value_counts().clip(upper=30).to_dict()
 
 
+@pytest.mark.parametrize("slack", [sampling.SAMPLE_SLACK, -4])
+def test_the_start_of_a_shuffle_is_that_of_sorting_all_rows(rows, frame, monkeypatch, slack):
+    monkeypatch.setattr(sampling, "SAMPLE_SLACK", slack)
+    start = by_key(sampling.start_of_shuffle(rows, "id", 30, len(frame), "seed", "slot"), "slot")
+    assert list(start.id) == [row.id for row in rows.orderBy(random_fraction("seed", "id")).take(30)]
+
+
 def test_shares_drawn_by_chance(spark):
     rows = spark.range(30_000).withColumn("label", F.col("id") % 3)
     parts = rows.groupBy(sampling.random_split("id", {"a": 0.6, "b": 0.3})).count()
