@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, cols
 
+# Fewer than one Poisson(1) draw in ten billion is larger.
+LARGEST_WEIGHT = 12
+
 
 def random_bits(seed: str, *key: ColumnOrName) -> Column:
     """A uniform 64-bit integer. Different values of a single ``bigint`` key never collide."""
@@ -33,6 +36,5 @@ def random_index(size: Column | int, seed: str, *key: ColumnOrName) -> Column:
 def poisson_weight(seed: str, *key: ColumnOrName) -> Column:
     """How often a bootstrap resample takes the row: a Poisson(1) draw."""
     fraction = random_fraction(seed, *key)
-    # The distribution function reaches 1, to double precision, after 18 steps.
-    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(18))
-    return F.size(F.filter(F.lit(list(steps)), lambda step: step <= fraction))
+    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(LARGEST_WEIGHT))
+    return F.coalesce(*[F.when(fraction < step, count) for count, step in enumerate(steps)], F.lit(LARGEST_WEIGHT))

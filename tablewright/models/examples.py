@@ -28,6 +28,8 @@ SEED = 1
 SMALL_TASK_ROWS = 10_000
 SMALL_TABLE_TASKS = 8
 FULL_TASK_ROWS = 500_000
+# Merging equal rows pays once there are this many for each different one.
+POOLING_GAIN = 8
 
 
 def task_count(rows: int) -> int:
@@ -41,12 +43,15 @@ class Examples:
 
     MLlib draws its random numbers per partition and row position. The rows are therefore laid out by their
     keys alone, which makes a fit the same whatever the order and partitioning of the source.
+
+    ``size`` is the number of rows stored, and ``different`` an estimate of the different vectors among them.
     """
 
     rows: DataFrame
     design: Design
     regression: bool
-    tasks: int
+    size: int
+    different: int
 
     @classmethod
     def of(
@@ -63,17 +68,18 @@ class Examples:
 
         Pass ``features`` if the rows already hold the terms as an array.
         """
-        tasks = task_count(rows.count())
-        # Declaring the vector's size and the classes saves MLlib a pass over the rows in every fit.
-        size = {"ml_attr": {"num_attrs": len(design.terms)}}
+        features = design.array() if features is None else features
+        size, different = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(features))).first()
+        # Declaring the vector's length and the classes saves MLlib a pass over the rows in every fit.
+        length = {"ml_attr": {"num_attrs": len(design.terms)}}
         classes = {} if regression else {"ml_attr": {"type": "nominal", "num_vals": 2}}
         table = rows.select(
             col(key).alias("key"),
-            array_to_vector(design.array() if features is None else features).alias("features", metadata=size),
+            array_to_vector(features).alias("features", metadata=length),
             col(label).cast("double").alias("label", metadata=classes),
             *cols(keep),
         )
-        return cls(_laid_out(table, tasks), design, regression, tasks)
+        return cls(_laid_out(table, size), design, regression, size, different)
 
     @property
     def feature_names(self) -> list[str]:
@@ -96,7 +102,7 @@ class Examples:
     def with_folds(self, folds: int) -> Examples:
         """Add ``fold`` from 1, with even class counts for a classification label."""
         dealt = stratified_folds(self.rows, "key", [] if self.regression else ["label"], folds)
-        return replace(self, rows=_laid_out(dealt, self.tasks))
+        return replace(self, rows=_laid_out(dealt, self.size))
 
     def balanced_weights(self) -> ClassWeights:
         """The weights of class 0 and class 1 that give both the same total."""
@@ -109,9 +115,20 @@ class Examples:
         negative, positive = map(float, class_weights)
         return self.rows.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
 
+    def pooled(self, class_weights: ClassWeights) -> DataFrame:
+        """:meth:`weighted`, with equal rows merged into one of their summed weight if that leaves far fewer.
+
+        Coarse features allow only so many different rows, so a fit on the result stops growing with the table.
+        """
+        rows = self.weighted(class_weights)
+        if self.size < POOLING_GAIN * self.different:
+            return rows
+        merged = rows.groupBy("features", "label", "weight").agg(F.min("key").alias("key"), F.count("*").alias("n"))
+        return _laid_out(merged.withColumn("weight", F.col("weight") * F.col("n")), self.different)
+
 
-def _laid_out(rows: DataFrame, tasks: int) -> DataFrame:
-    return materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
+    return materialize(rows.repartition(task_count(size), "key").sortWithinPartitions("key"))
 
 
 class Scorer(Protocol):

@@ -38,7 +38,7 @@ def fit_stack(examples: Examples, learners: Mapping[str, Learner], folds: int =
     without_fold = concurrently(examples.spark, fits)
     final = without_fold.pop(0)
     parts = [with_scores(folded.rows.where(F.col("fold") == fold), models) for fold, models in without_fold.items()]
-    out_of_fold = materialize(reduce(DataFrame.unionByName, parts).drop("features").repartition(examples.tasks, "key"))
+    out_of_fold = materialize(reduce(DataFrame.unionByName, parts).drop("features"))
     design = Design.learn(out_of_fold, list(learners), constant=True)
     with LogisticData.hold(out_of_fold, design.columns(), "label", ridge=1.0) as data:
         return StackedModel(final, design, data.fit_all_terms()[0])

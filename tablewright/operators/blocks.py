@@ -30,6 +30,11 @@ def vector_block(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def vector_column(block: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * block.shape[1], block.ravel())
+
+
 def _blocks_of_columns(batches: Batches, width: int) -> Iterator[np.ndarray]:
     return (batch.to_tensor(null_to_nan=True, row_major=False).to_numpy() for batch in batches)
 

@@ -15,6 +15,7 @@ from tablewright.functions.columns import ColumnOrName, col, cols, named
 from tablewright.functions.distributions import t_quantile, z_critical
 from tablewright.functions.draws import random_bits, random_index
 from tablewright.functions.numbers import clip, ratio, variance
+from tablewright.operators.blocks import vector_column
 from tablewright.operators.joins import join_on
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.quantiles import value_frequencies
@@ -91,7 +92,7 @@ def _resampled_parts(frequencies: DataFrame, keys: Sequence[str], resamples: int
                     sums[run] += taken * values[row]
                     sizes[run] += taken
             runs = batch.select(list(keys)).take(starts)
-            yield runs.append_column("sums", pa.array(list(sums))).append_column("sizes", pa.array(list(sizes)))
+            yield runs.append_column("sums", vector_column(sums)).append_column("sizes", vector_column(sizes))
 
     vectors = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("sums", "sizes")]
     schema = T.StructType([*frequencies.select(cols(keys)).schema.fields, *vectors])

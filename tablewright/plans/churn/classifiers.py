@@ -130,7 +130,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     examples = account_examples(training_accounts(read_table(spark, data_dir, TABLE), MEASURES), KEY, MEASURES)
     ranking = importance_table(examples, Forest(trees=100, depth=5).fit(examples).importances())
-    return ranking.select("feature", F.lit(examples.rows.count()).cast("long").alias("n"), "importance", "place")
+    return ranking.select("feature", F.lit(examples.size).cast("long").alias("n"), "importance", "place")
 
 
 def stacked_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tablewright.operators import correlation
 from tablewright.operators.charts import histogram
 from tablewright.operators.profiling import numeric_summary
 from tablewright.operators.sampling import sample_fractions
-from tablewright.runtime import cached
+from tablewright.runtime import concurrently
 from tablewright.sources.csv_files import Layout, parse_records, read_feed_lines
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_table
@@ -69,16 +71,20 @@ def churn_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``accounts`` by origin, the rejected lines as ``quarantine`` and the counts of both as ``intake``.
     """
     fields = list(LAYOUT.types)
-    parsed = parse_churn_lines(read_feed_lines(spark, data_dir, FEED))
-    with cached(parsed) as records, JobOutput(spark, "churn_csv_ingest", out_dir) as out:
-        accepted = records.where("status = 'ok'").select("line_id", "origin", *fields)
-        accounts = out.store("accounts", accepted, partition_by=["origin"])
-        out.report("intake", intake_summary(records))
-        rejected = records.where("status != 'ok'").withColumnRenamed("status", "reason")
-        raw = ["line_id", "origin", "file_name", "line_no", "reason", "line_text"]
-        quarantine = out.store("quarantine", rejected.select(raw))
-    loaded = accounts.select("line_id", "origin", F.lit("ok").alias("status"), *fields)
-    return loaded.unionByName(quarantine.selectExpr("line_id", "origin", "reason as status"), allowMissingColumns=True)
+    records = parse_churn_lines(read_feed_lines(spark, data_dir, FEED))
+    accepted = records.where("status = 'ok'").select("line_id", "origin", *fields)
+    raw = ["line_id", "origin", "file_name", "line_no", "status as reason", "line_text"]
+    with JobOutput(spark, "churn_csv_ingest", out_dir) as out:
+        writes = {
+            "accounts": partial(out.store, "accounts", accepted, partition_by=["origin"]),
+            "quarantine": partial(out.store, "quarantine", records.where("status != 'ok'").selectExpr(*raw)),
+        }
+        accounts, quarantine = concurrently(spark, writes).values()
+        lines = accounts.select("line_id", "origin", F.lit("ok").alias("status"), *fields).unionByName(
+            quarantine.selectExpr("line_id", "origin", "reason as status"), allowMissingColumns=True
+        )
+        out.report("intake", intake_summary(lines))
+    return lines
 
 
 def churn_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
