@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Protocol
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, col, cols, columns_except
 from tablewright.operators.encoding import Design
 from tablewright.operators.sampling import stratified_folds
-from tablewright.runtime import concurrently, materialize
+from tablewright.runtime import MAX_CONCURRENT_JOBS, Key, Result, concurrently, materialize
 from tablewright.sources.tables import literal_table
 
 ClassWeights = tuple[float, float]
@@ -28,6 +28,8 @@ SEED = 1
 SMALL_TASK_ROWS = 10_000
 SMALL_TABLE_TASKS = 8
 FULL_TASK_ROWS = 500_000
+# A fit pauses between its passes, so it takes several waiting tasks to keep a core busy.
+QUEUED_TASKS_PER_CORE = 4
 # Merging equal rows pays once there are this many for each different one.
 POOLING_GAIN = 8
 
@@ -91,6 +93,16 @@ class Examples:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
+    @property
+    def fits_at_once(self) -> int:
+        """Enough fits to keep the cores busy and no more, since each caches its own copy of the rows."""
+        room = QUEUED_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism // task_count(self.size)
+        return max(1, min(room, MAX_CONCURRENT_JOBS))
+
+    def side_by_side(self, fits: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+        """Run independent fits on these examples, :attr:`fits_at_once` at a time."""
+        return concurrently(self.spark, fits, self.fits_at_once)
+
     def where(self, condition: Column) -> Examples:
         """The examples that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
@@ -102,7 +114,7 @@ class Examples:
     def with_folds(self, folds: int) -> Examples:
         """Add ``fold`` from 1, with even class counts for a classification label."""
         dealt = stratified_folds(self.rows, "key", [] if self.regression else ["label"], folds)
-        return replace(self, rows=_laid_out(dealt, self.size))
+        return replace(self, rows=materialize(dealt))
 
     def balanced_weights(self) -> ClassWeights:
         """The weights of class 0 and class 1 that give both the same total."""
@@ -160,7 +172,7 @@ class Learner(Protocol):
 
 def fit_all(examples: Examples, learners: Mapping[str, Learner]) -> dict[str, Model]:
     """Fit several learners side by side."""
-    return concurrently(examples.spark, {name: partial(learner.fit, examples) for name, learner in learners.items()})
+    return examples.side_by_side({name: partial(learner.fit, examples) for name, learner in learners.items()})
 
 
 def with_feature_sql(rows: DataFrame, name: str, sql: str) -> DataFrame:

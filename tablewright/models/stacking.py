@@ -13,7 +13,7 @@ from tablewright.models.examples import Examples, Learner, Model, fit_all, with_
 from tablewright.models.logistic import LogisticData, LogitFit, sigmoid
 from tablewright.models.tuning import FOLDS
 from tablewright.operators.encoding import Design
-from tablewright.runtime import concurrently, materialize
+from tablewright.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def fit_stack(examples: Examples, learners: Mapping[str, Learner], folds: int =
     folded = examples.with_folds(folds)
     # No row is in fold 0, so leaving it out fits the final base models along with the others.
     fits = {fold: partial(fit_all, folded.where(F.col("fold") != fold), learners) for fold in range(folds + 1)}
-    without_fold = concurrently(examples.spark, fits)
+    without_fold = examples.side_by_side(fits)
     final = without_fold.pop(0)
     parts = [with_scores(folded.rows.where(F.col("fold") == fold), models) for fold, models in without_fold.items()]
     out_of_fold = materialize(reduce(DataFrame.unionByName, parts).drop("features"))

@@ -59,7 +59,9 @@ def bootstrap_intervals(
     """
     values = rows.select(*cols(by), col(value).cast("double").alias("value")).where("value is not null")
     keys = [*by, "_group"]
-    frequencies = materialize(value_frequencies(values, by).withColumn("_group", random_bits(seed, *by)))
+    # A hash skips nulls, so it is also told where they are.
+    group = random_bits(seed, *by, *[key.isNull() for key in cols(by)])
+    frequencies = materialize(value_frequencies(values, by).withColumn("_group", group))
     totals = frequencies.groupBy(cols(keys)).agg(
         F.sum("rows").alias("n"),
         ratio(F.sum(F.col("value") * F.col("rows")), F.sum("rows")).alias("mean"),

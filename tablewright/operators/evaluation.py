@@ -1,4 +1,4 @@
-"""Judging predictions: confusion counts, class and regression metrics, exact curves and cut-offs.
+"""Assessing predictions: confusion counts, class and regression metrics, exact curves and cut-offs.
 
 Labels and predicted classes are 0 or 1, with 1 positive. Put the model and the split in ``by`` to compare
 any number of them in one pass.

@@ -127,4 +127,6 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     starts = F.sequence(first.cast("long"), last.cast("long"), F.lit(RANGE_CHUNK).cast("long"))
     chunks = rows.where(first <= last).withColumn("_start", F.explode(starts))
     within = F.sequence("_start", F.least(F.col("_start") + (RANGE_CHUNK - 1), last))
-    return chunks.repartition(*cols(chunks.columns)).withColumn(name, F.explode(within)).drop("_start")
+    # Without a number, adaptive execution would merge the few small rows that are about to multiply.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(tasks, *cols(chunks.columns)).withColumn(name, F.explode(within)).drop("_start")

@@ -1 +1,7 @@
-"""Hourly bike rentals."""
+"""Hourly bike rentals.
+
+``bike_hours`` has a row per ``instant`` (its id), for one ``city_id``, date ``dteday`` and hour ``hr``. The
+calendar is coded in ``season``, ``yr``, ``mnth``, ``week_day``, ``holiday`` and ``workingday``, and the weather
+in ``weathersit``, ``temp_norm``, ``atemp``, ``hum`` and ``windspeed``. Rentals ``cnt`` are ``casual`` plus
+``registered``.
+"""

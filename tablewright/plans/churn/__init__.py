@@ -1 +1,6 @@
-"""Phone customers and whether they left."""
+"""Phone customers and whether they left.
+
+The files below ``churn/train/`` and ``churn/test/`` have the fields of ``exploration.LAYOUT``; ``churn`` is 1
+for a customer who left. ``telecom_accounts`` has the same fields after an ``account_id`` and the ``origin``,
+train or test.
+"""

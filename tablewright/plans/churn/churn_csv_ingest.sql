@@ -10,7 +10,7 @@ with fields as (
     from csv_lines
     where feed = 'churn' and line_no > 1
 ),
-judged as (
+checked as (
     select line_id, origin,
         case
             when not well_quoted or len(known) <> 21 then 'bad_shape'
@@ -30,4 +30,4 @@ select line_id, origin, status, f[1] as state_code, f[2]::int as area_code, f[3]
     f[14]::double as night_mins, f[15]::int as night_calls, f[16]::double as night_charge,
     f[17]::double as intl_mins, f[18]::int as intl_calls, f[19]::double as intl_charge,
     f[20]::int as custserv_calls, f[21]::int as churn
-from judged
+from checked

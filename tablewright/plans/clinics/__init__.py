@@ -1 +1,5 @@
-"""Diabetes screening and a diet trial."""
+"""Diabetes screening and a diet trial.
+
+``clinic_patients`` has a row per ``patient_id``, with the ``clinic_id``, the eight ``screening.MEASURES`` and
+``diabetic`` as 0 or 1. Patients in the trial also have a ``diet``, a ``preweight`` and a ``weight6weeks``.
+"""

@@ -1 +1,6 @@
-"""Loan applications and their defaults."""
+"""Loan applications and their defaults.
+
+``credit_applications`` has a row per ``application_id``, with ``risk`` 1 for a default. The numbers are
+``age``, ``credit_amount`` and ``duration`` in months. The text columns are ``sex``, ``job``, ``housing``,
+``purpose``, ``other_credit``, ``score_band`` and the five ordered ones of ``applications.RANKS``.
+"""

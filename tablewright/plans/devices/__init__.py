@@ -1 +1,5 @@
-"""Second-hand phones and tablets and their prices."""
+"""Second-hand phones and tablets and their prices.
+
+``used_devices`` has a row per ``device_id``, with the ``market.NUMBERS`` and ``market.CATEGORIES`` that
+describe it and the ``normalized_used_price`` it sold for.
+"""

@@ -1 +1,5 @@
-"""Exam results by centre."""
+"""Exam results by centre.
+
+``exam_scores`` has a row per ``student_id``, with the ``centre_id``, a score out of 100 in each subject of
+``scores.CLAIMS``, an ``entrance_score`` and ``project_hours``. A missed exam is null.
+"""

@@ -1 +1,6 @@
-"""Landing page experiments."""
+"""Landing page experiments.
+
+``page_visits`` has a row per ``user_id``, with the ``experiment_id``, ``visited_at``, ``test_group`` (control
+or treatment), ``landing_page`` (old or new), ``time_spent_on_the_page`` and ``converted`` (yes or no). The user
+is described by ``language_preferred``, ``age_group``, ``subscription_status`` and weekly ``engagement_time``.
+"""

@@ -1 +1,5 @@
-"""CSV deliveries: census records and show ratings."""
+"""CSV deliveries: census records and show ratings.
+
+Both arrive as files with headers, or as the table of lines that :mod:`tablewright.sources.csv_files` describes.
+Their fields are those of ``census.LAYOUT`` and ``shows.LAYOUT``.
+"""

@@ -1 +1,7 @@
-"""Hotel bookings and their cancellations."""
+"""Hotel bookings and their cancellations.
+
+``hotel_bookings`` has a row per ``booking_id``, with a ``booking_status`` of Canceled or another text, the
+``avg_price_per_room``, ``lead_time``, ``market_segment_type``, ``arrival_month``, the flags ``repeated_guest``
+and ``required_car_parking_space``, and ``no_of_...`` counts of guests, nights, requests and earlier bookings.
+The models take every further column as a feature.
+"""

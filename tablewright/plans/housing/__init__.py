@@ -1 +1,6 @@
-"""Property sales."""
+"""Property sales.
+
+``housing_sales`` has a row per ``sale_id``, in entry order, with the five ``cleaning.CATEGORIES``, ``price``,
+``distance`` to the centre, ``year_built``, ``rooms``, ``bedroom`` and ``bathroom``. ``sale_date`` and
+``building_area`` are text as it was typed in.
+"""

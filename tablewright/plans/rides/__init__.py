@@ -1 +1,6 @@
-"""Hourly pickup reports of ride fleets, with the weather."""
+"""Hourly pickup reports of ride fleets, with the weather.
+
+``ride_pickups`` has a row per delivery of a ``report_id``: the ``pickups`` of one ``fleet_id`` in one
+``borough``, during the hour that the text ``pickup_dt`` names. It also holds the nine ``measures.WEATHER``
+columns, the holiday flag ``hday`` and the time the report was first ``received_at``.
+"""

@@ -30,7 +30,7 @@ from tablewright.operators.evaluation import (
 from tablewright.operators.grouping import level_shares
 from tablewright.operators.normality import jarque_bera, probability_plot, shapiro_wilk
 from tablewright.operators.quantiles import Distribution
-from tablewright.runtime import concurrently, materialize
+from tablewright.runtime import materialize
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import literal_table
 
@@ -152,7 +152,7 @@ def run_tree_study(
     grow = partial(CountedTree.grow, examples, F.expr(IS_TRAIN))
     tasks = {weights: partial(grow, unpruned, weights) for weights in (EQUAL_WEIGHTS, class_weights)}
     tasks["folds"] = partial(FoldTrees, examples.split("train"), [*candidates, unpruned], class_weights=class_weights)
-    grown = concurrently(spark, tasks)
+    grown = examples.side_by_side(tasks)
 
     trials = grown["folds"].trials(candidates, metric)
     out.report("settings_tried", trial_table(spark, {tuned_name: trials}))

@@ -1 +1,4 @@
-"""Tables of numeric vectors."""
+"""Tables of numeric vectors.
+
+``embeddings`` has a row per ``vec_id`` with an array ``embedding``.
+"""

@@ -1 +1,5 @@
-"""Work visa applications and their outcomes."""
+"""Work visa applications and their outcomes.
+
+``visa_cases`` has a row per ``case_id``, with a ``case_status`` of Certified or another text, the three
+``cases.NUMBERS`` and the ``cases.TRAITS``. The models take every further text column as a feature.
+"""

@@ -139,9 +139,11 @@ def submit(spark: SparkSession, pool: ThreadPoolExecutor, task: Callable[[], Res
     return pool.submit(inheritable_thread_target(spark)(task))
 
 
-def concurrently(spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def concurrently(
+    spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> dict[Key, Result]:
     """Run independent chains of Spark jobs side by side and return their results under the same keys."""
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = {key: submit(spark, pool, task) for key, task in tasks.items()}
         return {key: future.result() for key, future in futures.items()}

@@ -30,7 +30,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """Sample tables of a few thousand rows, enough to judge a model on."""
+    """Sample tables of a few thousand rows, enough to measure a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

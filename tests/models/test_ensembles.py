@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -54,6 +55,11 @@ def test_a_fit_does_not_depend_on_the_order_or_partitioning_of_the_source(exampl
     assert list(scores(forest.fit(reshuffled), examples)) == list(scores(forest.fit(examples), examples))
 
 
+def test_tables_that_fill_the_cores_are_fitted_one_model_at_a_time(examples):
+    assert examples.fits_at_once > 1
+    assert replace(examples, size=10**12).fits_at_once == 1
+
+
 def test_adaptive_boosting_reweights_as_samme_does(examples, terms, frame, monkeypatch):
     monkeypatch.setattr(adaboost, "CHECKPOINT_ROUNDS", 2)
     model = AdaBoost(rounds=5, depth=2, rate=0.7).fit(examples)

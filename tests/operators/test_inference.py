@@ -158,5 +158,11 @@ def test_bootstrap_does_not_depend_on_partitioning(rows):
     assert first.ci_low["alone"] == first["mean"]["alone"] == first.ci_high["alone"]
 
 
+def test_bootstrap_keeps_groups_apart_that_differ_only_in_which_key_is_null(spark):
+    keys = ["if(id < 50, 1, null) as a", "if(id < 50, null, 1) as b"]
+    intervals = estimation.bootstrap_intervals(spark.range(130).selectExpr("id", *keys), "id", ["a", "b"]).toPandas()
+    np.testing.assert_allclose((intervals.ci_low + intervals.ci_high) / 2, intervals["mean"], atol=1)
+
+
 def test_an_empty_population_gives_no_samples(rows):
     assert estimation.sample_means(rows.where("x is null"), "id", "x", sizes=[5], replicates=3).count() == 0
