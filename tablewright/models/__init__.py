@@ -1,5 +1,6 @@
 """Regression, trees and ensembles, with the diagnostics and tuning around them.
 
 Trees, forests and gradient boosting are MLlib's. This package adds what MLlib lacks: term selection from a
-single scan, pruning, AdaBoost, bagged logistic models, stacking, and stratified searches run side by side.
+single scan, pruning, adaptive and penalised boosting, bagged logistic models, stacking, and stratified
+searches that share their passes over the rows.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -32,6 +33,8 @@ FULL_TASK_ROWS = 500_000
 QUEUED_TASKS_PER_CORE = 4
 # Merging equal rows pays once there are this many for each different one.
 POOLING_GAIN = 8
+# Boosters that share their passes each keep nine bytes per row, so only this many are fitted together.
+FITS_PER_PASS = 30
 
 
 def task_count(rows: int) -> int:
@@ -163,16 +166,41 @@ class Model(Scorer, Protocol):
 class Learner(Protocol):
     """A kind of model with its settings, as a frozen dataclass.
 
-    One with a setting ``rounds`` is a booster, and its model offers ``after(rounds)``.
+    One with a setting ``rounds`` is a booster, and its model offers ``after(rounds)``. One that can fit
+    several folds and settings in the same passes offers ``fit_together(examples, learners, left_out)``.
     """
 
     def fit(self, examples: Examples) -> Model:
         """Fit on all of ``examples``."""
 
 
+def sharing_passes(learners: Mapping[Key, Learner]) -> list[tuple[Key, ...]]:
+    """The keys in groups whose learners are fitted in the same passes over the rows."""
+    groups = []
+    for kind in dict.fromkeys(map(type, learners.values())):
+        alike = [key for key, learner in learners.items() if type(learner) is kind]
+        size = FITS_PER_PASS if hasattr(kind, "fit_together") else 1
+        groups += [tuple(alike[start : start + size]) for start in range(0, len(alike), size)]
+    return groups
+
+
+def fit_group(examples: Examples, learners: Sequence[Learner], left_out: Sequence[int | None]) -> list[Model]:
+    """Fit one group of :func:`sharing_passes`, each learner without its ``fold`` in ``left_out``, if it has one."""
+    if hasattr(learners[0], "fit_together"):
+        return learners[0].fit_together(examples, learners, left_out)
+    parts = [examples if fold is None else examples.where(F.col("fold") != fold) for fold in left_out]
+    return [learner.fit(part) for learner, part in zip(learners, parts)]
+
+
 def fit_all(examples: Examples, learners: Mapping[str, Learner]) -> dict[str, Model]:
     """Fit several learners side by side."""
-    return examples.side_by_side({name: partial(learner.fit, examples) for name, learner in learners.items()})
+
+    def fit(names: Sequence[str]) -> dict[str, Model]:
+        return dict(zip(names, fit_group(examples, [learners[name] for name in names], [None] * len(names))))
+
+    groups = {names: partial(fit, names) for names in sharing_passes(learners)}
+    models = ChainMap(*examples.side_by_side(groups).values())
+    return {name: models[name] for name in learners}
 
 
 def with_feature_sql(rows: DataFrame, name: str, sql: str) -> DataFrame:

@@ -8,13 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tablewright.models import adaboost
+from tablewright.models import binned
 from tablewright.models.adaboost import AdaBoost
 from tablewright.models.balancing import oversampled, undersampled
 from tablewright.models.ensembles import BaggedLogit, DecisionTree, Forest, GradientBoosting
 from tablewright.models.examples import Examples, as_pipeline
+from tablewright.models.level_trees import LevelTree
+from tablewright.models.penalised_boosting import PenalisedBoosting
 from tablewright.models.stacking import fit_stack
-from tablewright.models.tree_shape import TreeShape
 from tablewright.models.tuning import cross_validate, grid, select_and_fit
 from tests import brute_force
 from tests.support import by_key
@@ -24,18 +25,18 @@ def scores(model, examples: Examples) -> np.ndarray:
     return by_key(model.score(examples.rows, "score").select("key", "score"), "key").score.to_numpy()
 
 
-def tree_predictions(tree: TreeShape, points: np.ndarray) -> np.ndarray:
+def tree_predictions(tree: LevelTree, points: np.ndarray) -> np.ndarray:
     def descend(point: np.ndarray, node: int = 0) -> float:
-        if tree.feature[node] < 0:
-            return tree.number[node]
-        return descend(point, node + 1 if point[tree.feature[node]] <= tree.number[node] else tree.upper[node])
+        if node >= len(tree.feature):
+            return tree.value[node - len(tree.feature)]
+        return descend(point, 2 * node + 1 if point[tree.feature[node]] <= tree.cut[node] else 2 * node + 2)
 
     return np.array([descend(point) for point in points])
 
 
 @pytest.mark.parametrize(
     "learner",
-    [DecisionTree(3), Forest(10, depth=4), GradientBoosting(5), AdaBoost(4), BaggedLogit(3)],
+    [DecisionTree(3), Forest(10, depth=4), GradientBoosting(5), PenalisedBoosting(5), AdaBoost(4), BaggedLogit(3)],
     ids=lambda learner: type(learner).__name__,
 )
 def test_a_model_generalises_and_its_saved_pipeline_predicts_the_same(learner, examples, rows, frame, tmp_path):
@@ -61,7 +62,7 @@ def test_tables_that_fill_the_cores_are_fitted_one_model_at_a_time(examples):
 
 
 def test_adaptive_boosting_reweights_as_samme_does(examples, terms, frame, monkeypatch):
-    monkeypatch.setattr(adaboost, "CHECKPOINT_ROUNDS", 2)
+    monkeypatch.setattr(binned, "CHECKPOINT_ROUNDS", 2)
     model = AdaBoost(rounds=5, depth=2, rate=0.7).fit(examples)
     weights, in_favour = np.ones(len(frame)), 0.0
     for member in model.members:
