@@ -14,7 +14,6 @@ from tablewright.operators.estimation import t_intervals
 from tablewright.operators.grouping import breakdown_levels, condition_shares
 from tablewright.operators.outliers import box_statistics, quartile_fences
 from tablewright.operators.quantiles import Distribution
-from tablewright.runtime import cached
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_table
 
@@ -125,10 +124,13 @@ def duplicate_groups(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per repeat, with the lowest id among its twins and their number. Writes ``repeats`` and ``row_counts``.
     """
     bookings = read_table(spark, data_dir, TABLE)
-    with cached(first_entries(bookings, KEY)) as firsts, JobOutput(spark, "duplicate_groups", out_dir) as out:
-        repeats = repeated_entries(bookings, firsts, KEY)
-        out.report("row_counts", repeat_counts(firsts))
-        return out.store("repeats", repeats.select(KEY, "first_booking_id", "copies"))
+    repeats = repeated_entries(bookings, first_entries(bookings, KEY), KEY).select(KEY, "first_booking_id", "copies")
+    with JobOutput(spark, "duplicate_groups", out_dir) as out:
+        repeats = out.store("repeats", repeats)
+        counts = repeats.agg(F.count("*").alias("n")).withColumn("total_rows", bookings.agg(F.count("*")).scalar())
+        columns = ["total_rows", "total_rows - n as distinct_rows", "n as repeated_rows"]
+        out.report("row_counts", counts.selectExpr(*columns))
+    return repeats
 
 
 def histogram_auto_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

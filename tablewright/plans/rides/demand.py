@@ -12,14 +12,15 @@ from tablewright.functions.columns import complete_rows, fan_out
 from tablewright.functions.dates import WEEKDAYS, month_name, parse_day_first_time, weekday_name, weekday_number
 from tablewright.functions.numbers import ratio, total
 from tablewright.operators.estimation import t_intervals
-from tablewright.operators.imputation import fill_with_group_mean
+from tablewright.operators.joins import join_groups
 from tablewright.operators.profiling import null_counts
-from tablewright.runtime import cached, materialize
+from tablewright.runtime import materialize
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_table
 
 TABLE = "ride_pickups"
 UNKNOWN_BOROUGH = {"borough": "Unknown"}
+FILLED = ["borough", "temp_f"]
 IS_USABLE = "pickup_time is not null and pickups is not null"
 
 
@@ -34,8 +35,8 @@ def ride_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A missing temperature becomes the mean of the same borough and month. Reports whose time cannot be read
     are set aside.
 
-    One row per report. Writes ``clean_reports`` with all weather columns, ``unreadable_times``,
-    ``nulls_before``, ``nulls_after``, ``missing_temperatures`` and the ``time_span``.
+    One row per report. Writes ``clean_reports`` with all weather columns and the borough and temperature as
+    reported, ``unreadable_times``, ``nulls_before``, ``nulls_after``, ``missing_temperatures`` and the ``time_span``.
     """
     time = F.col("pickup_time")
     calendar = {
@@ -45,18 +46,28 @@ def ride_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "start_hour": F.hour(time),
         "week_day": weekday_name(time),
     }
-    delivered = with_pickup_time(read_table(spark, data_dir, TABLE).distinct())
-    with cached(delivered) as reports, JobOutput(spark, "ride_clean_table", out_dir) as out:
-        readable = reports.where(time.isNotNull()).drop("pickup_dt")
-        dated = readable.withColumns(calendar).fillna(UNKNOWN_BOROUGH)
-        filled = fill_with_group_mean(dated, "temp_f", ["borough", "start_year", "start_month"])
-        out.report("unreadable_times", reports.where(time.isNull()).drop("pickup_time"))
-        out.report("nulls_before", null_counts(readable))
-        out.report("time_span", readable.agg(F.min(time).alias("first_pickup"), F.max(time).alias("last_pickup")))
-        days = dated.where("temp_f is null").groupBy("borough", "start_year", "start_month", "start_day")
-        out.report("missing_temperatures", days.agg(F.count("*").alias("reports")))
+    month, originals = ["borough", "start_year", "start_month"], {name: f"reported_{name}" for name in FILLED}
+
+    def dated(deliveries: DataFrame) -> DataFrame:
+        reports = with_pickup_time(deliveries).where(time.isNotNull()).drop("pickup_dt").distinct()
+        as_reported = {original: F.col(name) for name, original in originals.items()}
+        return reports.withColumns(calendar | as_reported).fillna(UNKNOWN_BOROUGH)
+
+    delivered = read_table(spark, data_dir, TABLE)
+    # The means need four columns only, and the reports read the stored table, so no copy of the rows is held.
+    temperatures = dated(complete_rows(delivered.select("report_id", "pickup_dt", *FILLED), ["temp_f"]))
+    means = temperatures.groupBy(month).agg(F.avg("temp_f").alias("_mean"), F.count("*").alias("_size"))
+    with JobOutput(spark, "ride_clean_table", out_dir) as out:
+        out.report("unreadable_times", with_pickup_time(delivered).where(time.isNull()).drop("pickup_time").distinct())
+        joined = join_groups(dated(delivered), means, month, size="_size")
+        filled = joined.withColumn("temp_f", F.coalesce("temp_f", "_mean")).drop("_mean", "_size")
         clean = out.store("clean_reports", filled)
-        out.report("nulls_after", null_counts(clean))
+        unfilled = clean.withColumns({name: F.col(original) for name, original in originals.items()})
+        out.report("nulls_before", null_counts(unfilled.drop(*calendar, *originals.values())))
+        out.report("nulls_after", null_counts(clean.drop(*originals.values())))
+        out.report("time_span", clean.agg(F.min(time).alias("first_pickup"), F.max(time).alias("last_pickup")))
+        days = clean.where("reported_temp_f is null").groupBy(*month, "start_day")
+        out.report("missing_temperatures", days.agg(F.count("*").alias("reports")))
     return clean.select("report_id", "borough", "pickups", "temp_f", "hday", *calendar)
 
 
