@@ -23,8 +23,9 @@ WINDOW_WORDS = 10
 # The most hashes in one broadcast, eight bytes each. A larger set is split, and the documents are scanned per part.
 BROADCAST_HASHES = 8_000_000
 
-_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests single characters against a bit set but ranges one by one, which here is ten times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_GAP, _WORD = f"[{_SEPARATORS}]", f"[^{_SEPARATORS}]+"
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int, item_key: str, item_text: str) -> DataFrame:
