@@ -47,6 +47,16 @@ class PieceModel:
         """
         return blockwise(self.encode_texts, text, "array<int>")
 
+    def encode_checked(self, text: ColumnOrName = "text") -> Column:
+        """``struct<ids, round_trip>``: :meth:`encode`, and whether decoding in the same call gives the text back."""
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            intact = pc.equal(self.decode_ids(ids), texts.cast(pa.binary())).fill_null(True)
+            return pa.StructArray.from_arrays([ids, intact], ["ids", "round_trip"])
+
+        return blockwise(both_ways, text, "ids array<int>, round_trip boolean")
+
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of an array of ids, with markers as blanks and without the blank that encoding puts first.
 

@@ -81,12 +81,8 @@ def encoded_documents(documents: DataFrame, model_path: str | None = None) -> Da
     The model defaults to ``PIECE_MODEL_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
     model = load_piece_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    return documents.select("doc_id", "text", model.encode("text").alias("ids")).select(
-        "doc_id",
-        "ids",
-        F.expr("coalesce(array_size(ids), 0L) as n_tokens"),
-        model.decode("ids").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = documents.select("doc_id", model.encode_checked("text").alias("coded"))
+    return encoded.selectExpr("doc_id", "coded.ids", "coalesce(array_size(coded.ids), 0L) n_tokens", "coded.round_trip")
 
 
 def personal_data_report(documents: DataFrame, detector: PiiDetector) -> DataFrame:
