@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.llm.rows import packed, unpacked
 from tablewright.llm.urls import host_of, path_steps
 from tablewright.operators.joins import join_groups
+from tablewright.operators.ordering import with_running_totals
 from tablewright.runtime import measured
 
 _DAY = 86_400 * 10**6
@@ -36,14 +37,16 @@ def validity_intervals(history: DataFrame) -> DataFrame:
         .select("list_name", *_address("pattern"), F.col("changed_at").cast("timestamp"), "action")
         .dropna()
         .groupBy(*_ENTRY, "changed_at")
-        .agg(F.bool_or(F.col("action") == "add").alias("listed"))
+        .agg(F.bool_and(F.col("action") == "remove").cast("int").alias("removals"))
     )
-    # Feeds repeat themselves. Dropping repeats day by day first leaves few rows for the window over all time.
-    for scope in ([*_ENTRY, F.to_date("changed_at")], _ENTRY):
-        in_order = Window.partitionBy(*scope).orderBy("changed_at")
-        changes = changes.withColumn("before", F.lag("listed").over(in_order)).where("not listed <=> before")
-    intervals = changes.withColumn("valid_to", F.lead("changed_at").over(in_order)).where("listed")
-    return intervals.select(*_ENTRY, F.col("changed_at").alias("valid_from"), "valid_to")
+    # The changes since the previous removal make one interval. Counting removals in range slices, rather than in
+    # a window, spreads the history of a pattern that changes all the time over many tasks.
+    counted = with_running_totals(changes, ["changed_at"], ["removals"], _ENTRY)
+    intervals = counted.groupBy(*_ENTRY, F.expr("removals_running - removals")).agg(
+        F.expr("min(changed_at) filter (where removals = 0) as valid_from"),
+        F.expr("min(changed_at) filter (where removals = 1) as valid_to"),
+    )
+    return intervals.where("valid_from is not null").select(*_ENTRY, "valid_from", "valid_to")
 
 
 def judge_captures(
