@@ -15,7 +15,7 @@ from tablewright.plans.churn.classifiers import account_examples, training_accou
 from tablewright.plans.churn.exploration import FEATURES, KEY, LAYOUT, TABLE
 from tablewright.sources.files import VersionedFolder
 from tablewright.sources.tables import read_table
-from tablewright.streaming.landing import Landing, backfill_landing, run_until_caught_up, state_folder
+from tablewright.streaming.landing import BATCH_BYTES, Landing, run_until_caught_up, state_folder
 
 ACCOUNT_SCHEMA = f"{KEY} bigint, origin string, {LAYOUT.schema}"
 
@@ -50,11 +50,14 @@ def update_scores(spark: SparkSession, landing: Landing, model: PipelineModel, s
     return spark.read.schema(scores.schema).parquet(path)
 
 
-def stream_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_churn_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Train and save boosted trees on the training accounts, then score the test accounts as a stream.
 
     One row per test account. A rerun with the same ``out_dir`` loads the model and scores no account twice.
+    Files are read in batches of ``batch_bytes``, and each run takes in those that have arrived since the last.
     """
     state_dir = state_folder(spark, "stream_churn_scoring", out_dir)
     model = saved_model(read_table(spark, data_dir, TABLE), f"{state_dir}/model")
-    return update_scores(spark, backfill_landing(spark, data_dir, TABLE, ACCOUNT_SCHEMA, state_dir), model, state_dir)
+    return update_scores(spark, Landing.of_table(data_dir, TABLE, batch_bytes), model, state_dir)

@@ -9,7 +9,7 @@ from tablewright.functions.columns import cols, named
 from tablewright.operators.significance import pooled_z
 from tablewright.plans.experiments.landing_pages import EXPERIMENT, TABLE, converted
 from tablewright.streaming.keyed_table import KeyedTable
-from tablewright.streaming.landing import Landing, backfill_landing, run_until_caught_up, state_folder
+from tablewright.streaming.landing import BATCH_BYTES, Landing, run_until_caught_up, state_folder
 
 VISIT_SCHEMA = "experiment_id bigint, visited_at timestamp_ntz, test_group string, converted string"
 DAILY_SCHEMA = (
@@ -44,10 +44,13 @@ def update_monitor(spark: SparkSession, landing: Landing, state_dir: str) -> Dat
     return cumulative.withColumn("z", pooled_z(*cols(["yes_treatment", "n_treatment", "yes_control", "n_control"])))
 
 
-def stream_ab_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ab_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream all stored visits into the monitor of cumulative conversion rates.
 
     One row per experiment and day with visits, holding the counts so far and their z statistic.
+    Files are read in batches of ``batch_bytes``, and each run takes in those that have arrived since the last.
     """
     state_dir = state_folder(spark, "stream_ab_monitor", out_dir)
-    return update_monitor(spark, backfill_landing(spark, data_dir, TABLE, VISIT_SCHEMA, state_dir), state_dir)
+    return update_monitor(spark, Landing.of_table(data_dir, TABLE, batch_bytes), state_dir)

@@ -1,8 +1,7 @@
-"""Landing folders: reading them as streams, and backfilling them from a stored table."""
+"""Reading the files that arrive for a table as a stream, where they lie."""
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -13,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import nan_to_null
 from tablewright.runtime import scratch_path
-from tablewright.sources.files import VersionedFolder
 from tablewright.sources.tables import table_path
 
-BACKFILL_BATCHES = 3
+# A batch takes whole files up to this size in all, so a failure costs no more work than that.
+BATCH_BYTES = 64 * 2**30
 
 # State lives on disk, and a batch uploads only its changes to it.
 _STATE_SETTINGS = {
@@ -28,15 +27,21 @@ _settings_lock = threading.Lock()
 
 
 class Landing(NamedTuple):
-    """A folder in which Parquet files arrive, and how many of them one batch takes."""
+    """Where Parquet files arrive, and how many bytes of them one batch takes."""
 
     path: str
-    files_per_batch: int = 1000
+    batch_bytes: int = BATCH_BYTES
+
+    @classmethod
+    def of_table(cls, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> Landing:
+        """A table of a data folder. Spark streams a single file only if it is named by a pattern."""
+        return cls(table_path(data_dir, f"{{{table}}}"), batch_bytes)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows under a declared schema, with NaN read as null."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return nan_to_null(reader.parquet(self.path))
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
+        # By default Spark would skip a file that is a week older than the newest one, however late it arrives.
+        return nan_to_null(reader.option("maxFileAge", "36500d").parquet(self.path))
 
 
 def state_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -44,26 +49,6 @@ def state_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return f"{out_dir}/{job}" if out_dir else scratch_path(spark, job)
 
 
-def backfill_landing(spark: SparkSession, data_dir: str, table: str, schema: str, state_dir: str) -> Landing:
-    """A landing that delivers a stored table in several batches.
-
-    A table of many files is streamed where it lies. One of too few files is split into a copy first, once.
-    """
-    path = table_path(data_dir, table)
-    rows = spark.read.schema(schema).parquet(path)
-    files = len(rows.inputFiles())
-    copies = VersionedFolder(spark, f"{state_dir}/landing")
-    copy = copies.latest()
-    if copy is None and files >= BACKFILL_BATCHES:
-        return Landing(path, math.ceil(files / BACKFILL_BATCHES))
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    if copy is None:
-        copy = copies.begin("backfill")
-        rows.repartition(BACKFILL_BATCHES * files_per_batch).write.parquet(copy.path)
-        copies.publish(copy)
-    return Landing(copy.path, files_per_batch)
-
-
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Queries started in this block keep their state in RocksDB, unless the session's own settings say otherwise."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.duplicates import drop_streamed_copies
 from tablewright.plans.rides.demand import IS_USABLE, TABLE, UNKNOWN_BOROUGH, with_pickup_time
 from tablewright.streaming.keyed_table import KeyedTable
-from tablewright.streaming.landing import Landing, backfill_landing, run_until_caught_up, state_folder
+from tablewright.streaming.landing import BATCH_BYTES, Landing, run_until_caught_up, state_folder
 
 REPORT_SCHEMA = "report_id bigint, pickup_dt string, borough string, pickups int, received_at timestamp_ntz"
 DEMAND_SCHEMA = (
@@ -47,10 +47,13 @@ def update_hourly_demand(spark: SparkSession, landing: Landing, state_dir: str)
     return demand.read()
 
 
-def stream_ride_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ride_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream all stored pickup reports into the table of hourly demand per borough.
 
     One row per borough and hour, with the reports that arrived more than two hours after it began.
+    Files are read in batches of ``batch_bytes``, and each run takes in those that have arrived since the last.
     """
     state_dir = state_folder(spark, "stream_ride_hourly", out_dir)
-    return update_hourly_demand(spark, backfill_landing(spark, data_dir, TABLE, REPORT_SCHEMA, state_dir), state_dir)
+    return update_hourly_demand(spark, Landing.of_table(data_dir, TABLE, batch_bytes), state_dir)

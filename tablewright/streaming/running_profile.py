@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import stack_columns
+from tablewright.functions.columns import nan_to_null, stack_columns
 from tablewright.functions.numbers import positive, ratio, variance
 from tablewright.plans.rides.demand import TABLE, UNKNOWN_BOROUGH
-from tablewright.sources.files import VersionedFolder, entry_names
-from tablewright.sources.tables import read_table
+from tablewright.sources.files import Version, VersionedFolder
+from tablewright.sources.tables import read_raw_table
 from tablewright.streaming.keyed_table import KeyedTable
 from tablewright.streaming.landing import state_folder
 
@@ -64,29 +64,44 @@ class RunningProfile:
         return self._table.read().select(*self._keys, "n", "n_missing", "mean", std, "min_value", "max_value")
 
 
-def _monthly_deliveries(reports: DataFrame, path: str) -> dict[str, DataFrame]:
-    """Sort reports, once, into a folder per month of arrival, so that each delivery can be read on its own."""
-    spark, folder = reports.sparkSession, VersionedFolder(reports.sparkSession, path)
-    profiled = reports.fillna(UNKNOWN_BOROUGH).withColumn("month", F.trunc(F.to_date("received_at"), "month"))
-    rows = profiled.select("borough", *PROFILED, "month")
-    copy = folder.latest()
-    if copy is None:
-        copy = folder.begin("backfill")
-        rows.write.parquet(copy.path, partitionBy="month")
-        folder.publish(copy)
-    months = [name for name in entry_names(spark, copy.path) if name.startswith("month=")]
-    schema = rows.drop("month").schema
-    return {name.removeprefix("month="): spark.read.schema(schema).parquet(f"{copy.path}/{name}") for name in months}
+def _monthly_deliveries(reports: DataFrame, path: str) -> Iterator[tuple[str, DataFrame]]:
+    """Every delivery so far by name: the rows of one month of arrival in the files that one run took in.
+
+    Each run records which months the new files hold. A delivery then opens only its own files, and its month
+    reaches their scan as a range.
+    """
+    spark, intakes = reports.sparkSession, VersionedFolder(reports.sparkSession, path)
+    file, received = F.col("_metadata.file_path"), F.col("received_at")
+
+    def recorded(intake: Version) -> list[Row]:
+        return spark.read.schema("month date, files array<string>").parquet(intake.path).collect()
+
+    months = {intake: recorded(intake) for intake in intakes.published()}
+    taken_in = {name for rows in months.values() for row in rows for name in row.files}
+    arrived = reports.where(~file.isin(taken_in)).select(F.trunc(received, "month").alias("month"), file.alias("file"))
+    if not arrived.isEmpty():
+        intake = intakes.begin("intake")
+        arrived.groupBy("month").agg(F.collect_set("file").alias("files")).write.parquet(intake.path)
+        intakes.publish(intake)
+        months[intake] = recorded(intake)
+    for intake, rows in months.items():
+        for month, files in sorted(rows, key=lambda row: str(row.month)):
+            start = F.lit(month).cast(reports.schema["received_at"].dataType)
+            within = (received >= start) & (received < start + F.expr("interval 1 month"))
+            delivery = reports.where(file.isin(files) & (within if month else received.isNull()))
+            yield f"{month}-intake{intake.number}", delivery
 
 
 def incremental_profile_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the per-borough profile of the pickup reports by merging one month's delivery after another.
 
     One row per borough and measure, equal to a profile of the whole table. A rerun with the same ``out_dir``
-    skips the months that are merged.
+    merges only what new files have brought, be it a new month or more of an old one.
     """
     state_dir = state_folder(spark, "incremental_profile_merge", out_dir)
     profile = RunningProfile(spark, f"{state_dir}/profile", "borough", PROFILED)
-    for name, delivery in _monthly_deliveries(read_table(spark, data_dir, TABLE), f"{state_dir}/deliveries").items():
-        profile.merge(name, delivery)
+    merged = set(profile.merged_deliveries())
+    for name, delivery in _monthly_deliveries(read_raw_table(spark, data_dir, TABLE), f"{state_dir}/intakes"):
+        if name not in merged:
+            profile.merge(name, nan_to_null(delivery).fillna(UNKNOWN_BOROUGH))
     return profile.read()

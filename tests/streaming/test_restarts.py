@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -58,13 +59,46 @@ def test_upserts_replace_rows_apply_once_and_survive_snapshots(spark, out_dir, m
 
 @pytest.mark.parametrize("job", [stream_ride_hourly, stream_ab_monitor, incremental_profile_merge])
 def test_a_crashed_job_resumes_without_losing_or_doubling_rows(spark, rough_dir, out_dir, job):
+    file_by_file = {} if job is incremental_profile_merge else {"batch_bytes": 1}
     with crashing_before_publication(3):
-        job(spark, rough_dir, out_dir)
+        job(spark, rough_dir, out_dir, **file_by_file)
     expected = run_sql(sql_statement(job), rough_dir)
     assert_same_table(job(spark, rough_dir, out_dir).toArrow(), expected)
     assert_same_table(job(spark, rough_dir, out_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("first_files", [1, 3])
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_ride_hourly, "ride_pickups"),
+        (incremental_profile_merge, "ride_pickups"),
+        (stream_ab_monitor, "page_visits"),
+        (stream_churn_scoring, "telecom_accounts"),
+    ],
+)
+def test_a_rerun_takes_in_a_file_that_arrived_since(spark, small_dir, tmp_path, out_dir, job, table, first_files):
+    rows, folder = pq.read_table(f"{small_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    # The late file brings only test accounts, or else the rest of one month and the whole of the following ones.
+    order, late = ([("origin", "descending")], 20) if job is stream_churn_scoring else (rows.schema[0].name, 500)
+    rows = rows.sort_by(order)
+    folder.mkdir()
+    for number in range(first_files):
+        pq.write_table(rows[:-late][number::first_files], folder / f"{number}.parquet")
+    before = records(job(spark, str(tmp_path), out_dir))
+    pq.write_table(rows[-late:], folder / "late.parquet")
+    os.utime(folder / "late.parquet", (0, 10**9))
+
+    after = job(spark, str(tmp_path), out_dir)
+    if job is stream_churn_scoring:
+        model = PipelineModel.load(VersionedFolder(spark, f"{out_dir}/{job.__name__}/model").latest().path)
+        expected = score_accounts(read_table(spark, small_dir, table).where("origin = 'test'"), model).toArrow()
+    else:
+        expected = run_sql(sql_statement(job), small_dir)
+    assert_same_table(after.toArrow(), expected)
+    assert records(after) != before
+
+
 def test_reports_count_once_when_old_ones_arrive_in_a_later_run(spark, small_dir, out_dir, tmp_path):
     reports = pq.read_table(f"{small_dir}/ride_pickups.parquet").sort_by([("received_at", "descending")])
     landing = Landing(str(tmp_path / "landing"))
