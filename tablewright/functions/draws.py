@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from tablewright.functions.columns import ColumnOrName, cols
 
 # Fewer than one Poisson(1) draw in ten billion is larger.
 LARGEST_WEIGHT = 12
+# Constants of the SplitMix64 generator: its increment and its two multipliers.
+GOLDEN_GAMMA, _MULTIPLIER_1, _MULTIPLIER_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def random_bits(seed: str, *key: ColumnOrName) -> Column:
@@ -38,3 +41,19 @@ def poisson_weight(seed: str, *key: ColumnOrName) -> Column:
     fraction = random_fraction(seed, *key)
     steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(LARGEST_WEIGHT))
     return F.coalesce(*[F.when(fraction < step, count) for count, step in enumerate(steps)], F.lit(LARGEST_WEIGHT))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one, inside a task."""
+    values = (values ^ (values >> 30)) * _MULTIPLIER_1
+    values = (values ^ (values >> 27)) * _MULTIPLIER_2
+    return values ^ (values >> 31)
+
+
+def poisson_counts(mean: float, bits: np.ndarray) -> np.ndarray:
+    """A Poisson draw for each uniform unsigned 64-bit value, by inverting the distribution function."""
+    reach = 8 * math.sqrt(mean) + LARGEST_WEIGHT
+    counts = np.arange(max(int(mean - reach), 0), int(mean + reach))
+    log_masses = np.log(mean / np.maximum(counts, 1)).cumsum()
+    cumulative = np.exp(log_masses - log_masses.max()).cumsum()
+    return counts[0] + np.searchsorted(cumulative[:-1] / cumulative[-1], bits / 2.0**64, "right")

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,13 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols, columns_except
+from tablewright.operators.blocks import vector_block, vector_column
 from tablewright.operators.encoding import Design
 from tablewright.operators.sampling import stratified_folds
 from tablewright.runtime import MAX_CONCURRENT_JOBS, Key, Result, concurrently, materialize
 from tablewright.sources.tables import literal_table
 
 ClassWeights = tuple[float, float]
+# A model as a plain function, from a line of values per feature to a score per row.
+Predictor = Callable[[np.ndarray], np.ndarray]
 
+EQUAL_WEIGHTS: ClassWeights = (1.0, 1.0)
 SEED = 1
 # Small tables are spread over a few tasks; beyond that, tasks are added to keep them at a steady size.
 SMALL_TASK_ROWS = 10_000
@@ -31,10 +36,6 @@ SMALL_TABLE_TASKS = 8
 FULL_TASK_ROWS = 500_000
 # A fit pauses between its passes, so it takes several waiting tasks to keep a core busy.
 QUEUED_TASKS_PER_CORE = 4
-# Merging equal rows pays once there are this many for each different one.
-POOLING_GAIN = 8
-# Boosters that share their passes each keep nine bytes per row, so only this many are fitted together.
-FITS_PER_PASS = 30
 
 
 def task_count(rows: int) -> int:
@@ -49,14 +50,13 @@ class Examples:
     MLlib draws its random numbers per partition and row position. The rows are therefore laid out by their
     keys alone, which makes a fit the same whatever the order and partitioning of the source.
 
-    ``size`` is the number of rows stored, and ``different`` an estimate of the different vectors among them.
+    ``size`` is the number of rows stored.
     """
 
     rows: DataFrame
     design: Design
     regression: bool
     size: int
-    different: int
 
     @classmethod
     def of(
@@ -74,7 +74,7 @@ class Examples:
         Pass ``features`` if the rows already hold the terms as an array.
         """
         features = design.array() if features is None else features
-        size, different = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(features))).first()
+        size = rows.count()
         # Declaring the vector's length and the classes saves MLlib a pass over the rows in every fit.
         length = {"ml_attr": {"num_attrs": len(design.terms)}}
         classes = {} if regression else {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -84,7 +84,8 @@ class Examples:
             col(label).cast("double").alias("label", metadata=classes),
             *cols(keep),
         )
-        return cls(_laid_out(table, size), design, regression, size, different)
+        laid_out = table.repartition(task_count(size), "key").sortWithinPartitions("key")
+        return cls(materialize(laid_out), design, regression, size)
 
     @property
     def feature_names(self) -> list[str]:
@@ -130,21 +131,6 @@ class Examples:
         negative, positive = map(float, class_weights)
         return self.rows.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
 
-    def pooled(self, class_weights: ClassWeights) -> DataFrame:
-        """:meth:`weighted`, with equal rows merged into one of their summed weight if that leaves far fewer.
-
-        Coarse features allow only so many different rows, so a fit on the result stops growing with the table.
-        """
-        rows = self.weighted(class_weights)
-        if self.size < POOLING_GAIN * self.different:
-            return rows
-        merged = rows.groupBy("features", "label", "weight").agg(F.min("key").alias("key"), F.count("*").alias("n"))
-        return _laid_out(merged.withColumn("weight", F.col("weight") * F.col("n")), self.different)
-
-
-def _laid_out(rows: DataFrame, size: int) -> DataFrame:
-    return materialize(rows.repartition(task_count(size), "key").sortWithinPartitions("key"))
-
 
 class Scorer(Protocol):
     """Anything that predicts from ``features``."""
@@ -166,7 +152,7 @@ class Model(Scorer, Protocol):
 class Learner(Protocol):
     """A kind of model with its settings, as a frozen dataclass.
 
-    One with a setting ``rounds`` is a booster, and its model offers ``after(rounds)``. One that can fit
+    If ``STAGED_BY`` names its number of trees, its model offers ``after(trees)``. One that can fit
     several folds and settings in the same passes offers ``fit_together(examples, learners, left_out)``.
     """
 
@@ -179,8 +165,7 @@ def sharing_passes(learners: Mapping[Key, Learner]) -> list[tuple[Key, ...]]:
     groups = []
     for kind in dict.fromkeys(map(type, learners.values())):
         alike = [key for key, learner in learners.items() if type(learner) is kind]
-        size = FITS_PER_PASS if hasattr(kind, "fit_together") else 1
-        groups += [tuple(alike[start : start + size]) for start in range(0, len(alike), size)]
+        groups += [tuple(alike)] if hasattr(kind, "fit_together") else zip(alike)
     return groups
 
 
@@ -208,6 +193,16 @@ def with_feature_sql(rows: DataFrame, name: str, sql: str) -> DataFrame:
     return rows.withColumn("_x", vector_to_array(F.col("features"))).withColumn(name, F.expr(sql)).drop("_x")
 
 
+def prediction_array(predictors: Sequence[Predictor]) -> Column:
+    """Every predictor's score from ``features``. As SQL, thousands of nodes would be too long to compile."""
+
+    def predict(vectors: pa.Array) -> pa.Array:
+        columns = np.ascontiguousarray(vector_block(vectors).T)
+        return vector_column(np.column_stack([predictor(columns) for predictor in predictors]))
+
+    return F.arrow_udf(predict, "array<double>").asNondeterministic()(vector_to_array(F.col("features")))
+
+
 def with_scores(rows: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """Add one score column per model, named like it."""
     return reduce(lambda scored, name: models[name].score(scored, name), models, rows)

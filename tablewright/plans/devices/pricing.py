@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import complete_rows
-from tablewright.models.linear import LeastSquares, goldfeld_quandt, without
+from tablewright.models.linear import LeastSquares, LinearFit, goldfeld_quandt, without
 from tablewright.operators.encoding import Design
 from tablewright.operators.evaluation import regression_metrics
 from tablewright.operators.sampling import split_by_last_digit
@@ -65,6 +67,32 @@ def vif_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         return out.store("variance_inflation", factors)
 
 
+def family_drop_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show what the price model loses without each feature, a category taking all its indicators with it.
+
+    One row per feature, placed from the most to the least dispensable. All refits come from one scan of the
+    complete devices. Writes ``effects`` and the ``full_model``'s adjusted R² and RMSE.
+    """
+
+    def quality(fit: LinearFit) -> tuple[float | None, float | None]:
+        return fit.adjusted_r2, fit.residual_variance and math.sqrt(fit.residual_variance)
+
+    devices = complete_rows(read_table(spark, data_dir, TABLE))
+    design = Design.learn(devices, NUMBERS, CATEGORIES, constant=True, max_levels=None)
+    squares = LeastSquares.scan(devices, design, PRICE)
+    remaining = {feature: design.without(feature).names for feature in [*NUMBERS, *CATEGORIES]}
+    fits = {feature: squares.fit(terms) for feature, terms in remaining.items()}
+    ranked = sorted(fits, key=lambda name: (fits[name].adjusted_r2 is None, -(fits[name].adjusted_r2 or 0), name))
+    entries = [
+        (feature, squares.n, len(design.terms) - len(remaining[feature]), *quality(fits[feature]), place)
+        for place, feature in enumerate(ranked, start=1)
+    ]
+    schema = "feature string, n bigint, n_terms int, adj_r2_without double, rmse_without double, place int"
+    with JobOutput(spark, "family_drop_effects", out_dir) as out:
+        out.report("full_model", literal_table(spark, [quality(squares.fit())], "adj_r2 double, rmse double"))
+        return out.store("effects", literal_table(spark, entries, schema))
+
+
 def goldfeld_quandt_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the price model's errors grow along the entry order or with the days a device was used.
 
@@ -74,12 +102,14 @@ def goldfeld_quandt_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return goldfeld_quandt(devices, design, PRICE, {KEY: [KEY], "days_used": ["days_used", KEY]})
 
 
-def device_price_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def device_price_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shapiro: bool = False
+) -> DataFrame:
     """Build the price model from raw rows: fill, encode, drop collinear and insignificant terms, and check it.
 
     One row per term that is left; devices whose id ends in 0, 1 or 2 are held out for test. Writes
     ``nulls_by_stage``, ``inflation_before``, ``inflation_after``, ``dropped_terms`` and the tables of
-    :func:`report_linear_study`.
+    :func:`report_linear_study`, which also explains ``shapiro``.
     """
     filled = fill_specifications(read_table(spark, data_dir, TABLE))
     age = PRICE_YEAR - F.col("release_year").cast("long")
@@ -99,4 +129,4 @@ def device_price_study(spark: SparkSession, data_dir: str, out_dir: str | None =
         reasons = [(term, "collinear") for term in collinear] + [(term, "insignificant") for term in insignificant]
         steps = [(step, *entry) for step, entry in enumerate(reasons, start=1)]
         out.report("dropped_terms", literal_table(spark, steps, "step int, term string, reason string"))
-        return report_linear_study(out, devices, KEY, design, PRICE, squares.fit(), final)
+        return report_linear_study(out, devices, KEY, design, PRICE, squares.fit(), final, shapiro)

@@ -48,12 +48,14 @@ def _inflation_with_votes(shows: DataFrame, design: Design) -> DataFrame:
     return LeastSquares.scan(voted, wider, TARGET).inflation_table(shows.sparkSession)
 
 
-def show_rating_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def show_rating_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shapiro: bool = False
+) -> DataFrame:
     """Model ratings from the raw files: parse, fill gaps by group medians, fit, and keep the significant terms.
 
     One row per term that is left; lines whose id ends in 0, 1 or 2 are held out for test. Votes are left out,
     as they only repeat the audience figures. Writes the ``lines`` by status, the inflation factors with and
-    without votes, and the tables of :func:`report_linear_study`.
+    without votes, and the tables of :func:`report_linear_study`, which also explains ``shapiro``.
     """
     fields = [name for name in LAYOUT.types if name not in ("title", "description")]
     parsed = parse_records(read_feed_lines(spark, data_dir, FEED), LAYOUT)
@@ -72,4 +74,4 @@ def show_rating_study(spark: SparkSession, data_dir: str, out_dir: str | None =
         squares = LeastSquares.scan(train, design, TARGET)
         out.report("inflation_without_votes", lambda: squares.inflation_table(spark))
         final, _ = squares.eliminate(design.names)
-        return report_linear_study(out, usable, KEY, design, TARGET, squares.fit(), final)
+        return report_linear_study(out, usable, KEY, design, TARGET, squares.fit(), final, shapiro)

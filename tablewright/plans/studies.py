@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, fan_out
-from tablewright.models.ensembles import EQUAL_WEIGHTS
-from tablewright.models.examples import ClassWeights, Examples, Model, importance_table, score_table
+from tablewright.models.examples import EQUAL_WEIGHTS, ClassWeights, Examples, Model, importance_table, score_table
 from tablewright.models.linear import LinearFit, goldfeld_quandt, with_residuals
 from tablewright.models.logistic import LogisticData, LogitFit, elimination_table, sigmoid
 from tablewright.models.trees import UNPRUNED_DEPTH, CountedTree, TreeSettings
@@ -37,9 +36,9 @@ from tablewright.sources.tables import literal_table
 IS_TRAIN = "split = 'train'"
 # The values searched when bagged trees are tuned.
 BAGGING_CHOICES = {
-    "trees": [10, 20, 30, 40, 50],
+    "tree_feature_share": [0.7, 0.8, 0.9, 1.0],
     "row_share": [0.7, 0.8, 0.9, 1.0],
-    "feature_share": [0.7, 0.8, 0.9, 1.0],
+    "members": [10, 20, 30, 40, 50],
 }
 
 
@@ -53,11 +52,19 @@ def split_examples(
 
 
 def report_linear_study(
-    out: JobOutput, rows: DataFrame, key: str, design: Design, target: str, first: LinearFit, final: LinearFit
+    out: JobOutput,
+    rows: DataFrame,
+    key: str,
+    design: Design,
+    target: str,
+    first: LinearFit,
+    final: LinearFit,
+    shapiro: bool,
 ) -> DataFrame:
     """Write both models' errors per split and check the final one's residuals; return its coefficients.
 
-    The tables are ``coefficients``, ``metrics``, ``residuals``, ``equal_variance`` and three checks of normality.
+    The tables are ``coefficients``, ``metrics``, ``residuals``, ``equal_variance`` and two checks of normality.
+    ``shapiro`` adds the Shapiro-Wilk test, which sorts all residuals and has a p-value only up to 5,000 of them.
     """
     predictions = fan_out(
         {"model": F.lit(name), "terms": F.lit(len(fit.terms)), "fitted": design.weighted_sum(fit.coefficients)}
@@ -70,7 +77,8 @@ def report_linear_study(
     columns = [key, "split", "actual", "fitted", "residual"]
     residuals = out.store("residuals", with_residuals(rows, design, final, target).select(columns)).where(IS_TRAIN)
     out.report("residual_jarque_bera", jarque_bera(residuals, "residual"))
-    out.report("residual_shapiro_wilk", lambda: shapiro_wilk(Distribution.of(residuals, "residual")))
+    if shapiro:
+        out.report("residual_shapiro_wilk", lambda: shapiro_wilk(Distribution.of(residuals, "residual")))
     out.report("residual_probability_plot", lambda: probability_plot(residuals, "residual"))
     return out.store("coefficients", final.coefficient_table(out.spark)).select("term", "coefficient", "std_error")
 

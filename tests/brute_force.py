@@ -89,3 +89,18 @@ def eliminate(x: pd.DataFrame, y: pd.Series, fit: Callable[[pd.DataFrame, pd.Ser
         if 2 * tail <= 0.05:
             return terms
         x = x.drop(columns=strength.idxmin())
+
+
+def tree_means(x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int, split_size: int = 2) -> np.ndarray:
+    """Each row's leaf mean in the greedy tree that tries every split; for labels of 0 and 1 that is a Gini tree."""
+
+    def squared_error(rows: np.ndarray) -> float:
+        return weights[rows] @ (y[rows] - np.average(y[rows], weights=weights[rows])) ** 2
+
+    means = np.full(len(y), np.average(y, weights=weights))
+    sides = [column <= cut for column in x.T for cut in np.unique(column)[:-1] if depth and len(y) >= split_size]
+    best = min(sides, key=lambda side: squared_error(side) + squared_error(~side), default=None)
+    if best is not None and squared_error(best) + squared_error(~best) < squared_error(best | ~best) - 1e-9:
+        for side in (best, ~best):
+            means[side] = tree_means(x[side], y[side], weights[side], depth - 1, split_size)
+    return means

@@ -13,6 +13,13 @@ from tablewright.operators import blocks, joins, neighbours, order_statistics, o
 from tests.rough_data import write_rough_copy
 
 
+def sample_folder(scale: str) -> str:
+    """The sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """One local session for all tests."""
@@ -25,13 +32,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Sample tables of a few hundred rows."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Sample tables of a few thousand rows, enough to measure a model on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

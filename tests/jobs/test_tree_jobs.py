@@ -40,6 +40,14 @@ def assert_class_sizes(results: pd.DataFrame, sizes: pd.Series) -> None:
     assert set(zip(results.n, results.positives)) == {(sizes.sum(), sizes[1])}
 
 
+def settings_tried(spark, out_dir: str, job: str) -> dict[str, int]:
+    """How many different settings each model was scored with on five folds, of which exactly one won."""
+    trials = read_output(spark, out_dir, job, "settings_tried").toPandas()
+    assert set(trials.fold_scores.map(len)) == {5} and set(trials.groupby("model").best.sum()) == {1}
+    assert trials[trials.best].dropped_at.isna().all()
+    return trials.groupby("model").settings.nunique().to_dict()
+
+
 def test_rules_sort_every_patient_into_exactly_one_leaf(spark, data_dir, patients):
     rules = by_key(diabetes.tree_rules(spark, data_dir), "leaf_no")
     members = np.array([patients.eval(" and ".join(conditions)) for conditions in rules.conditions])
@@ -90,18 +98,32 @@ def test_hotel_trees(spark, data_dir, out_dir):
     assert read_output(spark, out_dir, "hotel_tree_study", "settings_tried").count() == 3 * 4 * 4
 
 
-def test_diabetes_ensembles(spark, data_dir, patients):
-    test = by_key(diabetes.diabetes_ensemble_study(spark, data_dir), "split", "model").loc["test"]
+def test_diabetes_ensembles(spark, data_dir, out_dir, patients):
+    test = by_key(diabetes.diabetes_ensemble_study(spark, data_dir, out_dir), "split", "model").loc["test"]
     assert_class_sizes(test, patients.diabetic.value_counts() * 3 // 10)
     assert len(test) == 6 and (skill(test) >= 0.2).all()
+    tried = settings_tried(spark, out_dir, "diabetes_ensemble_study")
+    assert tried == {"tree_tuned": 8 * 4 * 5 * 4, "forest_tuned": 4 * 4, "bagging_tuned": 4 * 4 * 5}
+
+
+def test_the_whole_bagging_grid(spark, data_dir, out_dir, patients):
+    trials = by_key(diabetes.bagging_grid_search(spark, data_dir, out_dir), "feature_percent", "row_percent", "members")
+    assert np.stack(trials.fold_recalls).shape == (80, 5) and trials.mean_recall.between(0.3, 0.8).all()
+    assert list(trials.index[trials.best]) == list(trials.dropna().index) == [trials.mean_recall.idxmax()]
+    (feature_percent, _, members), best = next(trials[trials.best].iterrows())
+    assert [len(set(names.split(","))) for names in best.member_features] == [8 * feature_percent // 100] * members
+    assert best.n_train == prepared.is_train(patients).sum() and best.test_precision >= 0.52
+    metrics = by_key(read_output(spark, out_dir, "bagging_grid_search", "metrics"), "split")
+    assert 0.3 <= metrics.recall["test"] == best.test_recall <= 0.8 < metrics.recall["train"]
 
 
-@pytest.mark.slow
-def test_credit_ensembles(spark, data_dir):
-    test = by_key(risk.credit_bagging_study(spark, data_dir), "split", "model").loc["test"]
+def test_credit_ensembles(spark, data_dir, out_dir):
+    test = by_key(risk.credit_bagging_study(spark, data_dir, out_dir), "split", "model").loc["test"]
     assert_class_sizes(test, load(data_dir, "credit_applications").dropna().risk.value_counts() * 3 // 10)
     assert len(test) == 6 and (skill(test) >= 0.18).all()
     assert test.recall.idxmax() == "forest_weighted"
+    tried = settings_tried(spark, out_dir, "credit_bagging_study")
+    assert tried == {"bagging_tuned": 80, "forest_tuned": 300, "forest_weighted": 400}
 
 
 def test_churn_importances(spark, data_dir):
@@ -143,6 +165,18 @@ def test_adaptively_boosted_visa_scores(spark, data_dir, out_dir):
     assert read_output(spark, out_dir, "adaboost_classifier", "boosting_rounds").count() == 50
 
 
+def test_out_of_bag_scores_are_honest(spark, data_dir, out_dir):
+    scores = by_key(approval.forest_out_of_bag(spark, data_dir, out_dir), "case_id")
+    draws, votes = np.stack(scores.draws), np.stack(scores.tree_probabilities)
+    assert scores.label.to_dict() == prepared.visa_cases(data_dir)[1].to_dict()
+    assert draws.shape == votes.shape == (len(scores), 30) and 0.35 <= np.mean(draws == 0) <= 0.39
+    np.testing.assert_allclose(scores.oob_probability, np.ma.array(votes, mask=draws > 0).mean(axis=1))
+    assert 0.78 <= roc_area(scores.label, scores.oob_probability) <= 0.89
+    assert roc_area(scores.label, scores.tree_probabilities.map(np.mean)) > 0.89
+    summary = read_output(spark, out_dir, "forest_out_of_bag", "summary").first()
+    assert summary == pytest.approx(((scores.predicted == scores.label).mean(), 0))
+
+
 def test_visa_resampling_leaves_validation_alone(spark, data_dir):
     results = by_key(approval.visa_resampling_comparison(spark, data_dir), "split", "variant", "model")
     sizes = prepared.visa_cases(data_dir)[1].value_counts()
@@ -154,12 +188,13 @@ def test_visa_resampling_leaves_validation_alone(spark, data_dir):
     assert len(results) == 30 and (skill(results.loc["validation"]) >= 0.3).all()
 
 
-@pytest.mark.slow
-def test_only_the_chosen_visa_model_meets_the_test_cases(spark, data_dir):
-    selection = by_key(approval.visa_tuned_selection(spark, data_dir), "model")
+def test_only_the_chosen_visa_model_meets_the_test_cases(spark, data_dir, out_dir):
+    selection = by_key(approval.visa_tuned_selection(spark, data_dir, out_dir), "model")
     chosen = selection.validation_f1.idxmax()
     assert list(selection.index[selection.chosen]) == list(selection.dropna().index) == [chosen]
     assert selection.test_accuracy[chosen] >= majority_share(prepared.visa_cases(data_dir)[1]) + 0.06
+    tried = settings_tried(spark, out_dir, "visa_tuned_selection")
+    assert tried == {"forest": 36, "adaboost": 12, "boosted": 72, "regularised": 108}
 
 
 def test_regularised_rental_predictions(spark, data_dir):
@@ -173,11 +208,12 @@ def test_rental_regressors(spark, data_dir):
     np.testing.assert_allclose(test.adj_r2, 1 - (1 - test.r2) * (test.n - 1) / (test.n - 17))
 
 
-@pytest.mark.slow
 def test_the_best_tuned_regressor_is_kept_and_works_on_raw_rows(spark, data_dir, out_dir):
     test = by_key(forecasts.bike_tuned_selection(spark, data_dir, out_dir), "split", "model").loc["test"]
     chosen = test.cross_validated_r2.idxmax()
     assert len(test) == 8 and list(test.index[test.chosen]) == [chosen] and test.r2[chosen] >= 0.65
+    tried = settings_tried(spark, out_dir, "bike_tuned_selection")
+    assert tried == {"forest_tuned": 135, "adaboost_tuned": 15, "boosted_tuned": 36, "regularised_tuned": 2_592}
 
     model = PipelineModel.load(output_path(spark, out_dir, "bike_tuned_selection", "model"))
     used = [*forecasts.NUMBERS, *forecasts.CATEGORIES, "cnt"]

@@ -8,15 +8,16 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tablewright.models import binned
+from tablewright.models import binned, tuning
 from tablewright.models.adaboost import AdaBoost
+from tablewright.models.bagging import BaggedTrees
 from tablewright.models.balancing import oversampled, undersampled
 from tablewright.models.ensembles import BaggedLogit, DecisionTree, Forest, GradientBoosting
 from tablewright.models.examples import Examples, as_pipeline
 from tablewright.models.level_trees import LevelTree
 from tablewright.models.penalised_boosting import PenalisedBoosting
 from tablewright.models.stacking import fit_stack
-from tablewright.models.tuning import cross_validate, grid, select_and_fit
+from tablewright.models.tuning import best_trial, cross_validate, grid, select_and_fit, successive_halving
 from tests import brute_force
 from tests.support import by_key
 
@@ -27,16 +28,19 @@ def scores(model, examples: Examples) -> np.ndarray:
 
 def tree_predictions(tree: LevelTree, points: np.ndarray) -> np.ndarray:
     def descend(point: np.ndarray, node: int = 0) -> float:
-        if node >= len(tree.feature):
-            return tree.value[node - len(tree.feature)]
-        return descend(point, 2 * node + 1 if point[tree.feature[node]] <= tree.cut[node] else 2 * node + 2)
+        if tree.lower[node] == node:
+            return tree.value[node]
+        return descend(point, tree.lower[node] + (point[tree.feature[node]] > tree.cut[node]))
 
     return np.array([descend(point) for point in points])
 
 
 @pytest.mark.parametrize(
     "learner",
-    [DecisionTree(3), Forest(10, depth=4), GradientBoosting(5), PenalisedBoosting(5), AdaBoost(4), BaggedLogit(3)],
+    [
+        *(DecisionTree(3), Forest(10, depth=4), BaggedTrees(depth=4), BaggedLogit(3)),
+        *(GradientBoosting(5), PenalisedBoosting(5), AdaBoost(4)),
+    ],
     ids=lambda learner: type(learner).__name__,
 )
 def test_a_model_generalises_and_its_saved_pipeline_predicts_the_same(learner, examples, rows, frame, tmp_path):
@@ -61,7 +65,7 @@ def test_tables_that_fill_the_cores_are_fitted_one_model_at_a_time(examples):
     assert replace(examples, size=10**12).fits_at_once == 1
 
 
-def test_adaptive_boosting_reweights_as_samme_does(examples, terms, frame, monkeypatch):
+def test_adaptive_boosting_reweights_as_samme_does(examples, terms, frame, any_size, monkeypatch):
     monkeypatch.setattr(binned, "CHECKPOINT_ROUNDS", 2)
     model = AdaBoost(rounds=5, depth=2, rate=0.7).fit(examples)
     weights, in_favour = np.ones(len(frame)), 0.0
@@ -79,7 +83,7 @@ def test_adaptive_boosting_stops_at_a_perfect_tree(rows, examples):
     assert [member.error for member in AdaBoost().fit(easy).members] == [0]
 
 
-def test_adaptive_regression_predicts_the_weighted_median(regression_examples, terms, frame):
+def test_adaptive_regression_predicts_the_weighted_median(regression_examples, terms, frame, any_size):
     model = AdaBoost(rounds=4, depth=2).fit(regression_examples)
     points, weights = terms[regression_examples.feature_names].to_numpy(), np.ones(len(frame))
     predictions = np.array([tree_predictions(member.tree, points) for member in model.members])
@@ -111,11 +115,14 @@ def test_a_stack_distrusts_a_base_model_that_only_memorises(examples):
     assert stack.combiner.coefficients["sound"] > 3 * stack.combiner.coefficients["memory"]
 
 
-def test_a_limited_grid_varies_every_setting_first():
-    choices = {"depth": [1, 2, 3], "leaf_size": [5, 9]}
-    limited, whole = grid(DecisionTree(), 4, **choices), grid(DecisionTree(), **choices)
-    assert limited[:3] == [DecisionTree(1, 5), DecisionTree(2, 9), DecisionTree(3, 5)]
-    assert len(set(limited)) == 4 and set(limited) < set(whole) and len(whole) == 6
+def test_halving_scores_every_setting_and_finishes_only_the_best(regression_examples, monkeypatch):
+    monkeypatch.setattr(tuning, "EXHAUSTIVE_FITS", 4)
+    candidates = grid(PenalisedBoosting(rate=0.2), l2=[10.0**power for power in range(6)], depth=[1, 3], rounds=[8, 20])
+    folded = regression_examples.with_folds(3)
+    halved, whole = (search(folded, candidates, "r2", 3) for search in (successive_halving, cross_validate))
+    assert [trial.settings for trial in halved] == candidates and best_trial(halved) == best_trial(whole)
+    assert [trial.dropped_at for trial in halved].count(None) == 2 * 2
+    assert all(early == full or early.dropped_at == tuning.FIRST_STAGE for early, full in zip(halved, whole))
 
 
 def test_a_search_refits_the_candidate_with_the_best_held_out_score(regression_examples):
