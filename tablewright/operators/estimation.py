@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import ColumnOrName, col, cols, named
 from tablewright.functions.distributions import t_quantile, z_critical
-from tablewright.functions.draws import random_bits, random_index
+from tablewright.functions.draws import GOLDEN_GAMMA, mix, poisson_counts, random_bits, random_index
 from tablewright.functions.numbers import clip, ratio, variance
 from tablewright.operators.blocks import vector_column
 from tablewright.operators.joins import join_on
@@ -22,6 +21,9 @@ from tablewright.operators.quantiles import value_frequencies
 from tablewright.operators.sampling import start_of_shuffle
 from tablewright.runtime import materialize
 
+# The bootstrap draws for as many values at once as fill a matrix of this size.
+DRAWS_AT_ONCE = 2**20
+
 
 def z_interval(mean: Column, n: Column, sigma: float, confidence: float = 0.95) -> dict[str, Column]:
     """``ci_low`` and ``ci_high`` around a mean when the population's deviation ``sigma`` is known."""
@@ -81,20 +83,19 @@ def bootstrap_intervals(
 
 
 def _resampled_parts(frequencies: DataFrame, keys: Sequence[str], resamples: int) -> DataFrame:
-    """For each run of one group's values within a task: its sum and size in every resample."""
+    """For each run of one group's values within a block: its sum and size in every resample."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, counts, seeds, groups = (batch[name].to_numpy() for name in ("value", "rows", "_seed", "_group"))
+        steps, height = np.arange(resamples, dtype=np.uint64) * GOLDEN_GAMMA, max(DRAWS_AT_ONCE // resamples, 1)
+        for block in (batch.slice(start, height) for batch in batches for start in range(0, len(batch), height)):
+            values, counts, seeds, groups = (block[name].to_numpy() for name in ("value", "rows", "_seed", "_group"))
+            bits = mix(seeds.view(np.uint64)[:, None] + steps)
+            taken = np.empty(bits.shape)
+            for count in np.unique(counts):
+                taken[counts == count] = poisson_counts(count, bits[counts == count])
             starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-            sums, sizes = np.zeros((2, len(starts), resamples))
-            for run, bounds in enumerate(pairwise([*starts, len(groups)])):
-                for row in range(*bounds):
-                    taken = np.random.default_rng(int(seeds[row]) % 2**64).poisson(counts[row], resamples)
-                    sums[run] += taken * values[row]
-                    sizes[run] += taken
-            runs = batch.select(list(keys)).take(starts)
-            yield runs.append_column("sums", vector_column(sums)).append_column("sizes", vector_column(sizes))
+            sums, sizes = (vector_column(np.add.reduceat(part, starts)) for part in (taken * values[:, None], taken))
+            yield block.select(list(keys)).take(starts).append_column("sums", sums).append_column("sizes", sizes)
 
     vectors = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("sums", "sizes")]
     schema = T.StructType([*frequencies.select(cols(keys)).schema.fields, *vectors])

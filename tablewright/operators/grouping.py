@@ -55,19 +55,25 @@ def levels_by_first_appearance(rows: DataFrame, column: str, order: str) -> Data
     return with_rank(seen, ["first_seen", column], "place")
 
 
-def crosstab(rows: DataFrame, predictor: str, outcome: str, by: Sequence[str] = ()) -> DataFrame:
+def crosstab(
+    rows: DataFrame, predictor: str, outcome: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """A contingency table in long form, with empty cells, margins, shares and expected counts.
 
     Rows with a null in either column are left out. ``margin`` says what a row sums over (``none``,
     ``level``, ``outcome`` or ``both``), and the summed side reads ``All``. ``bar_position`` orders the levels
     for a stacked bar chart by their count of the rarest outcome. The predictor may have any number of
-    levels; the outcome should have few, as each level gets a row for every one of them.
+    levels; the outcome should have few, as each level gets a row for every one of them. If ``rows`` are
+    already aggregated, ``weight`` names the column that says how many rows each stands for.
     """
     level, summed_levels = F.col("level"), F.col("level").isNull()
     pairs = rows.where(all_known([predictor, outcome])).select(
-        *cols(by), col(predictor).cast("string").alias("level"), col(outcome).cast("string").alias("outcome")
+        *cols(by),
+        col(predictor).cast("string").alias("level"),
+        col(outcome).cast("string").alias("outcome"),
+        (F.lit(1) if weight is None else col(weight)).alias("n"),
     )
-    cells = pairs.groupBy(*cols(by), level, "outcome").agg(F.count("*").alias("n"))
+    cells = pairs.groupBy(*cols(by), level, "outcome").agg(F.sum("n").alias("n"))
     # A null level collects the column totals.
     with_totals = cells.withColumn("level", F.explode(F.array(level, F.lit(None))))
     cells = with_totals.groupBy(*cols(by), level, "outcome").agg(F.sum("n").alias("n"))

@@ -7,8 +7,8 @@ for lack of rows, levels or variance, the last four are null and the group is st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Callable, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,20 @@ def _summarise(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> Data
     return rows.groupBy(cols(by)).agg(*named(aggregates))
 
 
+class Test(NamedTuple):
+    """A test in its two steps, so that several tests can share one aggregation.
+
+    ``conclude`` takes a table with the ``aggregates`` of each group, whatever else it holds.
+    """
+
+    aggregates: dict[str, Column]
+    conclude: Callable[[DataFrame], DataFrame]
+
+    def run(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Both steps, for this test alone."""
+        return self.conclude(_summarise(rows, by, **self.aggregates))
+
+
 def _with_statistic(summary: DataFrame, statistic: Column, dof: Column | None) -> DataFrame:
     defined_dof = F.when(F.col("statistic").isNotNull(), dof).cast("double")
     return summary.withColumn("statistic", statistic).withColumn("dof", defined_dof)
@@ -110,6 +124,24 @@ def paired_t_test(
     return t_test(rows, col(after).cast("double") - col(before), 0.0, alternative, by, smallest_sd=1e-9)
 
 
+def welch(value: ColumnOrName, first: Column, second: Column, alternative: Alternative = "two-sided") -> Test:
+    """:func:`welch_t_test` in two steps."""
+
+    def sample(member: Column) -> Column:
+        values = F.when(member, col(value))
+        error = ratio(variance(values), F.count(values))
+        return F.struct(F.count(values).alias("n"), F.avg(values).alias("mean"), error.alias("error"))
+
+    def conclude(samples: DataFrame) -> DataFrame:
+        a, b = F.col("_a"), F.col("_b")
+        summary = samples.withColumns({"n": a.n + b.n, "estimate": a.mean - b.mean})
+        error = a.error + b.error
+        dof = ratio(error**2, ratio(a.error**2, a.n - 1) + ratio(b.error**2, b.n - 1))
+        return _t_result(summary, ratio("estimate", F.sqrt(error)), dof, alternative).drop("_a", "_b")
+
+    return Test({"_a": sample(first), "_b": sample(second)}, conclude)
+
+
 def welch_t_test(
     rows: DataFrame,
     value: ColumnOrName,
@@ -119,18 +151,7 @@ def welch_t_test(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Compare the mean where ``first`` holds with that where ``second`` does, variances being unequal."""
-
-    def sample(member: Column) -> Column:
-        values = F.when(member, col(value))
-        error = ratio(variance(values), F.count(values))
-        return F.struct(F.count(values).alias("n"), F.avg(values).alias("mean"), error.alias("error"))
-
-    a, b = F.col("_a"), F.col("_b")
-    summary = _summarise(rows, by, _a=sample(first), _b=sample(second))
-    summary = summary.withColumns({"n": a.n + b.n, "estimate": a.mean - b.mean})
-    error = a.error + b.error
-    dof = ratio(error**2, ratio(a.error**2, a.n - 1) + ratio(b.error**2, b.n - 1))
-    return _t_result(summary, ratio("estimate", F.sqrt(error)), dof, alternative).drop("_a", "_b")
+    return welch(value, first, second, alternative).run(rows, by)
 
 
 def proportion_test(
@@ -154,6 +175,23 @@ def pooled_z(yes_first: Column, n_first: Column, yes_second: Column, n_second: C
     return ratio(ratio(yes_first, n_first) - ratio(yes_second, n_second), error)
 
 
+def two_proportions(success: Column, first: Column, second: Column, alternative: Alternative = "two-sided") -> Test:
+    """:func:`two_proportion_test` in two steps."""
+    counts = {
+        "yes_first": F.count_if(first & success),
+        "n_first": F.count(F.when(first, success)),
+        "yes_second": F.count_if(second & success),
+        "n_second": F.count(F.when(second, success)),
+    }
+
+    def conclude(counted: DataFrame) -> DataFrame:
+        lift = ratio("yes_first", "n_first") - ratio("yes_second", "n_second")
+        summary = counted.withColumns({"n": F.col("n_first") + F.col("n_second"), "estimate": lift})
+        return _z_result(summary, pooled_z(*cols(counts)), alternative)
+
+    return Test(counts, conclude)
+
+
 def two_proportion_test(
     rows: DataFrame,
     success: Column,
@@ -163,16 +201,7 @@ def two_proportion_test(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Compare the share of successes where ``first`` holds with that where ``second`` does."""
-    counts = {
-        "yes_first": F.count_if(first & success),
-        "n_first": F.count(F.when(first, success)),
-        "yes_second": F.count_if(second & success),
-        "n_second": F.count(F.when(second, success)),
-    }
-    lift = ratio("yes_first", "n_first") - ratio("yes_second", "n_second")
-    summary = _summarise(rows, by, **counts)
-    summary = summary.withColumns({"n": F.col("n_first") + F.col("n_second"), "estimate": lift})
-    return _z_result(summary, pooled_z(*cols(counts)), alternative)
+    return two_proportions(success, first, second, alternative).run(rows, by)
 
 
 def variance_test(
@@ -232,10 +261,18 @@ def anova(rows: DataFrame, value: ColumnOrName, factor: ColumnOrName, by: Sequen
     values = F.when(col(factor).isNotNull(), col(value)).alias("_value")
     samples = rows.select(*cols(by), col(factor).alias("_level"), values)
     keys = [*cols(by), F.col("_level")]
-    squares = F.coalesce(variance("_value") * (F.count("_value") - 1), F.lit(0.0))
-    levels = samples.groupingSets([keys, keys[:-1]], *keys).agg(
-        (F.grouping("_level") == 1).alias("overall"), F.count("_value").alias("size"), squares.alias("squares")
-    )
+    levels = samples.groupingSets([keys, keys[:-1]], *keys).agg(*named(level_squares("_value", "_level")))
+    return anova_of_squares(levels, by)
+
+
+def level_squares(value: str, factor: str) -> dict[str, Column]:
+    """The aggregates of :func:`anova`, for grouping sets with and without ``factor``; a null level has no values."""
+    squares = F.coalesce(variance(value) * (F.count(col(value)) - 1), F.lit(0.0))
+    return {"overall": F.grouping(col(factor)) == 1, "size": F.count(col(value)), "squares": squares}
+
+
+def anova_of_squares(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`anova` from a table of :func:`level_squares`."""
     overall = F.col("overall")
     n, occurring = total(F.when(overall, F.col("size"))), F.count_if(~overall & (F.col("size") > 0))
     within = F.sum(F.when(~overall, F.col("squares")))

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import complete_rows
+from tablewright.functions.columns import complete_rows, named
 from tablewright.functions.distributions import binomial_cdf, binomial_pmf
 from tablewright.operators import quantiles
 from tablewright.operators.duplicates import first_entries, repeat_counts
 from tablewright.operators.grouping import breakdown_levels, crosstab, union_labelled
 from tablewright.operators.profiling import null_counts
 from tablewright.operators.quantiles import Distribution
-from tablewright.operators.significance import anova, independence_test, t_test, two_proportion_test, welch_t_test
+from tablewright.operators.significance import (
+    anova_of_squares,
+    independence_test,
+    level_squares,
+    t_test,
+    two_proportions,
+    welch,
+)
+from tablewright.runtime import measured
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_table
 
@@ -46,16 +54,24 @@ def landing_page_ab_study(spark: SparkSession, data_dir: str, out_dir: str | Non
     visits, by = read_table(spark, data_dir, TABLE), [EXPERIMENT]
     new, old = F.col("landing_page") == "new", F.col("landing_page") == "old"
     treated, control = F.col("test_group") == "treatment", F.col("test_group") == "control"
+    longer, likelier = welch(TIME, new, old, "greater"), two_proportions(F.col("_success"), treated, control, "greater")
+    sums = longer.aggregates | likelier.aggregates | level_squares("_new_time", LANGUAGE) | {"visits": F.count("*")}
+    values = {"_success": converted(), "_new_time": F.when(new & F.isnotnull(LANGUAGE), F.col(TIME))}
+    keys = [EXPERIMENT, LANGUAGE, "converted"]
+    grouped = visits.withColumns(values).groupingSets([keys, keys[:2], keys[:1]], *keys)
     with JobOutput(spark, "landing_page_ab_study", out_dir) as out:
         out.report("time_summary", lambda: _time_summary(visits))
-        out.report("language_by_conversion", lambda: crosstab(visits, LANGUAGE, "converted", by))
         out.report("nulls", null_counts(visits))
         out.report("repeated_entries", repeat_counts(first_entries(visits, "user_id")))
+        # One aggregation serves all four tests and the contingency table.
+        summary = measured(grouped.agg(*named(sums), (F.grouping_id() == 0).alias("cell"))).rows
+        cells, experiments = summary.where("cell"), summary.where("overall")
+        out.report("language_by_conversion", lambda: crosstab(cells, LANGUAGE, "converted", by, "visits"))
         tests = {
-            "time_welch": welch_t_test(visits, TIME, new, old, "greater", by),
-            "conversion_z": two_proportion_test(visits, converted(), treated, control, "greater", by),
-            "language_chi2": independence_test(visits, LANGUAGE, "converted", by),
-            "language_anova": anova(visits, F.when(new, F.col(TIME)), LANGUAGE, by),
+            "time_welch": longer.conclude(experiments),
+            "conversion_z": likelier.conclude(experiments),
+            "language_chi2": independence_test(cells, LANGUAGE, "converted", by, "visits"),
+            "language_anova": anova_of_squares(summary.where("not cell"), by),
         }
         columns = ["n", "statistic", "dof", "p_value", "reject"]
         results = union_labelled({name: test.select(*by, *columns) for name, test in tests.items()}, "test")

@@ -35,8 +35,9 @@ def ride_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A missing temperature becomes the mean of the same borough and month. Reports whose time cannot be read
     are set aside.
 
-    One row per report. Writes ``clean_reports`` with all weather columns and the borough and temperature as
-    reported, ``unreadable_times``, ``nulls_before``, ``nulls_after``, ``missing_temperatures`` and the ``time_span``.
+    One row per report. Writes ``distinct_reports``, ``clean_reports`` with all weather columns and the borough
+    and temperature as reported, ``unreadable_times``, ``nulls_before``, ``nulls_after``, ``missing_temperatures``
+    and the ``time_span``.
     """
     time = F.col("pickup_time")
     calendar = {
@@ -47,19 +48,16 @@ def ride_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "week_day": weekday_name(time),
     }
     month, originals = ["borough", "start_year", "start_month"], {name: f"reported_{name}" for name in FILLED}
-
-    def dated(deliveries: DataFrame) -> DataFrame:
-        reports = with_pickup_time(deliveries).where(time.isNotNull()).drop("pickup_dt").distinct()
-        as_reported = {original: F.col(name) for name, original in originals.items()}
-        return reports.withColumns(calendar | as_reported).fillna(UNKNOWN_BOROUGH)
-
+    as_reported = {original: F.col(name) for name, original in originals.items()}
     delivered = read_table(spark, data_dir, TABLE)
-    # The means need four columns only, and the reports read the stored table, so no copy of the rows is held.
-    temperatures = dated(complete_rows(delivered.select("report_id", "pickup_dt", *FILLED), ["temp_f"]))
-    means = temperatures.groupBy(month).agg(F.avg("temp_f").alias("_mean"), F.count("*").alias("_size"))
     with JobOutput(spark, "ride_clean_table", out_dir) as out:
-        out.report("unreadable_times", with_pickup_time(delivered).where(time.isNull()).drop("pickup_time").distinct())
-        joined = join_groups(dated(delivered), means, month, size="_size")
+        # The only scan, shuffle and parse of the deliveries. What follows reads just the columns that it needs.
+        reports = out.store("distinct_reports", with_pickup_time(delivered.dropDuplicates(["report_id"])))
+        out.report("unreadable_times", reports.where(time.isNull()).drop("pickup_time"))
+        readable = reports.where(time.isNotNull()).drop("pickup_dt")
+        dated = readable.withColumns(calendar | as_reported).fillna(UNKNOWN_BOROUGH)
+        means = dated.groupBy(month).agg(F.avg("temp_f").alias("_mean"), F.count("*").alias("_size"))
+        joined = join_groups(dated, means, month, size="_size")
         filled = joined.withColumn("temp_f", F.coalesce("temp_f", "_mean")).drop("_mean", "_size")
         clean = out.store("clean_reports", filled)
         unfilled = clean.withColumns({name: F.col(original) for name, original in originals.items()})
