@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Sequence
+from urllib.parse import quote
 
-from tablewright.sources.csv_files import infer_layouts, read_feed_lines
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.sources.csv_files import VALUE_LISTS, infer_layouts, parse_inferred, read_feed_lines
+from tablewright.sources.outputs import JobOutput
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +20,36 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaning or a new type is called for.
     """
     return infer_layouts(read_feed_lines(spark, data_dir))
+
+
+def _typed_columns(fields: Sequence[Row]) -> list[Column]:
+    """A feed's columns, taken from the lists of values. An empty or repeated name gets the field's position."""
+    columns, taken, names = [], Counter(), Counter(field.column_name.lower() for field in fields)
+    for position, name, data_type in fields:
+        unique = name if name and names[name.lower()] == 1 else f"{name}_{position}"
+        columns.append(F.col(VALUE_LISTS[data_type])[taken[data_type]].alias(unique))
+        taken[data_type] += 1
+    return columns
+
+
+def csv_inferred_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every feed into a typed table with no declared schema, reading missing markers as nulls.
+
+    One row per line after the headers, with its status and its values listed by type. Writes each feed's table
+    as ``feed_<name>``, the ``rejected`` lines with their place and status, the ``columns`` with their types and
+    nulls, and the ``shapes`` of the tables.
+    """
+    lines = read_feed_lines(spark, data_dir)
+    with JobOutput(spark, "csv_inferred_load", out_dir) as out:
+        layouts = out.store("columns", infer_layouts(lines))
+        shape = F.expr("max(n_null + n_integer + n_decimal + n_text) as n_rows"), F.count("*").alias("n_columns")
+        out.report("shapes", layouts.groupBy("feed").agg(*shape))
+        parsed = parse_inferred(lines, layouts).withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))
+        records = out.store("records", parsed)
+        out.report("rejected", records.where("status != 'ok'").drop(*VALUE_LISTS.values()))
+        in_order = F.expr("sort_array(collect_list(struct(position, column_name, inferred_type)))")
+        # One row per feed.
+        for feed, fields in layouts.groupBy("feed").agg(in_order).collect():
+            loaded = records.where((F.col("feed") == feed) & (F.col("status") == "ok"))
+            out.report(f"feed_{quote(feed, safe='')}", loaded.select(_typed_columns(fields)))
+    return records.select("line_id", "feed", "status", *VALUE_LISTS.values())

@@ -27,7 +27,7 @@ from tablewright.functions.text import (
     matches,
 )
 from tablewright.operators.joins import join_groups
-from tablewright.runtime import materialize, measured
+from tablewright.runtime import Measured, materialize, measured
 from tablewright.sources.files import exists, qualified
 from tablewright.sources.tables import read_raw_table, table_path
 
@@ -36,6 +36,8 @@ CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 # A quote inside a quoted field is doubled.
 CSV_OPTIONS = {"escape": '"'}
 NUMBER_PATTERNS = {"int": INT_PATTERN, "bigint": BIGINT_PATTERN, "double": NUMBER_PATTERN}
+# The column that lists the values of each inferred type.
+VALUE_LISTS = {"bigint": "integers", "double": "decimals", "string": "texts"}
 
 
 @dataclass(frozen=True)
@@ -65,20 +67,27 @@ def _as_text(names: Iterable[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in names)
 
 
+def _narrowest_types(text: DataFrame, missing_markers: Sequence[str]) -> str:
+    """The schema that gives each text column the first of bigint, double and string that holds all its values."""
+    types, needs = ("bigint", "double", "string"), []
+    for value in (markers_to_null(name, missing_markers) for name in text.columns):
+        fitting = [F.when(value.try_cast(data_type).isNotNull(), rank) for rank, data_type in enumerate(types)]
+        needs.append(F.coalesce(F.max(F.coalesce(*fitting)), F.lit(-1)))
+    return ", ".join(f"{quoted(name)} {types[rank]}" for name, rank in zip(text.columns, text.agg(*needs).first()))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, missing_markers: Sequence[str] = ()
 ) -> DataFrame:
     """Read trusted CSV files with headers through Spark's own reader.
 
-    Without ``schema`` the types are inferred in an extra pass. With one, fields go by position, and
-    ``missing_markers`` as well as values that do not fit their type become null.
+    With ``schema``, fields go by position and values that do not fit their type become null. Without it the types
+    are inferred in an extra pass. Either way ``missing_markers`` become null, and do not make a column text.
     """
     reader = spark.read.options(header=True, **CSV_OPTIONS)
-    if schema is None:
-        if missing_markers:
-            raise ValueError("missing_markers need a declared schema, as they would be inferred as text")
+    if schema is None and not missing_markers:
         return nan_to_null(reader.csv(path, inferSchema=True))
-    declared = T.StructType.fromDDL(schema)
+    declared = T.StructType.fromDDL(schema or _narrowest_types(reader.csv(path), missing_markers))
     text = reader.csv(path, _as_text(declared.names))
     typed = {f.name: markers_to_null(f.name, missing_markers).try_cast(f.dataType) for f in declared}
     return nan_to_null(text.select(named(typed)))
@@ -149,14 +158,39 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     return records.select(*lines.columns, "status", *named(values))
 
 
+def _headers(lines: DataFrame) -> Measured:
+    """Each feed's different first lines, with the first file that starts so."""
+    first_lines = lines.where(F.col("line_no") == 1).groupBy("feed", "line_text")
+    return measured(first_lines.agg(F.min("file_name").alias("first_file")))
+
+
+def parse_inferred(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Type every line after the headers under its feed's entry in :func:`infer_layouts`, all feeds in one pass.
+
+    Adds ``status``, which is ``header`` for a repeated header, ``bad_shape`` or ``ok``, and the columns of
+    ``VALUE_LISTS``: an ok line's values of each type, in the order of the header.
+    """
+    types = F.expr("sort_array(collect_list(struct(position, inferred_type))).inferred_type as types")
+    records = join_groups(lines.where(F.col("line_no") > 1), _headers(lines), ["feed", "line_text"])
+    split = join_groups(records, layouts.groupBy("feed").agg(types), ["feed"]).withColumn(
+        "fields", _computed_once(F.transform(csv_fields("line_text"), lambda text: markers_to_null(text)))
+    )
+    well_shaped = F.array_size("fields") == F.array_size("types")
+    status = F.when(F.isnotnull("first_file"), "header").when(well_shaped, "ok").otherwise("bad_shape")
+    lists = {
+        name: F.expr(f"if(status = 'ok', filter(fields, (text, at) -> types[at] = '{kind}'), null)::array<{kind}>")
+        for kind, name in VALUE_LISTS.items()
+    }
+    return split.withColumn("status", status).select(*lines.columns, "status", *named(lists))
+
+
 def infer_layouts(lines: DataFrame) -> DataFrame:
     """Name and type the fields of each feed from all its records, counting the kinds of value in each.
 
     The names come from the header of the feed's first file by name. Lines with another number of fields
     and headers repeated among the records are left out.
     """
-    first_lines = lines.where(F.col("line_no") == 1).groupBy("feed", "line_text")
-    headers = measured(first_lines.agg(F.min("file_name").alias("first_file")))
+    headers = _headers(lines)
     chosen = headers.rows.groupBy("feed").agg(F.min_by("line_text", "first_file").alias("line_text"))
     records = join_groups(lines.where(F.col("line_no") > 1), headers, ["feed", "line_text"], "left_anti")
 
