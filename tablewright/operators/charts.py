@@ -109,8 +109,12 @@ def densities_by_hue(rows: DataFrame, columns: Sequence[str], hue: str, width: f
     )
 
 
-def kernel_densities(rows: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:
-    """Gaussian kernel densities with Scott's bandwidth on an even grid over each group's range.
+def kernel_densities(
+    rows: DataFrame, value: str, by: Sequence[str] = (), points: int = 200, margin: float = 0.0
+) -> DataFrame:
+    """Gaussian kernel densities with Scott's bandwidth on an even grid over each group's range, with its ``size``.
+
+    The grid reaches ``margin`` bandwidths beyond the range.
 
     Rows are first pooled in narrow cells, and a cell contributes only to the grid points within its reach,
     so the kernel is evaluated a bounded number of times. Groups without two different values are skipped.
@@ -119,7 +123,8 @@ def kernel_densities(rows: DataFrame, value: str, by: Sequence[str] = (), points
     values = rows.select(*cols(by), col(value).cast("double").alias("value")).where(is_finite(x))
     scott = F.stddev(x) * F.pow(F.count(x), -0.2)
     shape = {"size": F.count(x), "low": F.min(x), "high": F.max(x), "bandwidth": scott}
-    groups = measured(values.groupBy(cols(by)).agg(*named(shape)).where(high > low))
+    ends = {"low": low - margin * bandwidth, "high": high + margin * bandwidth}
+    groups = measured(values.groupBy(cols(by)).agg(*named(shape)).where(high > low).withColumns(ends))
 
     keys = cols(groups.rows.columns)
     cell = F.floor((x - low) / bandwidth * CELLS_PER_BANDWIDTH)
@@ -134,7 +139,7 @@ def kernel_densities(rows: DataFrame, value: str, by: Sequence[str] = (), points
 
     at = grid_point(F.col("point"), points, low, high)
     kernel = F.col("weight") * normal_pdf((at - x) / bandwidth) / (F.col("size") * bandwidth)
-    return terms.groupBy(*cols(by), "point", at.alias("x"), bandwidth).agg(F.sum(kernel).alias("density"))
+    return terms.groupBy(*cols(by), "point", at.alias("x"), bandwidth, "size").agg(F.sum(kernel).alias("density"))
 
 
 def top_levels_by_hue(rows: DataFrame, column: str, hue: str, count: int) -> DataFrame:
@@ -163,3 +168,20 @@ def pair_grid(rows: DataFrame, columns: Sequence[str], bins: int, by: Sequence[s
     )
     cells = rows.withColumns(indices).select(*cols(by), pairs).where(all_known(["bin_x", "bin_y"]))
     return cells.groupBy(cols(cells.columns)).agg(F.count("*").alias("n"))
+
+
+def pair_plot(rows: DataFrame, columns: Sequence[str], hue: str, bins: int = 20, points: int = 200) -> DataFrame:
+    """All panels of a pair plot by ``hue``: :func:`pair_grid` off the diagonal, and densities on it.
+
+    A density is scaled by its level's share of the column's values, so that a panel's curves have area one
+    together. Off the diagonal ``n`` counts a cell, and ``x`` and ``density`` are null; on it ``n`` counts the level.
+    """
+    values = stack_columns(rows, columns, [hue]).where(is_finite("value"))
+    totals = values.groupBy("column_name").agg(F.count("*").alias("total"))
+    curves = kernel_densities(values, "value", ["column_name", hue], points, margin=3.0)
+    diagonal = join_groups(curves, totals, ["column_name"]).selectExpr(
+        *("column_name as column_x", "column_name as column_y", quoted(hue), "point as index_x", "point as index_y"),
+        *("size as n", "x", "density * size / total as density"),
+    )
+    cells = pair_grid(rows, columns, bins, [hue]).withColumnsRenamed({"bin_x": "index_x", "bin_y": "index_y"})
+    return diagonal.unionByName(cells, allowMissingColumns=True)

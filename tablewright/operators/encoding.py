@@ -8,15 +8,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, numeric_columns, quoted, sql_text, stack_columns, text_columns
+from tablewright.functions.columns import col, cols, numeric_columns, quoted, sql_text, stack_columns, text_columns
 from tablewright.functions.numbers import count_true, pairwise_sum
 from tablewright.functions.text import lookup
 from tablewright.operators.joins import join_groups
 from tablewright.operators.ordering import with_rank
+from tablewright.runtime import concurrently, measured
 from tablewright.sources.tables import literal_table
 
 CONSTANT = "const"
-# Dense model input with more indicators than this is a mistake, such as an id taken for a category.
+# Dense model input with more indicators than this is usually a mistake, such as an id taken for a category.
 MAX_INDICATORS = 2_000
 
 
@@ -27,14 +28,16 @@ def ordinal_codes(rows: DataFrame, ranks: Mapping[str, Mapping[str, int]]) -> Da
     return rows.withColumns({**codes, "n_unmapped": unmapped})
 
 
-def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's known levels as text, by code point. Fails rather than leave any level out."""
+def category_levels(
+    rows: DataFrame, columns: Sequence[str], max_levels: int | None = MAX_INDICATORS
+) -> dict[str, list[str]]:
+    """Each column's known levels as text, by code point. Beyond ``max_levels`` in all it fails, leaving none out."""
     if not columns:
         return {}
-    levels = stack_columns(rows, columns, data_type="string").where("value is not null").distinct()
-    found = levels.orderBy("value").limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_INDICATORS} levels between them")
+    levels = stack_columns(rows, columns, data_type="string").where("value is not null").distinct().orderBy("value")
+    found = levels.collect() if max_levels is None else levels.take(max_levels + 1)
+    if max_levels is not None and len(found) > max_levels:
+        raise ValueError(f"{', '.join(columns)} have more than {max_levels} levels between them")
     return {name: [level for owner, level in found if owner == name] for name in columns}
 
 
@@ -45,14 +48,35 @@ def with_category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     coded = rows
     for name in columns:
-        code = f"{name}_code"
-        levels = rows.groupBy(col(name)).agg(F.count("*").alias("_rows"))
-        ranked = with_rank(levels, [col(name).asc_nulls_last()], code)
-        book = ranked.withColumn(code, F.when(col(name).isNotNull(), col(code) - 1))
-        coded = join_groups(coded, book, [name], size="_rows").drop("_rows")
+        coded = join_groups(coded, _code_book(rows, name, f"{name}_code"), [name], size="_rows").drop("_rows")
     return coded
 
 
+def _code_book(rows: DataFrame, name: str, code: str) -> DataFrame:
+    levels = rows.where(col(name).isNotNull()).groupBy(col(name)).agg(F.count("*").alias("_rows"))
+    ranked = with_rank(levels.withColumn("_column", F.lit(name)), [name], code, ["_column"])
+    return ranked.withColumn(code, col(code) - 1).drop("_column")
+
+
+def one_hot(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], drop_first: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``features``, laid out as a :class:`Design` with a constant, and the name at each ``position``.
+
+    The array is filled from distributed codes rather than an expression per level, so any number of levels works.
+    """
+    leading = Design((Term(), *map(Term, numbers)))
+    coded, parts, names, width = rows, [leading.array()], leading.name_table(rows.sparkSession), len(leading.terms)
+    books = {name: lambda name=name: measured(_code_book(rows, name, "_code")) for name in categories}
+    for number, (name, book) in enumerate(concurrently(rows.sparkSession, books).items()):
+        place, count = F.col("_code") - int(drop_first), max(book.rows.count() - drop_first, 0)
+        coded = join_groups(coded, book, [name], size="_rows").withColumn(f"_at{number}", place).drop("_code", "_rows")
+        parts.append(F.expr(f"transform(array_repeat(0, {count}), (zero, at) -> double(at <=> _at{number}))"))
+        entry = (place + width).cast("int"), F.concat(F.lit(f"{name}_"), col(name))
+        names, width = names.union(book.rows.where(place >= 0).select(*entry)), width + count
+    return coded.select(*cols(rows.columns), F.concat(*parts).alias("features")), names
+
+
 @dataclass(frozen=True)
 class Term:
     """One model input: the constant, a number ``column``, or the indicator of one ``level`` of a column."""
@@ -90,11 +114,12 @@ class Design:
         categories: Sequence[str] = (),
         constant: bool = False,
         drop_first: bool = True,
+        max_levels: int | None = MAX_INDICATORS,
     ) -> Design:
         """The constant, the numbers, then each category's indicators, without its lowest if ``drop_first``."""
         terms = [Term()] if constant else []
         terms += [Term(name) for name in numbers]
-        for name, levels in category_levels(rows, categories).items():
+        for name, levels in category_levels(rows, categories, max_levels).items():
             terms += [Term(name, level) for level in levels[int(drop_first) :]]
         return cls(tuple(terms))
 

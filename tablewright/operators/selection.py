@@ -5,12 +5,13 @@ A distributed table has no order of its own, so every positional operator takes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, col, cols
+from tablewright.functions.columns import ColumnOrName, col, cols, fan_out, numeric_columns
 from tablewright.operators.joins import join_groups
 from tablewright.operators.ordering import number_rows
 
@@ -43,6 +44,37 @@ def rows_with_keys(rows: DataFrame, key: str, keys: Sequence, columns: Sequence[
     return _project(rows.where(col(key).isin(list(keys))), columns)
 
 
+class Block(NamedTuple):
+    """Part of a table: rows by a range or a list of positions, and columns by a slice or a list of names."""
+
+    rows: range | Sequence[int]
+    columns: slice | Sequence[str] = slice(None)
+
+
+def block_cells(
+    numbered: DataFrame, position: str, columns: Sequence[str], blocks: Mapping[str, Block], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every cell of the named blocks, which may overlap, from one scan of rows that carry their ``position``.
+
+    A cell has its ``column_position`` among ``columns``, and its value as ``number_value`` or ``text_value``.
+    """
+    at, numbers, cells, wanted = col(position), numeric_columns(numbered), [], F.lit(False)
+    for block, (rows, chosen) in blocks.items():
+        inside = at.between(rows.start, rows.stop - 1) if isinstance(rows, range) else at.isin(rows)
+        wanted |= inside
+        cells += [
+            {
+                "block": F.when(inside, block),
+                "column_position": F.lit(columns.index(name)),
+                "column_name": F.lit(name),
+                "number_value": (col(name) if name in numbers else F.lit(None)).cast("double"),
+                "text_value": (F.lit(None) if name in numbers else col(name)).cast("string"),
+            }
+            for name in (columns[chosen] if isinstance(chosen, slice) else chosen)
+        ]
+    return numbered.where(wanted).select(*cols([position, *keep]), fan_out(cells)).where("block is not null")
+
+
 def differs_from(column: ColumnOrName, value: object) -> Column:
     """True unless the column equals ``value``. Unlike ``!=``, this keeps nulls."""
     return ~col(column).eqNullSafe(value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import complete_rows
 from tablewright.operators.correlation import line_fits, target_correlations
-from tablewright.operators.encoding import Design
+from tablewright.operators.encoding import one_hot
 from tablewright.operators.grouping import with_share
 from tablewright.operators.imputation import CascadeFill, fill_with_medians
 from tablewright.operators.normality import probability_plot
@@ -82,10 +82,10 @@ def one_hot_design(
     """
     devices = read_table(spark, data_dir, TABLE)
     numbers = ["screen_size", "days_used", "normalized_new_price"]
-    design = Design.learn(devices, numbers, CATEGORIES, constant=True, drop_first=drop_first)
+    encoded, names = one_hot(devices, numbers, CATEGORIES, drop_first)
     with JobOutput(spark, "one_hot_design", out_dir) as out:
-        out.report("feature_names", design.name_table(spark))
-        return out.store("design", devices.select(KEY, design.array().alias("features")))
+        out.report("feature_names", names)
+        return out.store("design", encoded.select(KEY, "features"))
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import complete_rows
+from tablewright.functions.columns import columns_except, complete_rows
 from tablewright.functions.numbers import total
 from tablewright.functions.text import contains_text
 from tablewright.models.linear import LeastSquares, with_residuals
+from tablewright.models.smoothing import with_lowess
 from tablewright.operators import charts
 from tablewright.operators.encoding import CONSTANT, Design
 from tablewright.operators.estimation import sample_means
 from tablewright.operators.grouping import levels_by_first_appearance
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.quantiles import Distribution
-from tablewright.operators.selection import differs_from, first_rows, in_frequent_groups, last_rows
+from tablewright.operators.selection import Block, block_cells, differs_from, first_rows, in_frequent_groups, last_rows
 from tablewright.plans.housing.cleaning import KEY, TABLE
+from tablewright.runtime import materialize
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_raw_table, read_table
 
@@ -46,8 +48,9 @@ def sorted_positions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Heads, tails, ranges and id lists of the stored table are taken with :mod:`tablewright.operators.selection`.
     """
-    by_entry, _ = number_rows(read_table(spark, data_dir, TABLE), [KEY], "entry_position")
-    by_price, _ = number_rows(by_entry, [F.desc_nulls_last("price"), KEY], "price_position")
+    table = read_table(spark, data_dir, TABLE)
+    entries, _ = number_rows(table.select(KEY), [KEY], "entry_position")
+    by_price, _ = number_rows(table.join(entries, KEY), [F.desc_nulls_last("price"), KEY], "price_position")
     with JobOutput(spark, "sorted_positions", out_dir) as out:
         sales = out.store("sales_by_price", by_price.sortWithinPartitions("price_position"))
         out.report("head", first_rows(sales, "price_position", PREVIEW_ROWS))
@@ -55,6 +58,25 @@ def sorted_positions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return sales.select(KEY, "price", "entry_position", "price_position")
 
 
+def table_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take blocks of the sales by row and column position, and by row label and column name.
+
+    One row per cell of a block, nulls included. Rows count from 0 in entry order, and columns from 0 after the id.
+    """
+    sales = read_table(spark, data_dir, TABLE)
+    numbered, count = number_rows(sales, [KEY], "row_position")
+    blocks = {
+        "leading": Block(range(0, 5), slice(1, 4)),
+        "offset": Block(range(1, 5), slice(0, 4)),
+        "middle": Block(range(count // 4, 3 * count // 4), slice(6, 8)),
+        "tail": Block(range(count - 5, count)),
+        "labels": Block([1, 5], ["seller", "price", "rooms"]),
+    }
+    return block_cells(numbered, "row_position", columns_except(sales, KEY), blocks, keep=[KEY]).selectExpr(
+        "block as slice_name", "row_position", "column_position", KEY, "column_name", "number_value", "text_value"
+    )
+
+
 def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe sale prices, with exact quartiles, for every suburb and property type.
 
@@ -123,7 +145,7 @@ def kde_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     200 rows per type, evenly spaced from its lowest to its highest price.
     """
     sales = complete_rows(read_table(spark, data_dir, TABLE), ["property_type"])
-    return charts.kernel_densities(sales, "price", by=["property_type"])
+    return charts.kernel_densities(sales, "price", by=["property_type"]).drop("size")
 
 
 def sampling_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +187,13 @@ def ols_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None
         out.report("residual_trend", lambda: charts.binned_means(residuals, "fitted", "residual", bins=20))
         out.report("residual_histogram", lambda: charts.histogram(residuals, "residual", bins=50))
     return residuals
+
+
+def residual_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the price model's linearity by a robust, locally weighted curve of its residuals over its fitted values.
+
+    One row per sale used, with the curve at its fitted value. A sound model leaves the curve near zero.
+    """
+    sales, design = _price_model(read_table(spark, data_dir, TABLE))
+    fitted = with_residuals(sales, design, LeastSquares.scan(sales, design, "price").fit(), "price")
+    return with_lowess(materialize(fitted.select(KEY, "fitted", "residual")), "fitted", "residual").drop("residual")
