@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tablewright.functions.columns import ColumnOrName
+from tablewright.functions.draws import mix
 from tablewright.llm.ragged import as_sets, bounds_of, list_sums, ranges, to_arrow
-from tablewright.llm.text_blocks import TextBlock, blockwise, byte_class, mix, runs
+from tablewright.llm.text_blocks import TextBlock, blockwise, byte_class, runs
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 

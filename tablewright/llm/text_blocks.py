@@ -13,12 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col
+from tablewright.functions.draws import GOLDEN_GAMMA, mix
 from tablewright.llm.ragged import batches, bounds_of, list_sums, ranges
 
 # Text handled in one go. The arrays derived from it are some twenty times as large and should stay in cache.
 BLOCK_BYTES = 2**19
-# Constants of the SplitMix64 generator: its increment and its two multipliers.
-GOLDEN_GAMMA, _MULTIPLIER_1, _MULTIPLIER_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -27,13 +26,6 @@ def byte_class(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([value]))) for value in range(256))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _MULTIPLIER_1
-    values = (values ^ (values >> 27)) * _MULTIPLIER_2
-    return values ^ (values >> 31)
-
-
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the stretches in which ``mask`` is true."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
