@@ -104,3 +104,48 @@ def tree_means(x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int, sp
         for side in (best, ~best):
             means[side] = tree_means(x[side], y[side], weights[side], depth - 1, split_size)
     return means
+
+
+def described(groups: pd.DataFrame) -> pd.DataFrame:
+    """The result of pandas' ``describe``, a row per group or column, under the library's names."""
+    names = {"count": "n", "min": "min_value", "25%": "q1", "50%": "median", "75%": "q3", "max": "max_value"}
+    return groups.rename(columns=names)
+
+
+def box(values: pd.Series) -> pd.Series:
+    """The numbers of a box plot."""
+    q1, median, q3 = values.quantile([0.25, 0.5, 0.75])
+    inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+    whiskers = {"whisker_low": min(inside.min(), q1), "whisker_high": max(inside.max(), q3)}
+    return pd.Series({"n": values.count(), "median": median, **whiskers, "n_outliers": values.count() - len(inside)})
+
+
+def equal_bins(values: pd.Series, bins: int) -> pd.Series:
+    """Each known value's bin among equal ones from the least to the greatest."""
+    known = values.dropna()
+    return np.floor((known - known.min()) * bins / (known.max() - known.min())).clip(upper=bins - 1).astype(int)
+
+
+def chi_square(a: pd.Series, b: pd.Series) -> float:
+    """Pearson's statistic of independence, with Yates' correction for a 2 by 2 table."""
+    observed = pd.crosstab(a, b).to_numpy()
+    if min(observed.shape) < 2:
+        return np.nan
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
+    return (np.maximum(np.abs(observed - expected) - 0.5 * (observed.size == 4), 0) ** 2 / expected).sum()
+
+
+def one_way_f(values: pd.Series, levels: pd.Series) -> float:
+    """The F statistic of equal means, over the rows where both are known."""
+    values = values[levels.notna()].dropna()
+    means, count = values.groupby(levels).transform("mean"), levels[values.index].nunique()
+    between, within = ((means - values.mean()) ** 2).sum(), ((values - means) ** 2).sum()
+    return between / (count - 1) / (within / (len(values) - count)) if count > 1 and within else np.nan
+
+
+def pooled_z(first: pd.Series, second: pd.Series) -> float:
+    """The z statistic for the difference between the shares of true values in two samples."""
+    share = pd.concat([first, second]).mean()
+    if first.empty or second.empty or share in (0, 1):
+        return np.nan
+    return (first.mean() - second.mean()) / np.sqrt(share * (1 - share) * (1 / len(first) + 1 / len(second)))

@@ -87,3 +87,13 @@ def assert_same_terms(actual: DataFrame, expected: pd.DataFrame) -> None:
     """Require a model's terms, and the values that ``expected`` lists for each, to six digits."""
     found = by_key(actual, "term")[list(expected)]
     pd.testing.assert_frame_equal(found, expected.sort_index(), check_names=False, rtol=1e-6, atol=0)
+
+
+def assert_matches(rows: DataFrame, expected: pd.DataFrame | dict[str, pd.Series]) -> None:
+    """Require one row for each entry of ``expected``, whose index names the key, with the values that it lists."""
+    expected = pd.DataFrame(expected).sort_index()
+    found = by_key(rows, *expected.index.names)
+    assert list(found.index) == list(expected.index)
+    for name, values in expected.items():
+        for key, got, wanted in zip(found.index, found[name], values):
+            assert pd.isna(got) if pd.isna(wanted) else _close(got, wanted), f"{name} of {key}: {got} != {wanted}"
