@@ -13,6 +13,7 @@ from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import quoted
@@ -99,20 +100,20 @@ class Measured(NamedTuple):
 
 
 def measured(rows: DataFrame | Measured) -> Measured:
-    """:func:`materialize` the rows and measure them, so that a plan can rest on their size instead of a guess.
+    """:func:`materialize` the rows and measure them on the way, so that a plan can rest on their size.
 
     A table that fits one task is returned as one partition, on which Spark groups and sorts without shuffles.
     """
     if isinstance(rows, Measured):
         return rows
-    stored = materialize(rows)
-    whole = stored.coalesce(1)
     # Eight bytes per column, and an allowance for the row's entry in a hash table.
-    width = " + ".join([f"{8 * (len(stored.columns) + 4)}L", *filter(None, map(_variable_bytes, stored.schema))])
-    scanned = whole if stored.rdd.getNumPartitions() <= 1 else stored
-    sizes = scanned.selectExpr(f"coalesce(sum({width}), 0)", f"coalesce(max({width}), 0)").collect()[0]
-    table = Measured(stored, *sizes)
-    return table.standing_for(whole) if table.fits_one_task else table
+    width = " + ".join([f"{8 * (len(rows.columns) + 4)}L", *filter(None, map(_variable_bytes, rows.schema))])
+    observed = rows.observe("sizes", *(F.expr(f"coalesce({extent}({width}), 0)") for extent in ("sum", "max")))
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, which a busy session may drop. The finished plan has the row.
+    sizes = observed._jdf.queryExecution().observedMetrics().apply("sizes")
+    table = Measured(stored, sizes.getLong(0), sizes.getLong(1))
+    return table.standing_for(stored.coalesce(1)) if table.fits_one_task else table
 
 
 def _variable_bytes(field: T.StructField) -> str | None:
