@@ -29,7 +29,7 @@ from tablewright.runtime import materialize, measured
 # A set weighs its shingles plus this much, so that a limit on weight also limits the number of sets.
 SET_WEIGHT = 256
 # A family of sets is cut into blocks of no more than the second weight, and for parallelism down to the first.
-LIGHT_BLOCK, HEAVY_BLOCK = 2**16, 2**20
+LIGHT_BLOCK, HEAVY_BLOCK = 2**15, 2**20
 
 
 def near_duplicates(
