@@ -2,23 +2,55 @@
 
 Spark SQL has no special functions, but every Spark distribution ships Apache Commons Math. Calling it
 through ``try_reflect`` keeps full double precision and needs no Python worker. Null arguments give null.
-Spark does not allow such a call inside an aggregate function: select it as a column first.
+Spark does not allow such a call inside an aggregate function: select it as a column first. The calls are meant
+for result rows; the ``rational_`` functions are plain arithmetic, for use on every row of a table.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from functools import cache
 from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import Number, clip, ratio
+from tablewright.functions.numbers import Number, clip, polynomial, ratio
 
 # From this many degrees of freedom on, the series for Student's quantile is good to ten digits.
 _T_SERIES_DOF = 200
+# Rational approximations, as the numerator's and the denominator's coefficient of each power from 0 up.
+# The normal tail over exp(-z²/2) (Hart, 1968).
+_TAIL_RATIO = (
+    (220.206867912376, 440.413735824752),
+    (221.213596169931, 793.826512519948),
+    (112.079291497871, 637.333633378831),
+    (33.912866078383, 296.564248779674),
+    (6.37396220353165, 86.7807322029461),
+    (0.700383064443688, 16.064177579207),
+    (0.0352624965998911, 1.75566716318264),
+    (0.0, 0.0883883476483184),
+)
+# The normal quantile in the centre, and in the tails beyond this share (Acklam, 2003).
+_QUANTILE_TAIL_SHARE = 0.02425
+_CENTRE_QUANTILE = (
+    (2.506628277459239, 1.0),
+    (-30.66479806614716, -13.28068155288572),
+    (138.357751867269, 66.80131188771972),
+    (-275.9285104469687, -155.6989798598866),
+    (220.9460984245205, 161.5858368580409),
+    (-39.69683028665376, -54.47609879822406),
+)
+_TAIL_QUANTILE = (
+    (2.938163982698783, 1.0),
+    (4.374664141464968, 3.754408661907416),
+    (-2.549732539343734, 2.445134137142996),
+    (-2.400758277161838, 0.3224671290700398),
+    (-0.3223964580411365, 0.007784695709041462),
+    (-0.007784894002430293, 0.0),
+)
 
 
 def _special(owner: str, method: str, *arguments: Number) -> Column:
@@ -51,6 +83,24 @@ def normal_quantile(probability: Column) -> Column:
     return _special("Erf", "erfInv", 2 * probability - 1) * math.sqrt(2)
 
 
+def _rational(coefficients: Sequence[tuple[float, float]], x: Column) -> Column:
+    numerator, denominator = zip(*coefficients)
+    return polynomial(numerator, x) / polynomial(denominator, x)
+
+
+def rational_normal_cdf(z: Column) -> Column:
+    """:func:`normal_cdf` to fourteen decimal places. ``z`` is used many times, so it should be a column."""
+    beyond = F.exp(-z * z / 2) * _rational(_TAIL_RATIO, F.abs(z))
+    return F.when(z < 0, beyond).otherwise(1 - beyond)
+
+
+def rational_normal_quantile(probability: Column) -> Column:
+    """:func:`normal_quantile` to nearly nine digits. ``probability`` is used many times, so it should be a column."""
+    offset, tail = probability - 0.5, F.least(probability, 1 - probability)
+    far = -F.signum(offset) * _rational(_TAIL_QUANTILE, F.sqrt(-2 * F.log(tail)))
+    return F.when(tail < _QUANTILE_TAIL_SHARE, far).otherwise(offset * _rational(_CENTRE_QUANTILE, offset * offset))
+
+
 def z_critical(probability: float) -> float:
     """:func:`normal_quantile` of a plain number."""
     return NormalDist().inv_cdf(probability)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,6 +72,11 @@ def clip(value: ColumnOrName, low: Number | None, high: Number | None) -> Column
     return F.when(value < F.lit(low), low).when(value > F.lit(high), high).otherwise(value)
 
 
+def polynomial(coefficients: Sequence[float], x: Column) -> Column:
+    """The polynomial with these coefficients, the constant first."""
+    return reduce(lambda so_far, coefficient: so_far * x + coefficient, reversed(coefficients))
+
+
 def pairwise_sum(parts: Sequence[Column]) -> Column:
     """The sum of many expressions, added in pairs so that the expression stays shallow."""
     if len(parts) <= 1:

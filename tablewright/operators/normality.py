@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col, cols
-from tablewright.functions.distributions import normal_cdf, normal_quantile, normal_sf, z_critical
-from tablewright.functions.numbers import clip, ratio, varies
+from tablewright.functions.distributions import normal_sf, rational_normal_cdf, rational_normal_quantile, z_critical
+from tablewright.functions.numbers import clip, polynomial, ratio, varies
 from tablewright.operators import quantiles
 from tablewright.operators.joins import join_groups
 from tablewright.operators.order_statistics import column_statistics
@@ -53,7 +52,8 @@ def jarque_bera(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) ->
 def normality_summary(distribution: Distribution) -> DataFrame:
     """:func:`jarque_bera` together with the exact Kolmogorov-Smirnov distance to the fitted normal."""
     scaled = join_groups(distribution.table, distribution.summarise(sd=quantiles.std()), distribution.by)
-    fitted = scaled.withColumn("fitted", normal_cdf(ratio(F.col("value") - F.col("centre"), "sd")))
+    standardised = scaled.withColumn("z", ratio(F.col("value") - F.col("centre"), "sd"))
+    fitted = standardised.withColumn("fitted", rational_normal_cdf(F.col("z")))
     above_step = ratio("n_running", "n_total") - F.col("fitted")
     below_step = F.col("fitted") - ratio(F.col("n_running") - F.col("n"), "n_total")
     m2, m3, m4 = map(quantiles.central_moment, (2, 3, 4))
@@ -81,10 +81,6 @@ def probability_plot(rows: DataFrame, column: str, points: int = 200) -> DataFra
     return literal_table(rows.sparkSession, entries, schema)
 
 
-def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
-    return reduce(lambda so_far, coefficient: so_far * x + coefficient, reversed(coefficients))
-
-
 def shapiro_wilk(distribution: Distribution) -> DataFrame:
     """The Shapiro-Wilk ``w`` of each group with Royston's weights, and its p-value up to 5,000 values.
 
@@ -93,7 +89,8 @@ def shapiro_wilk(distribution: Distribution) -> DataFrame:
     """
     n, rank = F.col("n_total"), F.col("rank")
     ranked = explode_range(distribution.table, F.col("n_running") - F.col("n") + 1, F.col("n_running"), "rank")
-    scored = ranked.withColumn("score", normal_quantile((rank - 0.375) / (n + 0.25)))
+    placed = ranked.withColumn("share", (rank - 0.375) / (n + 0.25))
+    scored = placed.withColumn("score", rational_normal_quantile(F.col("share")))
     score, deviation = F.col("score"), F.col("value") - F.col("centre")
     from_end = F.least(rank, n + 1 - rank)
     last, second_last = from_end == 1, (from_end == 2) & (n > 5)
@@ -120,8 +117,8 @@ def shapiro_wilk(distribution: Distribution) -> DataFrame:
 def _shapiro_statistic() -> Column:
     n = F.col("n")
     shrink = F.pow(n, -0.5)
-    last = ratio("last_score", "score_length") + _polynomial(_LAST_WEIGHT, shrink)
-    second = ratio("second_score", "score_length") + _polynomial(_SECOND_LAST_WEIGHT, shrink)
+    last = ratio("last_score", "score_length") + polynomial(_LAST_WEIGHT, shrink)
+    second = ratio("second_score", "score_length") + polynomial(_SECOND_LAST_WEIGHT, shrink)
     second = F.when(n > 5, second).otherwise(0.0)
     inner_scale = F.sqrt(ratio(1 - 2 * last**2 - 2 * second**2, "inner_squares"))
     weighted = last * F.col("last_gap") + second * F.col("second_gap") + inner_scale * F.col("inner_products")
@@ -132,11 +129,11 @@ def _shapiro_statistic() -> Column:
 
 def _shapiro_p_value(w: Column, n: Column) -> Column:
     misfit = F.log(1 - w)
-    small_z = (-F.log(_polynomial(_SMALL_SAMPLE_LIMIT, n) - misfit) - _polynomial(_SMALL_SAMPLE_MEAN, n)) / F.exp(
-        _polynomial(_SMALL_SAMPLE_LOG_SD, n)
+    small_z = (-F.log(polynomial(_SMALL_SAMPLE_LIMIT, n) - misfit) - polynomial(_SMALL_SAMPLE_MEAN, n)) / F.exp(
+        polynomial(_SMALL_SAMPLE_LOG_SD, n)
     )
     log_n = F.log(n)
-    large_z = (misfit - _polynomial(_LARGE_SAMPLE_MEAN, log_n)) / F.exp(_polynomial(_LARGE_SAMPLE_LOG_SD, log_n))
+    large_z = (misfit - polynomial(_LARGE_SAMPLE_MEAN, log_n)) / F.exp(polynomial(_LARGE_SAMPLE_LOG_SD, log_n))
     return (
         F.when(w.isNull() | (n > SHAPIRO_LARGEST_SAMPLE), None)
         .when(w == 1, 1.0)
