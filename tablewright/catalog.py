@@ -5,8 +5,9 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,10 @@ from tablewright import plans, streaming
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` and ``streaming`` that needs just ``(spark, data_dir)``, by name."""
+def all_jobs(packages: Sequence[ModuleType] = (plans, streaming)) -> dict[str, Job]:
+    """Every public function in the packages that needs just ``(spark, data_dir)``, by name."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()
