@@ -40,7 +40,8 @@ def test_clean_bookings_their_reports_and_cancellations(publish, run, rough_dir)
     stays = stays.assign(price_capped=capped, canceled=1.0 * (raw.booking_status.dropna() == "Canceled"))
     _, written = publish(bookings.hotel_clean_table)
     assert_matches(written("clean_bookings"), stays)
-    assert_matches(written("zero_prices").dropna(), {"bookings": raw.market_segment_type[raw[PRICE] == 0].value_counts()})
+    free = raw.market_segment_type[raw[PRICE] == 0]
+    assert_matches(written("zero_prices").dropna(), {"bookings": free.value_counts()})
     assert written("price_cap").first() == pytest.approx((whisker, capped.sum()))
     assert written("repeated_entries").first().repeated_rows == raw.duplicated().sum()
 
@@ -82,8 +83,8 @@ def test_churn_charts_and_correlations(publish, run, rough_dir):
     means = accounts.dropna(subset="churn").mean(numeric_only=True).rename_axis("column_name")
     assert_matches(written("summary"), {"mean": means})
 
-    usage = accounts.filter(regex="length|message|mins|calls|charge|churn")
-    assert_matches(run(exploration.correlation_matrix), {"r": usage.corr().stack().rename_axis(["column_a", "column_b"])})
+    usage = accounts.filter(regex="length|message|mins|calls|charge|churn").corr().stack()
+    assert_matches(run(exploration.correlation_matrix), {"r": usage.rename_axis(["column_a", "column_b"])})
 
 
 def test_screening_measures(run, rough_dir):

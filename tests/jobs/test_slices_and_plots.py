@@ -60,7 +60,7 @@ def lowess(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     reach = np.sort(np.abs(offsets))[:, [2 * len(x) // 3 - 1]]
     nearness = np.maximum(1 - (np.abs(offsets) / reach) ** 3, 0) ** 3
     for _ in range(4):
-        smooth = np.array([np.polyfit(away, y, 1, w=np.sqrt(near * robust))[1] for away, near in zip(offsets, nearness)])
+        smooth = np.array([np.polyfit(dx, y, 1, w=np.sqrt(near * robust))[1] for dx, near in zip(offsets, nearness)])
         robust = np.maximum(1 - ((y - smooth) / (6 * np.median(np.abs(y - smooth)))) ** 2, 0) ** 2
     return smooth
 
