@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop abuse, boilerplate, near copies and benchmark leaks, then encode.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns of ``docs``. An empty table passes through every stage,
-and so does a document with a null or empty text, which ends with no tokens.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``documents``,
+``labels`` and ``benchmark`` tables. All but the last return the columns of ``docs``, extra ones included. An empty
+table passes through every stage, and so does a document with a null or empty text, which ends with no tokens.
 """
 
 from __future__ import annotations
@@ -21,18 +21,19 @@ from tablewright.sources.tables import read_raw_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and keep every row whose score stays below the threshold.
+    """Learn from the folder's labelled documents, and keep every row whose score stays below the threshold.
 
     Without any labelled document, all rows stay.
     """
-    model = fit_toxicity(docs, read_raw_table(spark, sf_dir, "labels"))
+    model = fit_toxicity(read_raw_table(spark, sf_dir, "documents"), read_raw_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") < TOXIC_FROM)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, without the lines that its source repeats and with ``n_chars`` brought up to date."""
+    """Remove the lines that a source repeats and bring ``n_chars`` up to date. A row of nothing else goes."""
     stripped = drop_boilerplate(packed(docs, source=F.col("source"), text=F.col("text")), host="source")
-    return unpacked(stripped, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
+    with_content = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return unpacked(with_content, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
 
 def keep_first_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
