@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.archive_files import parse_archives, read_block, split_http
+from tablewright.llm.warc import with_revisits, write_warc
 
 # The header line of each version. Old crawlers left blanks in URLs and content types, so the others anchor it.
 _SHARED_FIELDS = r"(?P<url>.+?) (?P<ip_address>[0-9A-Fa-f.:]+|-) (?P<archive_date>[0-9]{8,17}) (?P<content_type>.*?)"
@@ -25,6 +26,16 @@ _FIELDS = """version int, url string, ip_address string, archive_date string, co
     status string, checksum string, location string, http_headers binary, payload binary"""
 
 
+def convert_to_warc(
+    files: DataFrame, folder: str, precedence: Column | None = None, skip_damaged: bool = False
+) -> DataFrame:
+    """Write the ARC ``files`` as WARC to a new ``folder``, repeated payloads as revisits, and return its manifest.
+
+    The files are parsed twice, first for the digests alone, so that no copy of the payloads has to be stored.
+    """
+    return write_warc(with_revisits(as_warc_records(read_arc(files), skip_damaged), precedence), folder)
+
+
 def read_arc(files: DataFrame) -> DataFrame:
     """A row per record of the ``(file_name, content)`` files, version blocks included.
 
@@ -36,7 +47,7 @@ def read_arc(files: DataFrame) -> DataFrame:
 
 
 def as_warc_records(arc_records: DataFrame, skip_damaged: bool = False) -> DataFrame:
-    """The WARC equivalent of every ARC record, ready for :func:`tablewright.llm.warc.write_warc`.
+    """The WARC equivalent of every ARC record, ready for :func:`write_warc`.
 
     HTTP and DNS answers become ``response``, version blocks ``metadata`` and all else ``resource``. The id is a
     name-based UUID of where and what the record is, so converting again gives the same ids. Short dates are

@@ -16,7 +16,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright.llm import archive_files as archive_module
-from tablewright.llm.arc import as_warc_records, read_arc
+from tablewright.llm.arc import as_warc_records, convert_to_warc, read_arc
 from tablewright.llm.archive_files import archive_files
 from tablewright.llm.warc import http_header, payload_catalog, read_warc, with_revisits, write_warc
 from tests.llm.corpora import table
@@ -140,7 +140,7 @@ def test_the_earliest_capture_stays_by_default(spark):
 
 
 def test_files_left_by_a_lost_task_are_not_read(spark, out_dir):
-    write_warc(as_warc_records(read_arc(table(spark, [("x.arc", start(1))], FILES))), out_dir)
+    convert_to_warc(table(spark, [("x.arc", start(1))], FILES), out_dir)
     (file,) = Path(out_dir, "archives").iterdir()
     shutil.copy(file, file.with_name("orphan.warc.gz"))
     assert [row.file_name for row in archive_files(spark, out_dir).collect()] == [file.name]
@@ -158,5 +158,5 @@ def test_foreign_warc_with_folded_headers_and_a_wrong_digest(spark):
 
 
 def test_empty_table(spark, out_dir):
-    assert write_warc(with_revisits(as_warc_records(read_arc(table(spark, [], FILES)))), out_dir).isEmpty()
+    assert convert_to_warc(table(spark, [], FILES), out_dir).isEmpty()
     assert payload_catalog(read_warc(archive_files(spark, out_dir)), F.col("target_uri")).isEmpty()

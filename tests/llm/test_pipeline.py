@@ -16,7 +16,7 @@ from tablewright.sources.outputs import read_output
 from tests.llm.corpora import ODD_TEXTS, table, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-TOXIC, NEAR_COPY, COPY, LEAK, FIRST_ODD = range(0, 100, 5), 100, 101, 102, 200
+TOXIC, NEAR_COPY, COPY, LEAK, FOOTER, FIRST_ODD = range(0, 100, 5), 100, 101, 102, 103, 200
 
 
 @pytest.fixture
@@ -26,7 +26,7 @@ def corpus(spark, tmp_path) -> tuple[str, dict[int, str]]:
     bodies = {key: " ".join(words(draw, 60) + ["dolt", "oaf"] * (key in TOXIC)) for key in range(100)}
     bodies |= {NEAR_COPY: f"{bodies[1]} again", COPY: bodies[2], LEAK: " ".join([*words(draw, 40), passage])}
     rows = [(key, f"{body}\nAll rights reserved", "en", "site", 0) for key, body in bodies.items()]
-    rows += [rows[3], (None, "no id", None, None, None)]
+    rows += [rows[3], (FOOTER, "All rights reserved\n", "en", "site", 0), (None, "no id", None, None, None)]
     rows += [(key, text, None, None, None) for key, text in enumerate(ODD_TEXTS, FIRST_ODD)]
     clashing = {name: F.lit("mine") for name in ("score", "n_lines", "n_hit", "component_id")}
     tables = {
@@ -46,7 +46,7 @@ def test_each_stage_drops_its_cases_and_nothing_else(spark, corpus, out_dir):
     tables += [read_output(spark, out_dir, "corpus_pipeline", name) for name, _ in corpus_pipeline.STAGES]
     ids = [Counter(row.doc_id for row in each.select("doc_id").collect()) for each in tables]
     dropped = [sorted((before - after).elements()) for before, after in zip(ids, ids[1:])]
-    assert dropped == [list(TOXIC), [], [3, NEAR_COPY, COPY], [LEAK], []]
+    assert dropped == [list(TOXIC), [FOOTER], [3, NEAR_COPY, COPY], [LEAK], []]
     assert all(each.schema == tables[0].schema for each in tables[1:-1])
     assert tables[-2].where("not n_chars <=> length(text) or n_lines != 'mine' or n_hit != 'mine'").isEmpty()
 
