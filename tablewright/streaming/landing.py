@@ -61,15 +61,11 @@ def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streaming queries side by side until they have taken in everything that has landed."""
-    queries = []
+def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a streaming query until it has taken in everything that has landed."""
+    with _disk_backed_state(spark):
+        query = writer.trigger(availableNow=True).start()
     try:
-        with _disk_backed_state(spark):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

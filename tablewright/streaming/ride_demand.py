@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.duplicates import drop_streamed_copies
 from tablewright.plans.rides.demand import IS_USABLE, TABLE, UNKNOWN_BOROUGH, with_pickup_time
+from tablewright.runtime import cached
 from tablewright.streaming.keyed_table import KeyedTable
 from tablewright.streaming.landing import BATCH_BYTES, Landing, run_until_caught_up, state_folder
 
@@ -18,32 +19,41 @@ HOUR = ["borough", "pickup_date", "start_hour"]
 IS_LATE = "received_at > pickup_time + interval 2 hours"
 
 
+def unusable_reports(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The table of reports that were set aside for lack of a readable time or of a count."""
+    return KeyedTable(spark, f"{state_dir}/unusable", REPORT_SCHEMA, ["report_id"])
+
+
 def update_hourly_demand(spark: SparkSession, landing: Landing, state_dir: str) -> DataFrame:
-    """Upsert the hours that newly landed reports change, set unusable reports aside, and return the table.
+    """Upsert the hours that newly landed reports change, set :func:`unusable_reports` aside, and return the table.
 
     There is deliberately no watermark: no report is too late, and a copy may follow its original after any
     time, so the state keeps one key per report, on disk.
     """
     demand = KeyedTable(spark, f"{state_dir}/demand", DEMAND_SCHEMA, HOUR)
-    reports = with_pickup_time(landing.stream(spark, REPORT_SCHEMA))
-    hours = (
-        drop_streamed_copies(reports.where(IS_USABLE).drop("pickup_dt"), "report_id")
+    reports = drop_streamed_copies(landing.stream(spark, REPORT_SCHEMA), "report_id")
+    # An unusable report passes the aggregation as a group of its own, so one query reads and parses everything once.
+    groups = (
+        with_pickup_time(reports)
+        .withColumn("unusable", F.when(~F.expr(IS_USABLE), F.struct(*reports.columns)))
         .fillna(UNKNOWN_BOROUGH)
         .withColumns({"pickup_date": F.to_date("pickup_time"), "start_hour": F.hour("pickup_time")})
-        .groupBy(HOUR)
+        .groupBy(*HOUR, "unusable")
         .agg(
             F.count("*").alias("reports"),
             F.sum("pickups").alias("total_pickups"),
             F.count_if(F.expr(IS_LATE)).alias("late_reports"),
         )
     )
-    upserts = hours.writeStream.outputMode("update").foreachBatch(demand.upsert_batch)
-    unusable = reports.where(f"not ({IS_USABLE})").drop("pickup_time").writeStream.format("parquet")
-    run_until_caught_up(
-        spark,
-        upserts.option("checkpointLocation", f"{state_dir}/progress/demand"),
-        unusable.options(path=f"{state_dir}/unusable", checkpointLocation=f"{state_dir}/progress/unusable"),
-    )
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        with cached(changes):
+            set_aside = changes.where("unusable is not null").select("unusable.*")
+            unusable_reports(spark, state_dir).upsert_batch(set_aside, batch_id)
+            demand.upsert_batch(changes.where("unusable is null"), batch_id)
+
+    upserts = groups.writeStream.outputMode("update").foreachBatch(store)
+    run_until_caught_up(spark, upserts.option("checkpointLocation", f"{state_dir}/progress"))
     return demand.read()
 
 

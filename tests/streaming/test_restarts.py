@@ -23,7 +23,7 @@ from tablewright.streaming.churn_scoring import score_accounts, stream_churn_sco
 from tablewright.streaming.experiment_monitor import stream_ab_monitor
 from tablewright.streaming.keyed_table import KeyedTable
 from tablewright.streaming.landing import Landing
-from tablewright.streaming.ride_demand import stream_ride_hourly, update_hourly_demand
+from tablewright.streaming.ride_demand import stream_ride_hourly, unusable_reports, update_hourly_demand
 from tablewright.streaming.running_profile import incremental_profile_merge
 from tests import brute_force
 from tests.support import assert_same_table, by_key, load, records, run_sql
@@ -107,7 +107,7 @@ def test_reports_count_once_when_old_ones_arrive_in_a_later_run(spark, small_dir
         pq.write_table(delivery, f"{landing.path}/{name}.parquet")
         demand = update_hourly_demand(spark, landing, out_dir)
     assert_same_table(demand.toArrow(), run_sql(sql_statement(stream_ride_hourly), small_dir))
-    set_aside = spark.read.parquet(f"{out_dir}/unusable").select("report_id").distinct().count()
+    set_aside = unusable_reports(spark, out_dir).read().count()
     assert set_aside == len(reports["report_id"].unique()) - demand.toPandas().reports.sum() > 0
 
 
