@@ -1,15 +1,16 @@
-"""Running a job on the rough tables and reading what it wrote."""
+"""Running a job on the rough tables, and reading what a job wrote."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
 from tablewright.catalog import Job
-from tablewright.sources.outputs import read_output
+from tablewright.sources.outputs import output_path, read_output
 
 
 @pytest.fixture
@@ -22,3 +23,9 @@ def run(spark, rough_dir) -> Callable[[Job], DataFrame]:
 def publish(spark, rough_dir, out_dir) -> Callable[[Job], tuple[DataFrame, Callable[[str], DataFrame]]]:
     """Gives a job's result, and a reader of its other tables by name."""
     return lambda job: (job(spark, rough_dir, out_dir), partial(read_output, spark, out_dir, job.__name__))
+
+
+@pytest.fixture
+def tables_of(spark, out_dir) -> Callable[[str], Callable[[str], pd.DataFrame]]:
+    """Gives a reader of the tables that the job of that name wrote to ``out_dir``."""
+    return lambda job: lambda name: pd.read_parquet(output_path(spark, out_dir, job, name))

@@ -140,10 +140,14 @@ def test_device_market(run, rough_dir):
     assert_matches(run(market.target_correlation_ranking), {"r": r, "place": (-r).rank(), "strong": r.abs() >= 0.7})
 
 
-def test_visa_cases(run, rough_dir):
+def test_visa_cases(publish, run, rough_dir):
     visas = load(rough_dir, "visa_cases")
     numbers = visas[["yr_of_estab", "prevailing_wage"]].assign(no_of_employees=visas.no_of_employees.abs())
-    assert_matches(run(cases.cap_outliers), numbers.apply(lambda values: values.clip(*fences(values))))
+    capped, written = publish(cases.cap_outliers)
+    assert_matches(capped, numbers.apply(lambda values: values.clip(*fences(values))))
+    above = numbers.apply(lambda values: (values > fences(values)[1]).sum())
+    assert_matches(written("fences"), {"n_above": above.rename_axis("column_name")})
+    assert written("sign_errors").first()[0] == (visas.no_of_employees < 0).sum()
 
     reached = pd.crosstab(visas.prevailing_wage.rename("threshold"), visas.case_status).iloc[::-1].cumsum()
     curve = {"tp": reached.Certified, "fpr": reached.Denied / reached.Denied.max()}

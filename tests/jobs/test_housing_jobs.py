@@ -53,11 +53,13 @@ def test_the_clean_table_and_its_reports(publish, sales):
     assert areas.count() in {value for row in written("building_area_kinds").collect() for value in row}
 
 
-def test_missing_value_patterns(run, sales):
+def test_missing_value_patterns(publish, sales):
+    found, written = publish(cleaning.missing_value_patterns)
     patterns = sales.isna().apply(lambda gaps: ",".join(sales.columns[gaps]), axis=1).rename("pattern")
     regions = patterns.groupby(sales.region_name.fillna("Unknown"))
     expected = {"n": regions.value_counts(), "share": regions.value_counts(normalize=True)}
-    assert_matches(run(cleaning.missing_value_patterns), expected)
+    assert_matches(found, expected)
+    assert_matches(written("incomplete_sales"), sales[patterns != ""])
 
 
 def test_scaled_columns(run, sales):

@@ -10,9 +10,8 @@ from tablewright.plans.devices import pricing
 from tablewright.plans.devices.market import NUMBERS, PRICE, SPECIFICATIONS
 from tablewright.plans.feeds.shows import show_rating_study
 from tablewright.plans.housing.market import log_price_model, ols_residuals
-from tablewright.sources.outputs import read_output
 from tests.brute_force import design_matrix, eliminate, inflation, least_squares, r_squared, t_tail
-from tests.jobs import prepared
+from tests.jobs import prepared, reports
 from tests.support import assert_same_terms, by_key, load
 
 HOUSE_FEATURES = ["rooms", "bathroom", "distance", "property_type", "region_name"]
@@ -23,10 +22,13 @@ def devices(rough_dir) -> pd.DataFrame:
     return load(rough_dir, "used_devices").dropna(subset=[*NUMBERS, PRICE])
 
 
-def test_coefficient_table(spark, rough_dir, devices):
+def test_coefficient_table(spark, rough_dir, out_dir, tables_of, devices):
     complete = devices.dropna()
     expected = least_squares(design_matrix(complete.drop(columns=PRICE)), complete[PRICE])
-    table = pricing.ols_summary(spark, rough_dir)
+    table = pricing.ols_summary(spark, rough_dir, out_dir)
+    fit, dependent = map(tables_of("ols_summary"), ("fit", "dependent_terms"))
+    assert fit.r2.item() == pytest.approx(r_squared(design_matrix(complete.drop(columns=PRICE)), complete[PRICE]))
+    assert dependent.empty
     assert_same_terms(table, expected)
     dof = len(complete) - len(expected)
     for term in table.collect():
@@ -45,9 +47,10 @@ def test_holdout_metrics(spark, rough_dir, devices):
         assert list(metrics.loc[split]) == pytest.approx([n, squared**0.5, absolute.mean(), r2, adjusted, percentage])
 
 
-def test_inflation_table(spark, rough_dir, devices):
+def test_inflation_table(spark, rough_dir, out_dir, tables_of, devices):
     x, y = design_matrix(devices[NUMBERS]), devices[PRICE]
-    table = by_key(pricing.vif_table(spark, rough_dir), "feature")
+    table = by_key(pricing.vif_table(spark, rough_dir, out_dir), "feature")
+    assert list(tables_of("vif_table")("extremes").iloc[0]) == [table.vif.idxmin(), table.vif.idxmax()]
     assert set(table.index) == set(NUMBERS)
     for feature, row in table.iterrows():
         factor = inflation(x, feature)
@@ -69,7 +72,7 @@ def test_equal_variance_of_the_halves(spark, rough_dir, devices):
         assert list(tests.loc[ordering, :"f"]) == pytest.approx(expected)
 
 
-def test_device_price_study(spark, data_dir, out_dir):
+def test_device_price_study(spark, data_dir, out_dir, tables_of):
     frame = load(data_dir, "used_devices")
     for keys in (["release_year", "brand_name"], ["brand_name"]):
         frame = frame.fillna(frame.groupby(keys)[SPECIFICATIONS].transform("median"))
@@ -80,12 +83,17 @@ def test_device_price_study(spark, data_dir, out_dir):
     while inflated := [term for term in sorted(set(x) & set(frame)) if inflation(x, term) > 5]:
         x = max((x.drop(columns=term) for term in inflated), key=lambda rest: r_squared(rest, y))
 
-    assert_same_terms(pricing.device_price_study(spark, data_dir, out_dir), eliminate(x, y, least_squares))
-    assert read_output(spark, out_dir, "device_price_study", "residuals").count() == len(frame)
-    assert set(read_output(spark, out_dir, "device_price_study", "inflation_after").toPandas().feature) < set(x)
+    final, written = eliminate(x, y, least_squares), tables_of("device_price_study")
+    assert_same_terms(pricing.device_price_study(spark, data_dir, out_dir, shapiro=True), final)
+    reports.assert_linear_study(written, y)
+    assert len(written("residuals")) == len(frame) and set(written("inflation_after").feature) < set(x)
+    assert set(written("dropped_terms").term) == set(written("inflation_before").feature) - set(final.index)
+    gaps = written("nulls_by_stage").groupby("after_stage").n_null.sum()
+    assert (gaps[0], gaps[3]) == (load(data_dir, "used_devices")[SPECIFICATIONS].isna().sum().sum(), 0)
+    assert written("residual_shapiro_wilk").n.item() == len(y)
 
 
-def test_show_rating_study(spark, data_dir):
+def test_show_rating_study(spark, data_dir, out_dir, tables_of):
     texts = prepared.feed_records(data_dir, "shows").drop(columns=["title", "description"])
     texts = texts.mask(texts.isin(["", "missing", "inf"])).fillna({"mediaType": "Other"})
     number_texts = texts[["eps", "duration", "startYr", "finishYr", "watched", "watching", "rating", "votes"]]
@@ -96,13 +104,20 @@ def test_show_rating_study(spark, data_dir):
     shows["years_running"] = shows.pop("finishYr") - shows.pop("startYr")
     train = shows[prepared.is_train(shows)].drop(columns="votes").dropna()
     expected = eliminate(design_matrix(train.drop(columns="rating")), train.rating, least_squares)
-    assert_same_terms(show_rating_study(spark, data_dir), expected)
+    assert_same_terms(show_rating_study(spark, data_dir, out_dir), expected)
+    written = tables_of("show_rating_study")
+    reports.assert_linear_study(written, train.rating)
+    assert written("lines").set_index("status").n["ok"] == len(shows)
+    assert set(written("inflation_with_votes").feature) - set(written("inflation_without_votes").feature) == {"votes"}
 
 
-def test_house_price_residuals(spark, rough_dir):
+def test_house_price_residuals(spark, rough_dir, out_dir, tables_of):
     sales = load(rough_dir, "housing_sales").dropna(subset=["price", *HOUSE_FEATURES])
     x = design_matrix(sales[HOUSE_FEATURES])
-    residuals = by_key(ols_residuals(spark, rough_dir), "sale_id")
+    residuals = by_key(ols_residuals(spark, rough_dir, out_dir), "sale_id")
+    trend, histogram = map(tables_of("ols_residuals"), ("residual_trend", "residual_histogram"))
+    assert list(histogram.sort_values("bin").n) == list(np.histogram(residuals.residual, 50)[0])
+    assert trend.n @ trend.mean_fitted == pytest.approx(sales.price.sum())
     np.testing.assert_allclose(residuals.fitted, x @ least_squares(x, sales.price).coefficient)
     np.testing.assert_allclose(residuals.residual.groupby(sales.region_name).sum(), 0, atol=1e-3)
 

@@ -12,7 +12,7 @@ from tablewright.plans.feeds.census import NUMBERS, UNUSED, income_logit_study
 from tablewright.plans.hotels.cancellations import hotel_logit_study
 from tablewright.sources.outputs import read_output
 from tests.brute_force import design_matrix, eliminate, logit, roc_area
-from tests.jobs import prepared
+from tests.jobs import prepared, reports
 from tests.support import assert_same_terms, by_key, load
 
 
@@ -20,7 +20,7 @@ def chances(x, terms):
     return 1 / (1 + np.exp(-x[terms.index] @ terms.coefficient))
 
 
-def test_hotel_study(spark, data_dir, out_dir):
+def test_hotel_study(spark, data_dir, out_dir, tables_of):
     features, label = prepared.bookings(data_dir)
     train = prepared.is_train(features)
     x = design_matrix(features, train)
@@ -28,22 +28,25 @@ def test_hotel_study(spark, data_dir, out_dir):
     expected = terms.assign(odds=np.exp(terms.coefficient), change_percent=100 * np.expm1(terms.coefficient))
     assert_same_terms(hotel_logit_study(spark, data_dir, out_dir), expected)
 
+    reports.assert_logit_study(tables_of("hotel_logit_study"), label[train])
     assert read_output(spark, out_dir, "hotel_logit_study", "fits").toPandas().converged.all()
     areas = by_key(read_output(spark, out_dir, "hotel_logit_study", "roc_areas"), "split")
     assert areas.auc["test"] == pytest.approx(roc_area(label[~train], chances(x[~train], terms)))
 
 
-def test_income_study(spark, data_dir):
+def test_income_study(spark, data_dir, out_dir, tables_of):
     texts = prepared.feed_records(data_dir, "census")
     whole = texts[[*NUMBERS, *UNUSED]].apply(lambda field: field.str.fullmatch("-?[0-9]+"))
     people = texts[(texts != "").all(axis=1) & whole.all(axis=1)].drop(columns=UNUSED)
     people[NUMBERS] = people[NUMBERS].astype(float).apply(lambda values: values.clip(*prepared.fences(values)))
     train = people[prepared.is_train(people)]
     x = design_matrix(train.drop(columns="salary")).drop(columns="occupation_Unknown")
-    assert_same_terms(income_logit_study(spark, data_dir), eliminate(x, train.salary == " <=50K", logit))
+    assert_same_terms(income_logit_study(spark, data_dir, out_dir), eliminate(x, train.salary == " <=50K", logit))
+    reports.assert_logit_study(tables_of("income_logit_study"), train.salary == " <=50K")
+    assert tables_of("income_logit_study")("lines").n.max() == len(people)
 
 
-def test_credit_study(spark, data_dir):
+def test_credit_study(spark, data_dir, out_dir, tables_of):
     loans = load(data_dir, "credit_applications")[[*LOGIT_FEATURES, "risk"]].dropna()
     label, train = loans.pop("risk") == 1, prepared.is_train(loans)
     x = design_matrix(loans.replace({"purpose": {"other": "Other"}}), train).drop(columns="job_skilled")
@@ -51,7 +54,8 @@ def test_credit_study(spark, data_dir):
     positives, negatives = chance[train & label].to_numpy(), chance[train & ~label].to_numpy()
     best = max(chance[train], key=lambda at: (np.mean(positives >= at) - np.mean(negatives >= at), at))
 
-    results = by_key(credit_logit_study(spark, data_dir), "rule", "split")
+    results = by_key(credit_logit_study(spark, data_dir, out_dir), "rule", "split")
+    reports.assert_logit_study(tables_of("credit_logit_study"), label[train])
     for rule, threshold in {"default": 0.5, "chosen": 0.36, "roc": best}.items():
         for split, part in (("train", train), ("test", ~train)):
             actual, flagged = label[part], chance[part] > threshold
@@ -59,11 +63,14 @@ def test_credit_study(spark, data_dir):
             assert list(results.loc[rule, split][:"precision"]) == pytest.approx([threshold, part.sum(), *rates])
 
 
-def test_ridge_scores(spark, rough_dir):
+def test_ridge_scores(spark, rough_dir, out_dir, tables_of):
     loans = load(rough_dir, "credit_applications")[["age", "credit_amount", "duration", "risk"]].dropna()
     label, train = loans.pop("risk"), prepared.is_train(loans, held_out_digits=2)
     x = design_matrix(loans)
-    scores = by_key(credit_ridge_logit(spark, rough_dir), "application_id")
+    scores = by_key(credit_ridge_logit(spark, rough_dir, out_dir), "application_id")
+    terms, matrix = map(tables_of("credit_ridge_logit"), ("coefficients", "test_confusion_matrix"))
+    reports.assert_confusions(matrix, label[~train], scores.predicted[~train])
+    np.testing.assert_allclose(scores.probability, chances(x, terms.set_index("term")))
     np.testing.assert_allclose(scores.probability, chances(x, logit(x[train], label[train], ridge=1.0)))
     assert list(scores.predicted) == list(scores.probability > 0.5)
 

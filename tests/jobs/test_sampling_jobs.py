@@ -20,8 +20,10 @@ def assert_unbiased(sample, population) -> None:
     assert abs(np.mean(sample) - np.mean(population)) <= 4 * np.std(population) / len(sample) ** 0.5
 
 
-def test_stratified_split(spark, rough_dir):
-    cases = by_key(stratified_split(spark, rough_dir), "case_id")
+def test_stratified_split(spark, rough_dir, out_dir, tables_of):
+    cases = by_key(stratified_split(spark, rough_dir, out_dir), "case_id")
+    shares = tables_of("stratified_split")("class_shares").set_index(["split", "case_status"]).share
+    assert shares.to_dict() == cases.groupby("split").case_status.value_counts(normalize=True).to_dict()
     assert cases.case_status.equals(load(rough_dir, "visa_cases").case_status.dropna())
     for _, members in cases.groupby("case_status"):
         fifth, train = len(members) // 5, members[members.split == "train"]
@@ -31,9 +33,11 @@ def test_stratified_split(spark, rough_dir):
         assert_unbiased(train.index, members.index)
 
 
-def test_undersampling(spark, rough_dir, out_dir):
+def test_undersampling(spark, rough_dir, out_dir, tables_of):
     cases = by_key(undersample_majority(spark, rough_dir, out_dir), "case_id")
     smallest = load(rough_dir, "visa_cases").case_status.value_counts().min()
+    counts = tables_of("undersample_majority")("class_counts").set_index("case_status")
+    assert counts.before.to_dict() == cases.case_status.value_counts().to_dict() and set(counts.after) == {smallest}
     for _, members in cases.groupby("case_status"):
         assert members.kept.sum() == smallest
         assert_unbiased(members.index[members.kept], members.index)
@@ -41,11 +45,13 @@ def test_undersampling(spark, rough_dir, out_dir):
     assert written.index.equals(cases.index[cases.kept])
 
 
-def test_synthetic_cases_lie_between_near_minority_neighbours(spark, rough_dir, any_size):
+def test_synthetic_cases_lie_between_near_minority_neighbours(spark, rough_dir, out_dir, tables_of, any_size):
     features, label = prepared.visa_cases(rough_dir)
     sizes = label.value_counts()
     minority = pd.get_dummies(features, drop_first=True).astype(float)[label == sizes.idxmin()]
-    made = by_key(smote_oversample(spark, rough_dir), "synthetic_no")
+    made = by_key(smote_oversample(spark, rough_dir, out_dir), "synthetic_no")
+    balanced, counts = map(tables_of("smote_oversample"), ("balanced_cases", "class_counts"))
+    assert list(balanced.label.value_counts()) == list(counts.after) == [sizes.max()] * 2
     assert list(made.index) == list(range(1, np.ptp(sizes) + 1))
     assert (made.base_case_id != made.neighbour_case_id).all()
 

@@ -34,7 +34,7 @@ def hours(rough_dir) -> pd.DataFrame:
     return load(rough_dir, "bike_hours").dropna(subset="cnt").convert_dtypes()
 
 
-def test_demand_breakdowns(publish, reports):
+def test_demand_breakdowns(publish, delivered, reports):
     report, written = publish(demand.ride_demand_report)
     time, everywhere = reports.time.dt, reports.assign(borough="All")
     breakdowns = {
@@ -50,6 +50,8 @@ def test_demand_breakdowns(publish, reports):
     pickups = pd.concat(breakdowns, names=["breakdown"]).groupby(["breakdown", "borough", "level"]).pickups
     assert_matches(report, pickups.agg(reports="size", total_pickups="sum", mean_pickups="mean"))
     assert_matches(written("demand"), pickups.agg(reports="size"))
+    distinct = delivered.report_id.nunique()
+    assert written("intake").first() == (len(delivered), len(delivered) - distinct, distinct - len(reports))
 
 
 def test_weekday_pivot(run, reports):

@@ -17,8 +17,8 @@ from tablewright.plans.hotels.cancellations import hotel_tree_study
 from tablewright.plans.visas import approval
 from tablewright.sources.outputs import output_path, read_output
 from tablewright.sources.tables import read_table
-from tests.brute_force import roc_area
-from tests.jobs import prepared
+from tests.brute_force import chi_square, roc_area
+from tests.jobs import prepared, reports
 from tests.support import by_key, load
 
 
@@ -85,25 +85,39 @@ def test_pruning_path(spark, data_dir, out_dir):
     assert read_output(spark, out_dir, "cost_complexity_path", "chosen_rules").count() == path.leaves[chosen]
 
 
-def test_loan_trees(spark, data_dir):
-    test = by_key(risk.loan_tree_study(spark, data_dir), "split", "model").loc["test"]
+def test_loan_trees(spark, data_dir, out_dir, tables_of):
+    test = by_key(risk.loan_tree_study(spark, data_dir, out_dir), "split", "model").loc["test"]
     assert list(test.index) == ["full", "post_pruned", "tuned"] and (skill(test) >= 0.12).all()
+    written = tables_of("loan_tree_study")
+    reports.assert_tree_study(written, "tuned", "score_band|age")
+    loans = load(data_dir, "credit_applications")[[*risk.TREE_FEATURES, "risk"]].dropna()
+    shares = written("delinquency_shares").set_index(["column_name", "value"]).delinquent_share
+    assert shares["sex"].to_dict() == pytest.approx(loans.groupby("sex").risk.mean().to_dict())
+    statistics = written("score_band_tests").set_index("column_name").statistic
+    assert statistics["housing"] == pytest.approx(chi_square(loans.score_band, loans.housing))
 
 
-def test_hotel_trees(spark, data_dir, out_dir):
+def test_hotel_trees(spark, data_dir, out_dir, tables_of):
     test = by_key(hotel_tree_study(spark, data_dir, out_dir), "split", "model").loc["test"]
     features, label = prepared.bookings(data_dir)
     assert_class_sizes(test, label[~prepared.is_train(features)].value_counts())
     assert (skill(test) >= pd.Series({"full": 0.25, "post_pruned": 0.35, "pre_pruned": 0.35})).all()
     assert read_output(spark, out_dir, "hotel_tree_study", "settings_tried").count() == 3 * 4 * 4
+    reports.assert_tree_study(tables_of("hotel_tree_study"), "pre_pruned", "lead_time")
+    assert tables_of("hotel_tree_study")("class_shares").groupby("label").n.sum()[1] == label.sum()
 
 
-def test_diabetes_ensembles(spark, data_dir, out_dir, patients):
+def test_diabetes_ensembles(spark, data_dir, out_dir, tables_of, patients):
     test = by_key(diabetes.diabetes_ensemble_study(spark, data_dir, out_dir), "split", "model").loc["test"]
     assert_class_sizes(test, patients.diabetic.value_counts() * 3 // 10)
     assert len(test) == 6 and (skill(test) >= 0.2).all()
     tried = settings_tried(spark, out_dir, "diabetes_ensemble_study")
     assert tried == {"tree_tuned": 8 * 4 * 5 * 4, "forest_tuned": 4 * 4, "bagging_tuned": 4 * 4 * 5}
+    written = tables_of("diabetes_ensemble_study")
+    reports.assert_predictions(written("predictions"), test)
+    reports.assert_importances(written("tree_importances"), "glucose")
+    assert written("class_shares").set_index("split").diabetic_share["all"] == pytest.approx(patients.diabetic.mean())
+    assert written("tree_rules").n_positive.sum() == patients.diabetic.sum() - test.positives["tree_tuned"]
 
 
 def test_the_whole_bagging_grid(spark, data_dir, out_dir, patients):
@@ -117,13 +131,15 @@ def test_the_whole_bagging_grid(spark, data_dir, out_dir, patients):
     assert 0.3 <= metrics.recall["test"] == best.test_recall <= 0.8 < metrics.recall["train"]
 
 
-def test_credit_ensembles(spark, data_dir, out_dir):
+def test_credit_ensembles(spark, data_dir, out_dir, tables_of):
     test = by_key(risk.credit_bagging_study(spark, data_dir, out_dir), "split", "model").loc["test"]
     assert_class_sizes(test, load(data_dir, "credit_applications").dropna().risk.value_counts() * 3 // 10)
     assert len(test) == 6 and (skill(test) >= 0.18).all()
     assert test.recall.idxmax() == "forest_weighted"
     tried = settings_tried(spark, out_dir, "credit_bagging_study")
     assert tried == {"bagging_tuned": 80, "forest_tuned": 300, "forest_weighted": 400}
+    reports.assert_predictions(tables_of("credit_bagging_study")("predictions"), test)
+    reports.assert_importances(tables_of("credit_bagging_study")("importances"), "checking|duration|score_band|credit")
 
 
 def test_churn_importances(spark, data_dir):
@@ -133,24 +149,36 @@ def test_churn_importances(spark, data_dir):
     assert importance.filter(regex="night|account_length").max() < 0.05
 
 
-def test_churn_analysis(spark, data_dir, out_dir):
+def test_churn_analysis(spark, data_dir, out_dir, tables_of):
     test = by_key(classifiers.churn_analysis_job(spark, data_dir, out_dir), "split", "model").loc["test"]
     intake = by_key(read_output(spark, out_dir, "churn_analysis_job", "intake"), "origin")
     assert list(test.n) == list(test.tp + test.fp + test.fn + test.tn) == 3 * [intake.n_rows["test"]]
     assert (test.accuracy >= (test.fp + test.tn) / test.n + 0.04).all()
-
-
-def test_churn_class_report(spark, data_dir):
-    report = by_key(classifiers.churn_class_report(spark, data_dir), "split", "label", "model")
+    written = tables_of("churn_analysis_job")
+    reports.assert_predictions(written("predictions"), test)
+    reports.assert_importances(written("forest_importances"), "custserv_calls|day_")
+    train = written("records").query("origin == 'train' and status == 'ok'").dropna()
+    r = pytest.approx(train.day_mins.corr(train.churn))
+    assert written("churn_correlations").set_index("feature").r["day_mins"] == r
+    assert written("correlations").set_index(["column_a", "column_b"]).r["churn", "day_mins"] == r
+    assert written("sizes").eval("sample == train + validation").all()
+
+
+def test_churn_class_report(spark, data_dir, out_dir, tables_of):
+    report = by_key(classifiers.churn_class_report(spark, data_dir, out_dir), "split", "label", "model")
     churners = load(data_dir, "telecom_accounts").dropna(subset=FEATURES).query("origin == 'train'").churn.sum()
     assert len(report) == 24
     assert set(report.support["test", "1"]) == {churners // 5}
     assert set(report.support["validation", "1"]) == {(churners - churners // 5) // 5}
     assert (report.f1["test", "1"] >= 0.55).all()
+    predictions, accuracy = map(tables_of("churn_class_report"), ("predictions", "accuracy"))
+    reports.assert_predictions(predictions, accuracy.query("split == 'test'").set_index("model"))
 
 
-def test_stacked_scores(spark, data_dir):
-    scores = by_key(classifiers.stacked_classifier(spark, data_dir), "account_id")
+def test_stacked_scores(spark, data_dir, out_dir, tables_of):
+    scores = by_key(classifiers.stacked_classifier(spark, data_dir, out_dir), "account_id")
+    terms = tables_of("stacked_classifier")("combiner").set_index("term").coefficient
+    np.testing.assert_allclose(scores.probability, 1 / (1 + np.exp(-scores.assign(const=1)[terms.index] @ terms)))
     unseen = load(data_dir, "telecom_accounts").dropna(subset=FEATURES).query("origin == 'test'")
     assert scores.churn.equals(unseen.churn)
     assert scores.drop(columns="churn").stack().between(0, 1).all()
@@ -177,8 +205,8 @@ def test_out_of_bag_scores_are_honest(spark, data_dir, out_dir):
     assert summary == pytest.approx(((scores.predicted == scores.label).mean(), 0))
 
 
-def test_visa_resampling_leaves_validation_alone(spark, data_dir):
-    results = by_key(approval.visa_resampling_comparison(spark, data_dir), "split", "variant", "model")
+def test_visa_resampling_leaves_validation_alone(spark, data_dir, out_dir, tables_of):
+    results = by_key(approval.visa_resampling_comparison(spark, data_dir, out_dir), "split", "variant", "model")
     sizes = prepared.visa_cases(data_dir)[1].value_counts()
     train = sizes - 2 * (sizes // 5)
     assert_class_sizes(results.loc["validation"], sizes // 5)
@@ -186,24 +214,41 @@ def test_visa_resampling_leaves_validation_alone(spark, data_dir):
     assert_class_sizes(results.loc["train", "oversampled"], train.clip(lower=train.max()))
     assert_class_sizes(results.loc["train", "undersampled"], train.clip(upper=train.min()))
     assert len(results) == 30 and (skill(results.loc["validation"]) >= 0.3).all()
+    written, raw = tables_of("visa_resampling_comparison"), load(data_dir, "visa_cases")
+    assert written("sign_errors").squeeze() == (raw.no_of_employees < 0).sum()
+    assert written("nulls").n_null.sum() == raw.isna().sum().sum()
+    assert written("repeated_entries").repeated_rows.item() == raw.duplicated().sum()
+    assert written("class_shares").groupby("label").n.sum().to_dict() == sizes.to_dict()
+    assert sorted(written("class_counts").denied) == [train.min(), train.min(), train.max()]
 
 
-def test_only_the_chosen_visa_model_meets_the_test_cases(spark, data_dir, out_dir):
+def test_only_the_chosen_visa_model_meets_the_test_cases(spark, data_dir, out_dir, tables_of):
     selection = by_key(approval.visa_tuned_selection(spark, data_dir, out_dir), "model")
     chosen = selection.validation_f1.idxmax()
     assert list(selection.index[selection.chosen]) == list(selection.dropna().index) == [chosen]
     assert selection.test_accuracy[chosen] >= majority_share(prepared.visa_cases(data_dir)[1]) + 0.06
     tried = settings_tried(spark, out_dir, "visa_tuned_selection")
     assert tried == {"forest": 36, "adaboost": 12, "boosted": 72, "regularised": 108}
+    written = tables_of("visa_tuned_selection")
+    assert written("predictions").eval("label == predicted").mean() == pytest.approx(selection.test_accuracy[chosen])
+    reports.assert_importances(written("importances"), "education|has_job|prevailing_wage")
+    hits = written("confusion_matrices").query("actual == 1 and predicted == 1").set_index(["model", "split"]).n
+    assert hits.to_dict() == written("metrics").set_index(["model", "split"]).tp.to_dict()
 
 
-def test_regularised_rental_predictions(spark, data_dir):
-    test = forecasts.regularised_boosting(spark, data_dir).where("split = 'test'").toPandas()
+def test_regularised_rental_predictions(spark, data_dir, out_dir, tables_of):
+    test = forecasts.regularised_boosting(spark, data_dir, out_dir).where("split = 'test'").toPandas()
+    reports.assert_importances(tables_of("regularised_boosting")("importances"), "hr")
     assert 1 - np.mean((test.cnt - test.prediction) ** 2) / test.cnt.var(ddof=0) >= 0.65
 
 
-def test_rental_regressors(spark, data_dir):
-    test = by_key(forecasts.bike_demand_study(spark, data_dir), "split", "model").loc["test"]
+def test_rental_regressors(spark, data_dir, out_dir, tables_of):
+    test = by_key(forecasts.bike_demand_study(spark, data_dir, out_dir), "split", "model").loc["test"]
+    written = tables_of("bike_demand_study")
+    misses = written("predictions").query("split == 'test'").eval("miss = abs(actual - predicted)")
+    assert misses.groupby("model").miss.mean().to_dict() == pytest.approx(test.mae.to_dict())
+    assert written("side_by_side").set_index(["split", "metric"]).loc["test", "r2"].to_dict() == test.r2.to_dict()
+    reports.assert_importances(written("importances"), "hr")
     assert (test.r2 >= pd.Series({"adaboost": 0.3, "boosted": 0.65, "forest": 0.5, "regularised": 0.65})).all()
     np.testing.assert_allclose(test.adj_r2, 1 - (1 - test.r2) * (test.n - 1) / (test.n - 17))
 
