@@ -24,7 +24,7 @@ def labelled_sample(
     """``(id, text, label)`` for at most ``max_examples`` documents, chosen by a hash of their id.
 
     Labels other than 0 and 1, and rows without an id, are left out. An id with both labels counts as 1, an id
-    with several texts gives its smallest, and a null text is empty. Only the chosen documents are shuffled.
+    with several texts gives its smallest, and a null text is empty. Only the chosen texts are shuffled.
     """
     known = labels.select(col(key).alias("id"), col(label).cast("int").alias("label")).where("label in (0, 1)")
     texts = documents.select(col(key).alias("id"), F.coalesce(col(text), F.lit("")).alias("text"))

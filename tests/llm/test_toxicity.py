@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.fitting import labelled_sample
+from tablewright.llm.fitting import labelled_sample, sigmoid
 from tablewright.llm.queries import toxicity_scores
 from tablewright.llm.toxicity import counterfactual_pairs, fit_toxicity
 from tests.llm.corpora import ODD_TEXTS, table, words
@@ -73,8 +73,9 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
 
 def test_odd_texts_and_the_end_of_a_long_one(spark, biased):
     texts = [*ODD_TEXTS, "calm " * 50_000 + "dolt oaf " * 400]
-    scores = evaluate(spark, fit_toxicity(biased, biased).score("x"), texts, "string")
-    assert scores[0] == scores[1] and max(scores[:-1]) < 0.1 and scores[-1] > 0.9
+    model = fit_toxicity(biased, biased)
+    *odd, long = evaluate(spark, model.score("x"), texts, "string")
+    assert odd == pytest.approx([sigmoid(model.bias)] * len(odd)) and model.bias < 0 and long > 0.9
 
 
 def test_empty_tables(spark):
