@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -16,7 +17,7 @@ class _GroupIndex:
 
     def __init__(self, shared: pa.ListArray, prefix_lengths: np.ndarray, sizes: np.ndarray, indexed: int):
         shingles, lengths = from_arrow(shared)
-        self._sizes, self._bounds = sizes, bounds_of(prefix_lengths)
+        self._sizes, self._indexed, self._bounds = sizes, indexed, bounds_of(prefix_lengths)
         self._groups = owners_of(prefix_lengths)
         self._remaining = -ranges(-lengths, prefix_lengths)
         prefixes = shingles[ranges(bounds_of(lengths)[:-1], prefix_lengths)]
@@ -27,11 +28,31 @@ class _GroupIndex:
 
     def partners(self, group: int, threshold: Fraction) -> np.ndarray:
         """The groups that share a prefix shingle with ``group``, early enough in both to leave room for a link."""
-        own = slice(*self._bounds[group : group + 2])
-        entries = self._postings[ranges(self._first[own], self._matches[own])]
-        others = self._groups[entries]
-        most = np.minimum(self._remaining[entries], np.repeat(self._remaining[own], self._matches[own]))
-        return np.flatnonzero(np.bincount(others[_similar(most, self._sizes[group], self._sizes[others], threshold)]))
+        most, (start, end), step = np.zeros(self._indexed, np.int64), self._bounds[group : group + 2], 4
+        # The first common shingle gives a pair's bound. Among near copies, every group is met after a few.
+        while start < end and not most.all():
+            own = slice(start, min(start + step, end))
+            entries = self._postings[ranges(self._first[own], self._matches[own])]
+            bounds = np.minimum(self._remaining[entries], np.repeat(self._remaining[own], self._matches[own]))
+            np.maximum.at(most, self._groups[entries], bounds)
+            start, step = own.stop, 4 * step
+        return np.flatnonzero(_similar(most, self._sizes[group], self._sizes[: self._indexed], threshold))
+
+
+def _overlap_counter(sets: pa.ListArray, shingle_count: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function from one set and some others to their overlaps. It holds them as bitmaps if those are smaller."""
+    (shingles, lengths), words = from_arrow(sets), -(-shingle_count // 64)
+    if words * len(sets) <= len(shingles):
+        bitmaps = np.zeros((len(sets), words), np.uint64)
+        np.bitwise_or.at(bitmaps, (owners_of(lengths), shingles // 64), 1 << shingles.astype(np.uint64) % 64)
+        return lambda probe, others: np.bitwise_count(bitmaps[others] & bitmaps[probe]).sum(axis=1, dtype=np.int64)
+    marked_by = np.full(shingle_count, -1, np.int32)
+
+    def by_marking(probe: int, others: np.ndarray) -> np.ndarray:
+        marked_by[np.asarray(sets[probe].values)] = probe
+        return list_sums(marked_by[np.asarray(sets.take(others).values)] == probe, lengths[others])
+
+    return by_marking
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -52,18 +73,14 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     index = _GroupIndex(sets.take(leaders), tile["prefix_length"].to_numpy()[leaders], sizes[leaders], resident_groups)
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    in_probe = np.zeros(len(numbered.dictionary), bool)
+    overlaps = _overlap_counter(sets, len(numbered.dictionary))
     for probing in range(0 if tile["turn"][0].as_py() == 0 else resident_groups, len(leaders)):
         partners = index.partners(probing, threshold)
         candidates = ranges(leaders[partners], members[partners])
         for probe in range(leaders[probing], leaders[probing] + members[probing]):
-            earlier, shingles = candidates[candidates < probe], np.asarray(sets[probe].values)
-            if not len(earlier):
+            if not len(earlier := candidates[candidates < probe]):
                 continue
-            in_probe[shingles] = True
-            overlaps = list_sums(in_probe[np.asarray(sets.take(earlier).values)], lengths[earlier])
-            in_probe[shingles] = False
-            linked = earlier[_similar(overlaps, sizes[probe], sizes[earlier], threshold)]
+            linked = earlier[_similar(overlaps(probe, earlier), sizes[probe], sizes[earlier], threshold)]
             n_links[probe] += copies[linked].sum()
             n_links[linked] += copies[probe]
             unite(roots, np.full(len(linked), probe), linked)

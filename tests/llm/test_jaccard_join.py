@@ -8,6 +8,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import jaccard_join
@@ -66,6 +67,19 @@ def test_large_families_are_split_over_bounded_tasks(spark, as_if_large, monkeyp
     assert records(near_duplicates(table(spark, rows))) == all_pairs(rows)
 
 
+@pytest.mark.parametrize("triples", [2, 100])
+def test_a_tile_with_few_or_with_many_different_shingles(triples):
+    sets = [range(10 * triple, 10 * triple + size) for triple in range(triples) for size in (10, 8, 7)]
+    rows = [
+        {"set_id": number, "id": number, "group": number, "shared": list(shingles), "size": len(shingles)}
+        | {"prefix_length": len(shingles) // 5 + 1, "copies": 1, "visitor": number % 2 == 1, "turn": 0}
+        for number, shingles in enumerate(sets)
+    ]
+    linked = link_tile(pa.Table.from_pylist(rows), Fraction(4, 5)).sort_by("id")
+    assert linked["n_links"].to_pylist() == [1, 2, 1] * triples
+    assert [root // 3 for root in linked["linked_id"].unique().to_pylist()] == list(range(triples))
+
+
 @pytest.mark.parametrize(("threshold", "width"), [(Fraction(3, 10), 1), (Fraction(1), 3)])
 def test_other_thresholds_and_widths(spark, threshold, width):
     rows = families(3)[:150]
