@@ -13,9 +13,11 @@ prefix. Sets of equal prefix and size form a group, so that the filters run once
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
@@ -55,8 +57,9 @@ def near_duplicates(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    linkable = materialize(_linkable(sets, texts, width, similarity))
-    blocks = materialize(_place_in_blocks(materialize(_group_by_prefix(linkable, texts, width, similarity))))
+    with _releasing_shuffles(documents.sparkSession):
+        linkable = materialize(_linkable(sets, texts, width, similarity))
+        blocks = materialize(_place_in_blocks(materialize(_group_by_prefix(linkable, texts, width, similarity))))
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"set_id bigint, id {id_type}, linked_id {id_type}, n_links bigint"
     tiles = _tiles(blocks).groupBy("host", "turn")
@@ -85,6 +88,18 @@ def drop_near_duplicates(
     return unpacked(single).union(unpacked(repeated).dropDuplicates([key, text]))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a table's shuffle files once it is stored, rather than at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _with_sets(texts: DataFrame, width: int, listed_share: float) -> DataFrame:
     return texts.select("id", shingle_set("text", width, listed_share).alias("set")).select("id", "set.*")
 
