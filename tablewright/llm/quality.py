@@ -19,6 +19,7 @@ from tablewright.llm.fitting import labelled_sample
 from tablewright.llm.line_features import FEATURE_NAMES, describe_lines, with_neighbours
 from tablewright.llm.ragged import from_arrow, to_arrow
 from tablewright.llm.text_blocks import blockwise
+from tablewright.operators.ordering import with_running_totals
 
 # Labelled documents are joined end to end for training, so that the field also sees good lines next to bad ones.
 DOCUMENTS_PER_CHAIN = 3
@@ -63,16 +64,19 @@ def fit_quality(
     text: str = "text",
     l2: float = 0.5,
     max_examples: int = 10_000,
+    max_lines: int = 500_000,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as good (1) or bad (0).
 
     Every line takes its document's label. Spark measures the lines, and only those measures are collected.
+    Should the sample have more than ``max_lines`` lines, its longest documents are left out until it fits.
     Repeated and null labels are handled as :func:`labelled_sample` says, and other columns are ignored.
     Without any example every line is good with probability 0.5.
     """
     examples = labelled_sample(documents, labels, label, max_examples, key, text)
     measures = blockwise(_flat_features, "text", "array<float>").alias("measures")
-    described = examples.select(F.xxhash64("id").alias("turn"), "label", measures).toArrow().sort_by("turn")
+    sample = examples.select(F.xxhash64("id").alias("turn"), "label", measures)
+    described = _within_lines(sample, max_lines).toArrow().sort_by("turn")
     values, sizes = from_arrow(described["measures"])
     features, line_counts = values.reshape(-1, len(FEATURE_NAMES)), sizes // len(FEATURE_NAMES)
     chains = np.add.reduceat(line_counts, np.arange(0, len(line_counts), DOCUMENTS_PER_CHAIN))
@@ -80,6 +84,12 @@ def fit_quality(
     return QualityModel(ChainCrf.fit(with_neighbours(features, chains), chains, line_labels, l2))
 
 
+def _within_lines(sample: DataFrame, max_lines: int) -> DataFrame:
+    sized = sample.withColumn("lines", F.expr(f"size(measures) div {len(FEATURE_NAMES)}"))
+    counted = with_running_totals(sized, ["lines", "turn"], ["lines"])
+    return counted.where(F.col("lines_running") <= max_lines).select(sample.columns)
+
+
 def _flat_features(texts: pa.Array) -> pa.Array:
     lines = describe_lines(texts)
     return to_arrow(lines.features.ravel(), lines.counts * len(FEATURE_NAMES))

@@ -78,6 +78,15 @@ def test_odd_texts(spark, model):
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :])
 
 
+def test_the_longest_examples_are_left_out_until_the_sample_fits(spark, monkeypatch):
+    fitted, fit = [], ChainCrf.fit
+    monkeypatch.setattr(ChainCrf, "fit", lambda lines, *rest: fitted.append(len(lines)) or fit(lines, *rest))
+    documents = table(spark, [(key, "a line\n" * lines) for key, lines in enumerate([5_000, 4, 3, 4, 2])])
+    labels = table(spark, [(key, key % 2) for key in range(5)], "doc_id bigint, quality int")
+    fit_quality(documents, labels, max_lines=12)
+    assert fitted == [2 + 3 + 4]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_learn_from(spark, rows):
     model = fit_quality(table(spark, rows), table(spark, [(1, 1), (2, 0)], "doc_id bigint, quality int"))
