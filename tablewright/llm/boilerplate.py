@@ -6,24 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, col
-from tablewright.llm.rows import packed, unpacked
+from tablewright.llm.rows import packed, settled, unpacked
 from tablewright.operators.joins import join_groups
+from tablewright.runtime import materialize
 
 
 def boilerplate_lines(
-    pages: DataFrame, host: ColumnOrName, text: str = "text", max_share: float = 0.05, min_pages: int = 3
+    pages: DataFrame,
+    host: ColumnOrName,
+    text: str = "text",
+    max_share: float = 0.05,
+    min_pages: int = 3,
+    count_copies: bool = True,
 ) -> DataFrame:
     """``(host, line_key, n_pages, host_pages)`` for the lines on more than ``max_share`` of their host's pages.
 
     ``min_pages`` protects small sites, where a single page already exceeds the share. Lines are compared by a
     64-bit hash, without the white space around them, and only counts of those hashes are shuffled. A host cannot
     have more such lines than its average page has lines, divided by ``max_share``.
+
+    Without ``count_copies``, a host's pages with the same lines count as one. An article that is served under many
+    addresses then keeps its text, and it is left to deduplication to choose one of them.
     """
     if not 0 < max_share <= 1:
         raise ValueError("max_share must be above 0 and at most 1")
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
     sited = pages.select(col(host).alias("host"), col(text).alias("text")).where("host is not null")
+    if not count_copies:
+        sited, keys = materialize(sited.select("host", F.array_compact(keys).alias("keys")).distinct()), F.col("keys")
     totals = sited.groupBy("host").agg(F.count("*").alias("host_pages"))
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
     repeated = (
         sited.select("host", F.explode(keys).alias("line_key"))
         .where("line_key is not null")
@@ -36,29 +47,33 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: ColumnOrName, text: str = "text", max_share: float = 0.05, min_pages: int = 3
+    pages: DataFrame,
+    host: ColumnOrName,
+    text: str = "text",
+    max_share: float = 0.05,
+    min_pages: int = 3,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Every page without its host's :func:`boilerplate_lines`, and with ``n_lines`` and ``n_dropped`` added.
 
     ``host`` is a column or an expression such as :func:`tablewright.llm.urls.host_of`. Pages of the largest
-    hosts are never shuffled. Every row counts as a page, also a repeated one or one without text; a line counts
-    once per page and is dropped wherever it stands. Blank lines, and pages without a host, stay as they are.
-    A null text stays null and has no lines, and a page of nothing but boilerplate becomes empty. Other columns
-    are kept, except that the added ones replace any of the same name.
+    hosts are never shuffled. By default every row counts as a page, also a repeated one or one without text; a
+    line counts once per page and is dropped wherever it stands. Blank lines, and pages without a host, stay as
+    they are. A null text stays null and has no lines, and a page of nothing but boilerplate becomes empty. Other
+    columns are kept, except that the added ones replace any of the same name.
     """
-    lines = boilerplate_lines(pages, host, text, max_share, min_pages)
+    lines = boilerplate_lines(pages, host, text, max_share, min_pages, count_copies)
     per_host = lines.groupBy("host", "host_pages").agg(F.collect_list("line_key").alias("boilerplate"))
     rows = packed(pages, host=col(host), lines=F.split(col(text), "\n"))
     joined = join_groups(rows, per_host, ["host"], size="host_pages")
-    found = F.array_intersect(F.transform("lines", _line_key), "boilerplate")
-    # Passing the page's own boilerplate through a lambda has it computed once, not once per line.
-    kept = F.transform(F.array(found), lambda keys: F.filter("lines", lambda line: ~_is_among(line, keys)))[0]
+    searched = joined.withColumn("found", settled(F.array_intersect(F.transform("lines", _line_key), "boilerplate")))
+    kept = F.when(F.size("found") > 0, F.filter("lines", lambda line: ~_is_among(line, F.col("found"))))
     results = {
         text: F.array_join("kept", "\n"),
         "n_lines": F.expr("coalesce(array_size(lines), 0L)"),
         "n_dropped": F.expr("coalesce(array_size(lines) - array_size(kept), 0L)"),
     }
-    return unpacked(joined.withColumn("kept", kept), results)
+    return unpacked(searched.withColumn("kept", F.coalesce(kept, "lines")), results)
 
 
 def _line_key(line: Column) -> Column:

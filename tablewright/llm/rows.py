@@ -15,6 +15,15 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("original"), *named(working))
 
 
+def settled(value: Column) -> Column:
+    """The value behind a generator, which the optimiser does not look through.
+
+    It is thus computed once per row, rather than copied into later lambdas, filters and Python calls. Spark cannot
+    run a Python call into which it has copied nested lambdas.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The caller's columns again. Each result takes the place of the column of its name, or else comes last."""
     added = {name.lower(): value.alias(name) for name, value in (results or {}).items()}
