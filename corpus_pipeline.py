@@ -30,8 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats and bring ``n_chars`` up to date. A row of nothing else goes."""
-    stripped = drop_boilerplate(packed(docs, source=F.col("source"), text=F.col("text")), host="source")
+    """Remove the lines that a source repeats and bring ``n_chars`` up to date. A row of nothing else goes.
+
+    Whole copies count as one page, or a much copied text would vanish here instead of being kept once.
+    """
+    pages = packed(docs, source=F.col("source"), text=F.col("text"))
+    stripped = drop_boilerplate(pages, host="source", count_copies=False)
     with_content = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return unpacked(with_content, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
