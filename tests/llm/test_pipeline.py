@@ -55,6 +55,15 @@ def test_each_stage_drops_its_cases_and_nothing_else(spark, corpus, out_dir):
     assert all(decoder.decode(row.ids or []) == (expected[row.doc_id] or "") for row in tokens.collect())
 
 
+def test_a_text_that_makes_up_a_third_of_its_source_is_kept_once(spark, tmp_path):
+    draw = random.Random(11)
+    bodies = [" ".join(words(draw, 30)) for _ in range(21)]
+    rows = [(key, f"Menu\n{body}", "en", "site", 0) for key, body in enumerate(bodies + bodies[:1] * 9)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, table(spark, rows, DOCUMENTS), str(tmp_path))
+    kept = corpus_pipeline.keep_first_copy(spark, stripped, str(tmp_path))
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == list(enumerate(bodies))
+
+
 def test_every_stage_passes_an_empty_table_on(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, [], DOCUMENTS), corpus[0]).isEmpty()
