@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from tablewright.operators import correlation
 from tablewright.operators.charts import histogram
 from tablewright.operators.profiling import numeric_summary
 from tablewright.operators.sampling import sample_fractions
-from tablewright.runtime import concurrently
 from tablewright.sources.csv_files import Layout, parse_records, read_feed_lines
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.tables import read_table
@@ -67,24 +64,18 @@ def churn_charts(accounts: DataFrame) -> DataFrame:
 def churn_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the train and test files into a typed table, whatever their headers, and quarantine unreadable lines.
 
-    One row per line after the headers, with its ``status`` and, if that is ``ok``, its fields. Writes the typed
-    ``accounts`` by origin, the rejected lines as ``quarantine`` and the counts of both as ``intake``.
+    One row per line after the headers, with its ``status`` and, if that is ``ok``, its fields. A single pass writes
+    ``records`` by status and origin, so that ``records/status=ok`` is the typed table of accounts. The rejected
+    lines are also listed raw in ``quarantine``, and ``intake`` counts both.
     """
-    fields = list(LAYOUT.types)
-    records = parse_churn_lines(read_feed_lines(spark, data_dir, FEED))
-    accepted = records.where("status = 'ok'").select("line_id", "origin", *fields)
+    parsed = parse_churn_lines(read_feed_lines(spark, data_dir, FEED)).drop("feed")
+    lean = parsed.withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))
     raw = ["line_id", "origin", "file_name", "line_no", "status as reason", "line_text"]
     with JobOutput(spark, "churn_csv_ingest", out_dir) as out:
-        writes = {
-            "accounts": partial(out.store, "accounts", accepted, partition_by=["origin"]),
-            "quarantine": partial(out.store, "quarantine", records.where("status != 'ok'").selectExpr(*raw)),
-        }
-        accounts, quarantine = concurrently(spark, writes).values()
-        lines = accounts.select("line_id", "origin", F.lit("ok").alias("status"), *fields).unionByName(
-            quarantine.selectExpr("line_id", "origin", "reason as status"), allowMissingColumns=True
-        )
-        out.report("intake", intake_summary(lines))
-    return lines
+        records = out.store("records", lean, partition_by=["status", "origin"])
+        out.report("quarantine", records.where("status != 'ok'").selectExpr(*raw))
+        out.report("intake", intake_summary(records))
+    return records.select("line_id", "origin", "status", *LAYOUT.types)
 
 
 def churn_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
