@@ -5,9 +5,10 @@ prefix. Sets of equal prefix and size form a group, so that the filters run once
 
 1. Documents with equal sets are collapsed, and sets with too many shingles of their own are set aside.
 2. The shingles of the others are counted and ordered, which gives prefixes and groups.
-3. Sets that probably resemble each other are placed in blocks of bounded size.
-4. Each group visits the blocks that hold one of its prefix shingles, a bounded load per turn.
-5. A task joins one block with one turn of visitors and returns a row per set, never one per pair.
+3. Twins, the sets of one size that differ only in shingles of their own, are represented by one of them.
+4. Sets that probably resemble each other are placed in blocks of bounded size.
+5. Each group visits the blocks that hold one of its prefix shingles, a bounded load per turn.
+6. A task joins one block with one turn of visitors and returns a row per set, never one per pair.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tablewright.llm.prefix_groups import link_tile
 from tablewright.llm.rows import packed, unpacked
 from tablewright.llm.shingles import shingle_set
 from tablewright.operators.joins import join_groups, with_group_values
-from tablewright.runtime import materialize, measured
+from tablewright.runtime import Measured, materialize, measured
 
 # A set weighs its shingles plus this much, so that a limit on weight also limits the number of sets.
 SET_WEIGHT = 256
@@ -59,12 +60,15 @@ def near_duplicates(
     )
     with _releasing_shuffles(documents.sparkSession):
         linkable = materialize(_linkable(sets, texts, width, similarity))
-        blocks = materialize(_place_in_blocks(materialize(_group_by_prefix(linkable, texts, width, similarity))))
+        grouped = materialize(_group_by_prefix(linkable, texts, width, similarity))
+        templates = measured(_templates(grouped))
+        blocks = materialize(_place_in_blocks(_without_twins(grouped, templates)))
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"set_id bigint, id {id_type}, linked_id {id_type}, n_links bigint"
     tiles = _tiles(blocks).groupBy("host", "turn")
     links = materialize(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), schema))
-    return _per_document(members, sets, links).withColumnRenamed("id", key)
+    inherited = materialize(_links_of_twins(grouped, templates.rows, links, similarity))
+    return _per_document(members, sets, links.unionByName(inherited)).withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -128,7 +132,8 @@ def _linkable(sets: DataFrame, texts: DataFrame, width: int, similarity: Fractio
 def _group_by_prefix(sets: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Give each set its ``shared`` shingles from rare to frequent, its ``prefix_length`` among them and its ``group``.
 
-    Shingles of a single set come first in that order and match nothing, so only their number is kept.
+    Shingles of a single set come first in that order and match nothing, so only their number is kept. Twins get
+    the same ``template``, a 128-bit hash.
     """
     wanted = join_groups(texts, sets.groupBy("id").agg(F.sum("copies").alias("n")), ["id"], "left_semi", size="n")
     distinct = _with_sets(wanted, width, 1).select("digest", "shingles").dropDuplicates(["digest"])
@@ -146,9 +151,44 @@ def _group_by_prefix(sets: DataFrame, texts: DataFrame, width: int, similarity:
         .withColumn("prefix_length", F.expr(f"int(size(shared) - {least_overlap} + 1)"))
         .where("prefix_length > 0")
         .withColumn("group", F.expr("xxhash64(size, slice(shared, 1, prefix_length))"))
+        .withColumn("template", F.expr("struct(xxhash64(size, shared) as high, xxhash64(-size, shared) as low)"))
     )
 
 
+def _templates(sets: DataFrame) -> DataFrame:
+    """For each template of several sets: how many ``twins`` and ``documents`` it has, and which one stands in."""
+    return (
+        sets.groupBy("template")
+        .agg(
+            F.min(F.struct("id", "set_id")).alias("stand_in"),
+            F.count("*").alias("twins"),
+            F.sum("copies").alias("documents"),
+        )
+        .where("twins > 1")
+    )
+
+
+def _without_twins(sets: DataFrame, templates: Measured) -> DataFrame:
+    """One set per template, counting for the documents of all. Twins overlap every other set by the same amount."""
+    return (
+        join_groups(sets, templates, ["template"], size="twins")
+        .where("stand_in is null or set_id = stand_in.set_id")
+        .withColumn("copies", F.coalesce("documents", "copies"))
+        .drop(*templates.rows.columns)
+    )
+
+
+def _links_of_twins(sets: DataFrame, templates: DataFrame, links: DataFrame, similarity: Fraction) -> DataFrame:
+    """What ``links`` lacks: every twin has the links of its stand-in, and links with all its twins or with none."""
+    alike = f"size(shared) * {similarity.denominator} >= (2 * size - size(shared)) * {similarity.numerator}"
+    members = sets.selectExpr("template", "set_id", "id", "copies", f"{alike} as alike")
+    totals = links.groupBy("set_id").agg(F.sum("n_links").alias("outside"))
+    known = templates.join(totals, F.expr("stand_in.set_id = set_id"), "left").drop("set_id")
+    n_links = "if(alike, documents - copies, 0) + if(set_id = stand_in.set_id, 0, coalesce(outside, 0))"
+    twins = join_groups(members, known, ["template"], "inner", size="twins")
+    return twins.selectExpr("set_id", "id", "stand_in.id as linked_id", f"{n_links} as n_links").where("n_links > 0")
+
+
 def _place_in_blocks(sets: DataFrame) -> DataFrame:
     """Give each set a ``block``, whose order is that of family weight. Placement affects the cost, not the result.
 

@@ -67,6 +67,24 @@ def test_large_families_are_split_over_bounded_tasks(spark, as_if_large, monkeyp
     assert records(near_duplicates(table(spark, rows))) == all_pairs(rows)
 
 
+def test_pages_filled_in_from_a_template_are_compared_once(spark, any_size, monkeypatch):
+    def few(tile, threshold):
+        if len(tile) > 4:
+            raise ValueError(f"a task was given {len(tile)} sets")
+        return link_tile(tile, threshold)
+
+    draw, texts = random.Random(4), []
+    close, bridged, apart = (words(draw, 44) for _ in range(3))
+    # Five own words make twins exactly similar enough. With more, they only reach the bare template.
+    for template, own_words in ((close, 1), (close, 5), (bridged, 6), (bridged, 10), (apart, 6)):
+        texts += [template + [f"own{len(texts)}-{page}-{n}" for n in range(own_words)] for page in range(50)]
+    rows = list(enumerate(map(" ".join, [*texts, *texts[::7], bridged])))
+    monkeypatch.setattr(jaccard_join, "link_tile", few)
+    found = records(near_duplicates(table(spark, rows)))
+    assert found == all_pairs(rows)
+    assert len({component for _, _, component, _ in found}) == 2 + 50
+
+
 @pytest.mark.parametrize("triples", [2, 100])
 def test_a_tile_with_few_or_with_many_different_shingles(triples):
     sets = [range(10 * triple, 10 * triple + size) for triple in range(triples) for size in (10, 8, 7)]
