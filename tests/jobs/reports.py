@@ -34,6 +34,15 @@ def assert_predictions(predictions: pd.DataFrame, test_results: pd.DataFrame) ->
     assert (flagged.size() - flagged.sum()).to_dict() == test_results.fp.to_dict()
 
 
+def assert_regressor_study(written: Reader, test_results: pd.DataFrame, leaders: str) -> None:
+    """The written test predictions and the table of models side by side give the errors reported per model."""
+    misses = written("predictions").query("split == 'test'").eval("miss = abs(actual - predicted)")
+    assert misses.groupby("model").miss.mean().to_dict() == pytest.approx(test_results.mae.to_dict())
+    side_by_side = written("side_by_side").set_index(["split", "metric"])
+    assert side_by_side.loc["test", "r2"].to_dict() == test_results.r2.to_dict()
+    assert_importances(written("importances"), leaders)
+
+
 def assert_linear_study(written: Reader, target: pd.Series) -> None:
     """The residuals, errors and checks of a linear study, given the target of its training rows."""
     train = written("residuals").query("split == 'train'")

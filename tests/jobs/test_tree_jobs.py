@@ -163,6 +163,15 @@ def test_churn_analysis(spark, data_dir, out_dir, tables_of):
     assert written("correlations").set_index(["column_a", "column_b"]).r["churn", "day_mins"] == r
     assert written("sizes").eval("sample == train + validation").all()
 
+    accounts = written("records").query("origin == 'train' and status == 'ok'")
+    numbers, texts = (written(name).set_index("column_name") for name in ("number_summary", "text_summary"))
+    np.testing.assert_allclose(numbers, accounts[numbers.index].describe().T)
+    assert texts.n_distinct.to_dict() == accounts[["state_code", "phone"]].nunique().to_dict()
+    bars = written("charts").set_index(["chart", "churn", "level"]).n.sort_index()
+    assert bars["day_mins"].groupby("churn").sum().to_dict() == accounts.churn.value_counts().to_dict()
+    for chart in ("vmail_plan", "intl_plan", "area_code"):
+        assert bars[chart].to_dict() == accounts.groupby(["churn", chart]).size().to_dict()
+
 
 def test_churn_class_report(spark, data_dir, out_dir, tables_of):
     report = by_key(classifiers.churn_class_report(spark, data_dir, out_dir), "split", "label", "model")
@@ -244,21 +253,18 @@ def test_regularised_rental_predictions(spark, data_dir, out_dir, tables_of):
 
 def test_rental_regressors(spark, data_dir, out_dir, tables_of):
     test = by_key(forecasts.bike_demand_study(spark, data_dir, out_dir), "split", "model").loc["test"]
-    written = tables_of("bike_demand_study")
-    misses = written("predictions").query("split == 'test'").eval("miss = abs(actual - predicted)")
-    assert misses.groupby("model").miss.mean().to_dict() == pytest.approx(test.mae.to_dict())
-    assert written("side_by_side").set_index(["split", "metric"]).loc["test", "r2"].to_dict() == test.r2.to_dict()
-    reports.assert_importances(written("importances"), "hr")
+    reports.assert_regressor_study(tables_of("bike_demand_study"), test, "hr")
     assert (test.r2 >= pd.Series({"adaboost": 0.3, "boosted": 0.65, "forest": 0.5, "regularised": 0.65})).all()
     np.testing.assert_allclose(test.adj_r2, 1 - (1 - test.r2) * (test.n - 1) / (test.n - 17))
 
 
-def test_the_best_tuned_regressor_is_kept_and_works_on_raw_rows(spark, data_dir, out_dir):
+def test_the_best_tuned_regressor_is_kept_and_works_on_raw_rows(spark, data_dir, out_dir, tables_of):
     test = by_key(forecasts.bike_tuned_selection(spark, data_dir, out_dir), "split", "model").loc["test"]
     chosen = test.cross_validated_r2.idxmax()
     assert len(test) == 8 and list(test.index[test.chosen]) == [chosen] and test.r2[chosen] >= 0.65
     tried = settings_tried(spark, out_dir, "bike_tuned_selection")
     assert tried == {"forest_tuned": 135, "adaboost_tuned": 15, "boosted_tuned": 36, "regularised_tuned": 2_592}
+    reports.assert_regressor_study(tables_of("bike_tuned_selection"), test, "hr")
 
     model = PipelineModel.load(output_path(spark, out_dir, "bike_tuned_selection", "model"))
     used = [*forecasts.NUMBERS, *forecasts.CATEGORIES, "cnt"]
