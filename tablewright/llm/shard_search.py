@@ -85,10 +85,14 @@ def link_shards(rows: pa.Table, settings: SearchSettings) -> pa.Table:
     The links of the ``audited`` vectors are also counted by brute force. Beams double until those vectors find
     ``settings.recall`` of their links on average; should the widest fail, all pairs are compared. The result has
     a row per linked vector: its ``n_links``, its ``exact_links`` if audited, and the ``linked_id`` that stands
-    for all vectors connected with it here.
+    for all vectors connected with it here. If the shard ``low`` or ``high`` is empty, there is nothing to link.
     """
     numbers = rows["shard"].to_numpy()
-    shards = [_Shard.of(rows.filter(numbers == number)) for number in np.unique(numbers)]
+    parts = [rows.filter(numbers == number) for number in np.unique([rows["low"][0].as_py(), rows["high"][0].as_py()])]
+    if not all(map(len, parts)):
+        nothing = np.zeros(0, np.int64)
+        return _link_table(rows[:0], nothing, nothing, nothing)
+    shards = list(map(_Shard.of, parts))
     left, right = shards[0], shards[-1]
     exact = np.concatenate([_audit(own, other, settings.threshold) for own, other in zip(shards, shards[::-1])])
     for beam in settings.beams_from(int(rows["beam"].to_numpy().max())):
@@ -98,8 +102,11 @@ def link_shards(rows: pa.Table, settings: SearchSettings) -> pa.Table:
     else:
         everything = [(np.arange(len(left.rows)), np.arange(len(right.rows)))]
         n_links, roots = _verify(left, right, everything, settings.threshold)
-    ordered = pa.concat_tables(shard.rows for shard in shards)
-    names = {"vector_no": ordered["vector_no"], "id": ordered["id"], "linked_id": ordered["id"].take(roots)}
+    return _link_table(pa.concat_tables(shard.rows for shard in shards), roots, n_links, exact)
+
+
+def _link_table(rows: pa.Table, roots: np.ndarray, n_links: np.ndarray, exact: np.ndarray) -> pa.Table:
+    names = {"vector_no": rows["vector_no"], "id": rows["id"], "linked_id": rows["id"].take(roots)}
     return pa.table(names | {"n_links": n_links, "exact_links": exact}).filter(n_links + exact > 0)
 
 

@@ -86,6 +86,13 @@ def test_ties_and_odd_vectors(spark):
     )
 
 
+def test_a_link_counts_once_where_other_shards_have_no_vector_of_that_length(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD_VALUES", 400)
+    rows = enumerate([value] * length for length in range(1, 13) for value in (1.0, 2.0))
+    found = by_key(similar_vectors(table(spark, rows, VECTORS), audit_every=1), "vec_id")
+    assert found.n_links.tolist() == found.exact_links.tolist() == [1] * 24
+
+
 def test_empty_table(spark):
     assert similar_vectors(table(spark, [], VECTORS)).isEmpty()
 
