@@ -98,31 +98,41 @@ class PieceModel:
         return pc.if_else(lists.is_null(), None, joined)
 
     def _best_pieces(self, words: pa.Array) -> pa.ListArray:
-        """Viterbi search from the end of every word to its start, one byte per step for all words together."""
+        """The best cut of every word. Text without blanks is one long word, so it is searched in stretches."""
         lengths = np.asarray(pc.binary_length(words), np.int64)
-        bounds, widest = bounds_of(lengths), self.prefix_ids.shape[1]
-        data = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])
+        data = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
         longest = self.trie.longest_matches(data, -ranges(-lengths, lengths))
+        # A stretch ends wherever no piece reaches across, since every cut has to pass there.
+        positions = np.arange(len(data))
+        reach = np.maximum.accumulate(positions + np.asarray(pc.binary_length(self.surfaces))[longest])
+        chosen, on_path = self._viterbi(longest, np.append(0, reach[reach == positions + 1]))
+        return to_arrow(chosen[on_path], list_sums(on_path, lengths))
+
+    def _viterbi(self, longest: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best piece from each byte on, and whether the best path takes it.
 
+        The search runs from the end of every stretch to its start, one byte per step for all stretches together.
+        """
+        lengths, widest = np.diff(bounds), self.prefix_ids.shape[1]
         order = np.argsort(-lengths)
         ends, steps = bounds[1:][order], np.arange(lengths.max(initial=0))
-        chosen, advance = np.zeros(len(data), np.int32), np.zeros(len(data), np.intp)
-        # Column n holds each word's best score from n + 1 bytes after the current position to its end.
-        ahead = np.zeros((len(words), 1))
+        chosen, advance = np.zeros(len(longest), np.int32), np.zeros(len(longest), np.intp)
+        # Column n holds each stretch's best score from n + 1 bytes after the current position to its end.
+        ahead = np.zeros((len(lengths), 1))
         for step, running in zip(steps, np.searchsorted(-lengths[order], -steps)):
-            position, ahead, word = ends[:running] - 1 - step, ahead[:running], np.arange(running)
+            position, ahead, stretch = ends[:running] - 1 - step, ahead[:running], np.arange(running)
             options = self.prefix_ids[longest[position], : step + 1]
             totals = self.scores[options] + ahead
             best = totals.argmax(axis=1)
-            chosen[position], advance[position] = options[word, best], best + 1
-            ahead = np.column_stack([totals[word, best], ahead[:, : widest - 1]])
+            chosen[position], advance[position] = options[stretch, best], best + 1
+            ahead = np.column_stack([totals[stretch, best], ahead[:, : widest - 1]])
 
-        on_path, position, ends = np.zeros(len(data), bool), bounds[:-1], bounds[1:]
+        on_path, position, ends = np.zeros(len(longest), bool), bounds[:-1], bounds[1:]
         while len(position):
             on_path[position] = True
             position = position + advance[position]
             position, ends = position[position < ends], ends[position < ends]
-        return to_arrow(chosen[on_path], list_sums(on_path, lengths))
+        return chosen, on_path
 
 
 def load_piece_model(path: str) -> PieceModel:
