@@ -66,8 +66,10 @@ def drop_boilerplate(
     per_host = lines.groupBy("host", "host_pages").agg(F.collect_list("line_key").alias("boilerplate"))
     rows = packed(pages, host=col(host), lines=F.split(col(text), "\n"))
     joined = join_groups(rows, per_host, ["host"], size="host_pages")
-    searched = joined.withColumn("found", settled(F.array_intersect(F.transform("lines", _line_key), "boilerplate")))
-    kept = F.when(F.size("found") > 0, F.filter("lines", lambda line: ~_is_among(line, F.col("found"))))
+    keys = F.transform("lines", _line_key)
+    searched = joined.withColumn("found", settled(F.sort_array(F.array_intersect(keys, "boilerplate"))))
+    own_lines = F.zip_with("lines", keys, lambda line, key: F.when(~_is_among(key, F.col("found")), line))
+    kept = F.when(F.size("found") > 0, F.array_compact(own_lines))
     results = {
         text: F.array_join("kept", "\n"),
         "n_lines": F.expr("coalesce(array_size(lines), 0L)"),
@@ -81,5 +83,12 @@ def _line_key(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
-def _is_among(line: Column, keys: Column) -> Column:
-    return F.array_contains(keys, _line_key(line)).eqNullSafe(True)
+def _is_among(key: Column, sorted_keys: Column) -> Column:
+    """A binary search, because scanning the keys for each line of a long page of boilerplate takes quadratic time."""
+
+    def advance(position: Column, bit: Column) -> Column:
+        further = position + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(sorted_keys, further) <= key, further).otherwise(position)
+
+    bits = F.sequence(F.log2(F.size(sorted_keys)).cast("int"), F.lit(0))
+    return F.get(sorted_keys, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(key)
