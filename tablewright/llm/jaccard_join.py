@@ -9,16 +9,19 @@ prefix. Sets of equal prefix and size form a group, so that the filters run once
 4. Sets that probably resemble each other are placed in blocks of bounded size.
 5. Each group visits the blocks that hold one of its prefix shingles, a bounded load per turn.
 6. A task joins one block with one turn of visitors and returns a row per set, never one per pair.
+
+Counting links takes all pairs of a family of near copies. Deduplication needs only components, so it first connects
+a large family with linear work, and then skips the visits between sets that are already connected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
@@ -33,6 +36,11 @@ from tablewright.runtime import Measured, materialize, measured
 SET_WEIGHT = 256
 # A family of sets is cut into blocks of no more than the second weight, and for parallelism down to the first.
 LIGHT_BLOCK, HEAVY_BLOCK = 2**15, 2**20
+# Beyond this weight, connecting a family first costs less than having all its blocks meet.
+LARGE_FAMILY = 8 * HEAVY_BLOCK
+
+_TILE_FIELDS = "host", "set_id", "id", "copies", "size", "shared", "prefix_length", "group", "connected"
+_BEYOND_PREFIX = "slice(shared, prefix_length, size(shared))"
 
 
 def near_duplicates(
@@ -47,28 +55,8 @@ def near_duplicates(
     Null and wordless texts link with nothing. Repeated rows link with each other, and rows that share an id
     share a component. A row without an id takes no part and has no component. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10_000)
     texts = documents.select(col(key).alias("id"), col(text).alias("text"))
-    members = materialize(_with_sets(texts, width, 0).drop("shingles"))
-    sets = materialize(
-        members.where("id is not null and size > 0")
-        .groupBy("digest", "size")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    with _releasing_shuffles(documents.sparkSession):
-        linkable = materialize(_linkable(sets, texts, width, similarity))
-        grouped = materialize(_group_by_prefix(linkable, texts, width, similarity))
-        templates = measured(_templates(grouped))
-        blocks = materialize(_place_in_blocks(_without_twins(grouped, templates)))
-    id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"set_id bigint, id {id_type}, linked_id {id_type}, n_links bigint"
-    tiles = _tiles(blocks).groupBy("host", "turn")
-    links = materialize(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), schema))
-    inherited = materialize(_links_of_twins(grouped, templates.rows, links, similarity))
-    return _per_document(members, sets, links.unionByName(inherited)).withColumnRenamed("id", key)
+    return _self_join(texts, threshold, width, _all_links).withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -78,9 +66,8 @@ def drop_near_duplicates(
 
     Of linked rows that are equal in id and text, one stays. Rows without an id or without words all stay.
     """
-    found = near_duplicates(
-        documents.select(col(key).alias("doc_id"), col(text).alias("text")), threshold=threshold, width=width
-    )
+    texts = documents.select(col(key).alias("id"), col(text).alias("text"))
+    found = _self_join(texts, threshold, width, _connecting_links).withColumnRenamed("id", "doc_id")
     linked = found.where("n_links > 0").groupBy("doc_id", "component_id").count()
     crowded = measured(linked.where("doc_id != component_id or count > 1"))
     rows = packed(documents, doc_id=col(key))
@@ -92,6 +79,30 @@ def drop_near_duplicates(
     return unpacked(single).union(unpacked(repeated).dropDuplicates([key, text]))
 
 
+def _self_join(
+    texts: DataFrame, threshold: float, width: int, find_links: Callable[[DataFrame, Fraction], DataFrame]
+) -> DataFrame:
+    """:func:`near_duplicates` of ``(id, text)``, in which ``n_links`` counts the links that ``find_links`` gives."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    similarity = Fraction(threshold).limit_denominator(10_000)
+    members = materialize(_with_sets(texts, width, 0).drop("shingles"))
+    sets = materialize(
+        members.where("id is not null and size > 0")
+        .groupBy("digest", "size")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    with _releasing_shuffles(texts.sparkSession):
+        linkable = materialize(_linkable(sets, texts, width, similarity))
+        grouped = materialize(_group_by_prefix(linkable, texts, width, similarity))
+        templates = measured(_templates(grouped))
+        blocks = materialize(_place_in_blocks(_with_families(_without_twins(grouped, templates))))
+    links = find_links(blocks, similarity)
+    inherited = materialize(_links_of_twins(grouped, templates.rows, links, similarity))
+    return _per_document(members, sets, links.unionByName(inherited))
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a table's shuffle files once it is stored, rather than at some later garbage collection."""
@@ -189,35 +200,92 @@ def _links_of_twins(sets: DataFrame, templates: DataFrame, links: DataFrame, sim
     return twins.selectExpr("set_id", "id", "stand_in.id as linked_id", f"{n_links} as n_links").where("n_links > 0")
 
 
-def _place_in_blocks(sets: DataFrame) -> DataFrame:
-    """Give each set a ``block``, whose order is that of family weight. Placement affects the cost, not the result.
-
-    A family shares the smallest hash beyond the prefix, as near copies mostly do. The pairs of its blocks become
-    tasks, so a large family is cut finely enough to give every shuffle partition one.
-    """
-    families = sets.withColumns(
+def _with_families(sets: DataFrame) -> DataFrame:
+    """A ``family`` shares the smallest hash beyond the prefix, as near copies mostly do, but need not be linked."""
+    return sets.withColumns(
         {
-            "family": F.expr("array_min(slice(shared, prefix_length, size(shared)))"),
+            "family": F.array_min(F.expr(_BEYOND_PREFIX)),
+            "connected": F.lit(False),
             "weight": F.size("shared") + SET_WEIGHT,
         }
     )
+
+
+def _place_in_blocks(families: DataFrame) -> DataFrame:
+    """Give each set a ``block``, whose order is that of family weight. Placement affects the cost, not the result.
+
+    The pairs of a family's blocks become tasks, so a large one is cut finely enough to occupy every shuffle partition.
+    """
     weighed = with_group_values(families, ["family"], {"total": F.sum("weight")})
-    spread = math.isqrt(2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = math.isqrt(2 * int(families.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = F.expr(f"greatest(ceil(total / {HEAVY_BLOCK}), least(ceil(total / {LIGHT_BLOCK}), {spread}))")
     block = F.struct("total", "family", F.pmod(F.xxhash64("set_id"), cuts).alias("part"))
     capacity = F.greatest(F.col("total") / cuts, F.lit(LIGHT_BLOCK))
     return weighed.withColumns({"block": block, "capacity": capacity}).drop("total", "family")
 
 
+def _all_links(blocks: DataFrame, similarity: Fraction) -> DataFrame:
+    return _links_in(_tiles(blocks), similarity)
+
+
+def _connecting_links(blocks: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links that give the same components as all would, and at least one for every set that has any.
+
+    Each set of a large family first meets a few others. Sets that this joins in bulk become a ``connected`` family
+    of their own. All other pairs are compared as usual, so a link is skipped only within a component.
+    """
+    if blocks.where(F.col("block.total") > LARGE_FAMILY).isEmpty():
+        return _all_links(blocks, similarity)
+    first_links = _links_in(_spanning_tiles(blocks), similarity)
+    components = connected_components(first_links, "id", "linked_id").withColumnRenamed("node", "id")
+    linked = join_groups(first_links.select("set_id", "id").distinct(), components, ["id"])
+    weights = linked.join(blocks.select("set_id", "weight"), "set_id")
+    members = measured(weights.selectExpr("set_id", "coalesce(component, id) as component", "weight"))
+    bulky = with_group_values(members, ["component"], {"bulk": F.sum("weight")}).where(F.col("bulk") > HEAVY_BLOCK)
+    families = join_groups(blocks, bulky.select("set_id", F.xxhash64("component").alias("family")), ["set_id"])
+    known = {"connected": F.isnotnull("family"), "family": F.coalesce("family", "block.family")}
+    return first_links.union(_all_links(materialize(_place_in_blocks(families.withColumns(known))), similarity))
+
+
+def _links_in(tiles: DataFrame, similarity: Fraction) -> DataFrame:
+    id_type = tiles.schema["id"].dataType.simpleString()
+    schema = f"set_id bigint, id {id_type}, linked_id {id_type}, n_links bigint"
+    return materialize(tiles.groupBy("host", "turn").applyInArrow(lambda tile: link_tile(tile, similarity), schema))
+
+
+def _spanning_tiles(sets: DataFrame) -> DataFrame:
+    """Each large family as a binary tree of light blocks, in which a block is visited by its two children.
+
+    Here a set also joins the family of its largest hash, which brings in the near copies that lack the smallest.
+    """
+    both = F.array_distinct(F.array("block.family", F.array_max(F.expr(_BEYOND_PREFIX))))
+    weighed = with_group_values(sets.withColumn("family", F.explode(both)), ["family"], {"total": F.sum("weight")})
+    part = F.pmod(F.xxhash64("set_id", "family"), F.ceil(F.col("total") / LIGHT_BLOCK))
+    dealt = weighed.where(F.col("total") > LARGE_FAMILY).withColumn("part", part)
+    residents = dealt.withColumn("host", F.expr("struct(family, part)"))
+    visitors = dealt.where("part > 0").withColumn("host", F.expr("struct(family, (part - 1) div 2 as part)"))
+    return visitors.selectExpr(*_TILE_FIELDS, "true as visitor", "0 as turn").union(
+        residents.selectExpr(*_TILE_FIELDS, "false", "0")
+    )
+
+
 def _visits(sets: DataFrame) -> DataFrame:
-    """``(block, group, hosts)``: the later blocks that hold one of the group's prefix shingles in a prefix."""
-    groups = sets.select("block", "group", F.expr("slice(shared, 1, prefix_length) as prefix")).distinct()
-    postings = groups.select("block", "group", F.explode("prefix").alias("shingle"))
+    """``(block, group, hosts)``: the later blocks that hold one of the group's prefix shingles in a prefix.
+
+    The blocks of a ``connected`` family do not visit each other.
+    """
+
+    def to_visit(other: Column) -> Column:
+        return (other > F.col("block")) & ~(F.col("connected") & (other["family"] == F.col("block.family")))
+
+    groups = sets.selectExpr("block", "connected", "group", "slice(shared, 1, prefix_length) as prefix").distinct()
+    postings = groups.select("block", "connected", "group", F.explode("prefix").alias("shingle"))
     homes = postings.groupBy("shingle").agg(F.collect_set("block").alias("blocks"), F.count("*").alias("n"))
+    shared_homes = homes.where("size(blocks) > 1").withColumn("last", F.array_max("blocks"))
     return (
-        join_groups(postings, homes.where("size(blocks) > 1"), ["shingle"], "inner", size="n")
-        .withColumn("later", F.expr("filter(blocks, other -> other > block)"))
-        .where("size(later) > 0")
+        join_groups(postings, shared_homes, ["shingle"], "inner", size="n")
+        .where(to_visit(F.col("last")))
+        .withColumn("later", F.filter("blocks", to_visit))
         .groupBy("block", "group")
         .agg(F.expr("array_distinct(flatten(collect_set(later))) as hosts"))
     )
@@ -235,9 +303,9 @@ def _tiles(sets: DataFrame) -> DataFrame:
         .where("turns > 1")
     )
     visitors, residents = (join_groups(rows, crowded, ["host"], size="turns") for rows in (travelling, residing))
-    fields = "host", "set_id", "id", "copies", "size", "shared", "prefix_length", "group"
-    return visitors.selectExpr(*fields, "true as visitor", "pmod(hash(set_id), coalesce(turns, 1)) as turn").union(
-        residents.selectExpr(*fields, "false", "explode(sequence(0, coalesce(turns, 1) - 1))")
+    one_turn, every_turn = "pmod(hash(set_id), coalesce(turns, 1))", "explode(sequence(0, coalesce(turns, 1) - 1))"
+    return visitors.selectExpr(*_TILE_FIELDS, "true as visitor", f"{one_turn} as turn").union(
+        residents.selectExpr(*_TILE_FIELDS, "false", every_turn)
     )
 
 

@@ -56,7 +56,7 @@ def _overlap_counter(sets: pa.ListArray, shingle_count: int) -> Callable[[int, n
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare the tile's visitors with its residents and, in turn 0, the residents with each other.
+    """Compare the tile's visitors with its residents and, in turn 0, these with each other unless ``connected``.
 
     Candidates are found once per group of equal prefix and size, then expanded to members and verified. The
     result has a row per linked set rather than per link: ``n_links`` counts the documents it is linked to here,
@@ -74,7 +74,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     overlaps = _overlap_counter(sets, len(numbered.dictionary))
-    for probing in range(0 if tile["turn"][0].as_py() == 0 else resident_groups, len(leaders)):
+    residents_probe = tile["turn"][0].as_py() == 0 and not tile["connected"][0].as_py()
+    for probing in range(0 if residents_probe else resident_groups, len(leaders)):
         partners = index.partners(probing, threshold)
         candidates = ranges(leaders[partners], members[partners])
         for probe in range(leaders[probing], leaders[probing] + members[probing]):

@@ -67,6 +67,34 @@ def test_large_families_are_split_over_bounded_tasks(spark, as_if_large, monkeyp
     assert records(near_duplicates(table(spark, rows))) == all_pairs(rows)
 
 
+@pytest.fixture
+def small_blocks(monkeypatch) -> None:
+    """Make a few dozen sets a large family."""
+    for name, weight in {"LIGHT_BLOCK": 1_500, "HEAVY_BLOCK": 3_000, "LARGE_FAMILY": 6_000}.items():
+        monkeypatch.setattr(jaccard_join, name, weight)
+
+
+def test_connecting_large_families_first_keeps_the_same_documents(spark, small_blocks):
+    rows = families(5)
+    kept = sorted(row.doc_id for row in drop_near_duplicates(table(spark, rows)).collect())
+    assert kept == sorted({component for _, _, component, _ in all_pairs(rows)})
+
+
+def test_a_large_family_is_deduplicated_without_all_its_blocks_meeting(spark, small_blocks, monkeypatch):
+    handled = spark.sparkContext.accumulator(0)
+
+    def counting(tile, threshold):
+        handled.add(len(tile))
+        return link_tile(tile, threshold)
+
+    base = words(random.Random(6), 200)
+    gaps = combinations(range(0, 200, 8), 2)
+    rows = list(enumerate(" ".join(word for at, word in enumerate(base) if at not in gap) for gap in gaps))
+    monkeypatch.setattr(jaccard_join, "link_tile", counting)
+    assert [row.doc_id for row in drop_near_duplicates(table(spark, rows)).collect()] == [0]
+    assert handled.value < 8 * len(rows)
+
+
 def test_pages_filled_in_from_a_template_are_compared_once(spark, any_size, monkeypatch):
     def few(tile, threshold):
         if len(tile) > 4:
@@ -90,7 +118,8 @@ def test_a_tile_with_few_or_with_many_different_shingles(triples):
     sets = [range(10 * triple, 10 * triple + size) for triple in range(triples) for size in (10, 8, 7)]
     rows = [
         {"set_id": number, "id": number, "group": number, "shared": list(shingles), "size": len(shingles)}
-        | {"prefix_length": len(shingles) // 5 + 1, "copies": 1, "visitor": number % 2 == 1, "turn": 0}
+        | {"prefix_length": len(shingles) // 5 + 1, "copies": 1, "visitor": number % 2 == 1}
+        | {"turn": 0, "connected": False}
         for number, shingles in enumerate(sets)
     ]
     linked = link_tile(pa.Table.from_pylist(rows), Fraction(4, 5)).sort_by("id")
