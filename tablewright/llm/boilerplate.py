@@ -66,16 +66,23 @@ def drop_boilerplate(
     per_host = lines.groupBy("host", "host_pages").agg(F.collect_list("line_key").alias("boilerplate"))
     rows = packed(pages, host=col(host), lines=F.split(col(text), "\n"))
     joined = join_groups(rows, per_host, ["host"], size="host_pages")
-    keys = F.transform("lines", _line_key)
-    searched = joined.withColumn("found", settled(F.sort_array(F.array_intersect(keys, "boilerplate"))))
-    own_lines = F.zip_with("lines", keys, lambda line, key: F.when(~_is_among(key, F.col("found")), line))
-    kept = F.when(F.size("found") > 0, F.array_compact(own_lines))
     results = {
         text: F.array_join("kept", "\n"),
         "n_lines": F.expr("coalesce(array_size(lines), 0L)"),
         "n_dropped": F.expr("coalesce(array_size(lines) - array_size(kept), 0L)"),
     }
-    return unpacked(searched.withColumn("kept", F.coalesce(kept, "lines")), results)
+    return unpacked(joined.withColumn("kept", settled(_own_lines(F.col("lines"), F.col("boilerplate")))), results)
+
+
+def _own_lines(lines: Column, boilerplate: Column) -> Column:
+    keys = F.transform(lines, _line_key)
+
+    def without(found: Column) -> Column:
+        own = F.zip_with(lines, keys, lambda line, key: F.when(~_is_among(key, found), line))
+        return F.when(F.size(found) > 0, F.array_compact(own)).otherwise(lines)
+
+    # As the argument of a lambda, the page's boilerplate is worked out once rather than for each line.
+    return F.transform(F.array(F.sort_array(F.array_intersect(keys, boilerplate))), without)[0]
 
 
 def _line_key(line: Column) -> Column:
