@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import random_fraction
 from tablewright.operators import sampling
-from tablewright.operators.neighbours import with_nearest_neighbours
+from tablewright.operators.blocks import vector_block, vector_column
+from tablewright.operators.neighbours import _search_cell, with_nearest_neighbours
 from tablewright.operators.oversampling import synthesize_minority
 from tests.support import by_key, to_spark
 
@@ -77,6 +80,19 @@ def test_neighbours_are_exact_among_ties_copies_and_far_points(spark, any_size):
     np.testing.assert_array_equal(found, np.argsort(distances, kind="stable")[:, :5])
 
 
+def test_many_visitors_from_afar_are_searched_in_little_memory():
+    draw = np.random.default_rng(6)
+    targets, centres = draw.normal(size=(500, 20)), draw.normal(size=(6_000, 20)) + 50
+    points = pa.table({"id": np.arange(500), "vector": vector_column(targets)})
+    queries = pa.table({"id": np.arange(500, 6_500), "vector": vector_column(centres), "radius": [np.inf] * 6_000})
+    tracemalloc.start()
+    found = vector_block(_search_cell(queries, points, 5)["nearest"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(found, [np.linalg.norm(targets - centre, axis=1).argsort()[:5] for centre in centres])
+    assert peak < 16 * 2**20
+
+
 @pytest.mark.parametrize(("minority", "synthetic"), [(0, 0), (1, 0), (2, 16), (10, 0)])
 def test_oversampling_tiny_or_equal_classes(spark, minority, synthetic):
     rows = spark.range(20).selectExpr("id", "array(double(id)) as point", f"int(id < {minority}) as label")
