@@ -6,7 +6,7 @@ import math
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -205,8 +205,15 @@ def prediction_array(predictors: Sequence[Predictor]) -> Column:
 
 
 def with_scores(rows: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
-    """Add one score column per model, named like it."""
-    return reduce(lambda scored, name: models[name].score(scored, name), models, rows)
+    """Add one score column per model, named like it. Those with a ``predictor`` share one trip to Python."""
+    scored, shared = rows, [name for name, model in models.items() if hasattr(model, "predictor")]
+    if shared:
+        scored = rows.withColumn("_shared", prediction_array([models[name].predictor for name in shared]))
+        scored = scored.withColumns({name: F.col("_shared")[at] for at, name in enumerate(shared)})
+    for name, model in models.items():
+        if name not in shared:
+            scored = model.score(scored, name)
+    return scored.select(cols(dict.fromkeys([*rows.columns, *models])))
 
 
 def score_table(examples: Examples, models: Mapping[str, Scorer]) -> DataFrame:

@@ -13,7 +13,7 @@ from tablewright.models.adaboost import AdaBoost
 from tablewright.models.bagging import BaggedTrees
 from tablewright.models.balancing import oversampled, undersampled
 from tablewright.models.ensembles import BaggedLogit, DecisionTree, Forest, GradientBoosting
-from tablewright.models.examples import Examples, as_pipeline
+from tablewright.models.examples import Examples, as_pipeline, with_scores
 from tablewright.models.level_trees import LevelTree
 from tablewright.models.penalised_boosting import PenalisedBoosting
 from tablewright.models.stacking import fit_stack
@@ -60,6 +60,16 @@ def test_a_fit_does_not_depend_on_the_order_or_partitioning_of_the_source(exampl
     assert list(scores(forest.fit(reshuffled), examples)) == list(scores(forest.fit(examples), examples))
 
 
+def test_models_scored_together_send_the_rows_to_python_once_and_keep_their_scores(examples):
+    learners = {"bagged": BaggedTrees(depth=2), "forest": Forest(3, 2), "ada": AdaBoost(3), "gb": PenalisedBoosting(3)}
+    models = {name: learner.fit(examples) for name, learner in learners.items()}
+    scored = with_scores(examples.rows, models)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert scored.columns == [*examples.rows.columns, *models]
+    found = by_key(scored.drop("features"), "key")
+    assert all(list(found[name]) == list(scores(model, examples)) for name, model in models.items())
+
+
 def test_tables_that_fill_the_cores_are_fitted_one_model_at_a_time(examples):
     assert examples.fits_at_once > 1
     assert replace(examples, size=10**12).fits_at_once == 1
